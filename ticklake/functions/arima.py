@@ -1,0 +1,406 @@
+"""ARIMA fitting and forecasting for one series held as NumPy arrays.
+
+Runs inside grouped-map tasks, one (series, spec) per group.  The model is a
+regression with ARIMA errors:
+
+    delta(L) y_t = Z_t b + u_t,   phi(L) PHI(L^m) u_t = theta(L) THETA(L^m) e_t
+
+where ``delta(L) = (1-L)^d (1-L^m)^D`` and ``Z`` holds the trend terms
+(constant for 'c', time for 't', both for 'ct'; they enter after
+differencing, so 'c' with d = 1 is a drift) and the differenced regressors.
+Estimation is conditional sum of squares: Hannan-Rissanen (1982) starting
+values, then Gauss-Newton steps with a numerical Jacobian.  The forecast
+variance comes from the psi weights of the integrated model.  Optional
+Box-Cox or log transforms apply to y before the model and are inverted on
+points and bands.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass, field
+
+import numpy as np
+
+LOG_2PI = float(np.log(2 * np.pi))
+
+
+@dataclass
+class Spec:
+    p: int = 0
+    d: int = 0
+    q: int = 0
+    trend: str = "n"
+    sp: int = 0
+    sd: int = 0
+    sq: int = 0
+    m: int = 0
+    date_features: bool = False
+    fourier: list = field(default_factory=list)
+    boxcox: bool = False
+    log: bool = False
+
+
+@dataclass
+class Fit:
+    spec: Spec
+    terms: list
+    coef: np.ndarray
+    coef_se: np.ndarray
+    sigma2: float
+    loglik: float
+    aic: float
+    bic: float
+    n_obs: int
+    lam: float | None
+    resid: np.ndarray
+    status: str = "ok"
+    error: str = ""
+
+
+# ---------------------------------------------------------------- transforms
+
+def boxcox_lambda(y: np.ndarray, grid=np.arange(-200, 201) / 100.0) -> float:
+    ly = np.log(y)
+    best, best_ll = 1.0, -np.inf
+    for lam in grid:
+        z = ly if lam == 0 else (y ** lam - 1) / lam
+        v = z.var()
+        if v <= 0:
+            continue
+        ll = -len(y) / 2 * np.log(v) + (lam - 1) * ly.sum()
+        if ll > best_ll:
+            best, best_ll = float(lam), ll
+    return best
+
+
+def forward_transform(y: np.ndarray, spec: Spec, lam: float | None):
+    if spec.boxcox:
+        return np.log(y) if lam == 0 else (y ** lam - 1) / lam
+    if spec.log:
+        return np.log(y)
+    return y
+
+
+def inverse_transform(z: np.ndarray, spec: Spec, lam: float | None):
+    if spec.boxcox:
+        return np.exp(z) if lam == 0 else np.power(np.maximum(z * lam + 1, 0.0), 1.0 / lam)
+    if spec.log:
+        return np.exp(z)
+    return z
+
+
+# ---------------------------------------------------------------- polynomials
+
+def diff_poly(d: int, sd: int, m: int) -> np.ndarray:
+    """Coefficients of (1-L)^d (1-L^m)^D, lowest power first."""
+    poly = np.array([1.0])
+    for _ in range(d):
+        poly = np.convolve(poly, [1.0, -1.0])
+    for _ in range(sd):
+        seas = np.zeros(m + 1)
+        seas[0], seas[m] = 1.0, -1.0
+        poly = np.convolve(poly, seas)
+    return poly
+
+
+def lag_poly(nonseasonal, seasonal, m: int, sign: float) -> np.ndarray:
+    """1 + sign*(a_1 L + ...) times 1 + sign*(A_1 L^m + ...)."""
+    a = np.concatenate([[1.0], sign * np.asarray(nonseasonal, float)])
+    s = np.zeros(len(seasonal) * m + 1)
+    s[0] = 1.0
+    for i, v in enumerate(seasonal, start=1):
+        s[i * m] = sign * v
+    return np.convolve(a, s)
+
+
+def apply_poly(poly: np.ndarray, x: np.ndarray) -> np.ndarray:
+    """sum_i poly_i x_{t-i} for t >= len(poly)-1."""
+    r = len(poly) - 1
+    out = np.zeros(len(x) - r)
+    for i, c in enumerate(poly):
+        if c != 0:
+            out += c * x[r - i:len(x) - i]
+    return out
+
+
+# ---------------------------------------------------------------- design
+
+def exog_matrix(n: int, spec: Spec, weekdays: np.ndarray | None, day_of_month: np.ndarray | None,
+                extra: np.ndarray | None, t0: int = 1):
+    """Regressors before differencing: date features, Fourier terms and user columns."""
+    cols, names = [], []
+    if spec.date_features and weekdays is not None:
+        for k in range(7):
+            cols.append((weekdays == k).astype(float))
+            names.append(f"dow_{k}")
+        cols.append(day_of_month.astype(float))
+        names.append("day_of_month")
+    t = np.arange(t0, t0 + n, dtype=float)
+    for m_, k_ in spec.fourier:
+        for j in range(1, int(k_) + 1):
+            cols.append(np.sin(2 * np.pi * j * t / m_))
+            names.append(f"sin_{m_:g}_{j}")
+            cols.append(np.cos(2 * np.pi * j * t / m_))
+            names.append(f"cos_{m_:g}_{j}")
+    if extra is not None and extra.size:
+        for j in range(extra.shape[1]):
+            cols.append(extra[:, j].astype(float))
+            names.append(f"x{j + 1}")
+    x = np.column_stack(cols) if cols else np.zeros((n, 0))
+    return x, names
+
+
+def trend_matrix(n_w: int, trend: str, t0: int):
+    cols, names = [], []
+    if trend in ("c", "ct"):
+        cols.append(np.ones(n_w))
+        names.append("intercept")
+    if trend in ("t", "ct"):
+        cols.append(np.arange(t0, t0 + n_w, dtype=float))
+        names.append("drift")
+    return (np.column_stack(cols) if cols else np.zeros((n_w, 0))), names
+
+
+# ---------------------------------------------------------------- residuals
+
+def _split(params, nz, spec):
+    b = params[:nz]
+    i = nz
+    ar = params[i:i + spec.p]
+    i += spec.p
+    sar = params[i:i + spec.sp]
+    i += spec.sp
+    ma = params[i:i + spec.q]
+    i += spec.q
+    sma = params[i:i + spec.sq]
+    return b, ar, sar, ma, sma
+
+
+def arma_residuals(u: np.ndarray, phi_full: np.ndarray, theta_full: np.ndarray) -> np.ndarray:
+    """Conditional residuals e_t with pre-sample e and u taken as zero."""
+    ar_part = u.copy()
+    for i in range(1, len(phi_full)):
+        if phi_full[i] != 0:
+            ar_part[i:] += phi_full[i] * u[:-i]
+    q = len(theta_full) - 1
+    if q == 0:
+        return ar_part
+    e = np.zeros_like(u)
+    th = theta_full[1:]
+    for t in range(len(u)):
+        acc = ar_part[t]
+        for j in range(1, min(q, t) + 1):
+            c = th[j - 1]
+            if c != 0:
+                acc -= c * e[t - j]
+        e[t] = acc
+    return e
+
+
+def _residuals(params, w, z, spec):
+    b, ar, sar, ma, sma = _split(params, z.shape[1], spec)
+    u = w - z @ b if z.shape[1] else w.copy()
+    phi = lag_poly(ar, sar, spec.m, -1.0)
+    theta = lag_poly(ma, sma, spec.m, 1.0)
+    e = arma_residuals(u, phi, theta)
+    start = len(phi) - 1
+    return e[start:], u, e
+
+
+# ---------------------------------------------------------------- fitting
+
+def _hannan_rissanen(u: np.ndarray, spec: Spec) -> np.ndarray:
+    p_all, q_all = spec.p + spec.sp * max(spec.m, 1), spec.q + spec.sq * max(spec.m, 1)
+    k = spec.p + spec.sp + spec.q + spec.sq
+    if k == 0:
+        return np.zeros(0)
+    n = len(u)
+    start = np.zeros(k)
+    long_ar = min(max(p_all, q_all) + 5, max(1, n // 4))
+    if q_all > 0 and n > 2 * long_ar + 5:
+        x = np.column_stack([u[long_ar - i - 1:n - i - 1] for i in range(long_ar)])
+        coef, *_ = np.linalg.lstsq(x, u[long_ar:], rcond=None)
+        ehat = np.zeros(n)
+        ehat[long_ar:] = u[long_ar:] - x @ coef
+    else:
+        ehat = np.zeros(n)
+    lags_u = [i for i in range(1, spec.p + 1)] + [i * spec.m for i in range(1, spec.sp + 1)]
+    lags_e = [i for i in range(1, spec.q + 1)] + [i * spec.m for i in range(1, spec.sq + 1)]
+    r = max(lags_u + lags_e + [0]) + (long_ar if q_all else 0)
+    if n - r < k + 3:
+        return start
+    cols = [u[r - L:n - L] for L in lags_u] + [ehat[r - L:n - L] for L in lags_e]
+    coef, *_ = np.linalg.lstsq(np.column_stack(cols), u[r:], rcond=None)
+    coef = np.clip(coef, -0.95, 0.95)
+    return coef
+
+
+def fit_arima(y: np.ndarray, spec: Spec, weekdays=None, day_of_month=None, extra=None,
+              max_iter: int = 25) -> Fit:
+    """Fit a spec to y (length n); raises ValueError for unusable input."""
+    y = np.asarray(y, dtype=float)
+    if np.any(~np.isfinite(y)):
+        raise ValueError("series has missing values")
+    if (spec.boxcox or spec.log) and np.any(y <= 0):
+        raise ValueError("transform needs positive values")
+    lam = boxcox_lambda(y) if spec.boxcox else None
+    yt = forward_transform(y, spec, lam)
+    x, xnames = exog_matrix(len(y), spec, weekdays, day_of_month, extra)
+    dp = diff_poly(spec.d, spec.sd, spec.m)
+    r = len(dp) - 1
+    w = apply_poly(dp, yt)
+    xd = np.column_stack([apply_poly(dp, x[:, j]) for j in range(x.shape[1])]) if x.shape[1] else np.zeros((len(w), 0))
+    tz, tnames = trend_matrix(len(w), spec.trend, r + 1)
+    z = np.column_stack([tz, xd]) if xd.shape[1] else tz
+    names = tnames + xnames
+    n_arma = spec.p + spec.sp + spec.q + spec.sq
+    if len(w) < z.shape[1] + n_arma + max(spec.p + spec.sp * max(spec.m, 1), 1) + 3:
+        raise ValueError("series too short for the spec")
+    if z.shape[1]:
+        b0, *_ = np.linalg.lstsq(z, w, rcond=None)
+        u0 = w - z @ b0
+    else:
+        b0, u0 = np.zeros(0), w
+    params = np.concatenate([b0, _hannan_rissanen(u0, spec)])
+    res, _, _ = _residuals(params, w, z, spec)
+    sse = float(res @ res)
+    jac = None
+    if n_arma:
+        lam_lm = 1e-3
+        for _ in range(max_iter):
+            h = 1e-6 * np.maximum(1.0, np.abs(params))
+            jac = np.column_stack([(_residuals(params + h[j] * np.eye(len(params))[j], w, z, spec)[0] - res) / h[j]
+                                   for j in range(len(params))])
+            g = jac.T @ res
+            a = jac.T @ jac
+            improved = False
+            for _ in range(8):
+                try:
+                    step = np.linalg.solve(a + lam_lm * np.diag(np.diag(a) + 1e-12), g)
+                except np.linalg.LinAlgError:
+                    step = np.linalg.lstsq(a, g, rcond=None)[0]
+                cand = params - step
+                r2, _, _ = _residuals(cand, w, z, spec)
+                s2 = float(r2 @ r2)
+                if np.isfinite(s2) and s2 < sse:
+                    params, res, improved = cand, r2, True
+                    rel = (sse - s2) / max(sse, 1e-300)
+                    sse = s2
+                    lam_lm = max(lam_lm / 10, 1e-9)
+                    break
+                lam_lm *= 10
+            if not improved or rel < 1e-10:
+                break
+    n_eff = len(res)
+    sigma2 = sse / n_eff if n_eff > 0 else np.nan
+    loglik = -0.5 * n_eff * (LOG_2PI + np.log(max(sigma2, 1e-300)) + 1.0)
+    k = len(params) + 1
+    aic = -2 * loglik + 2 * k
+    bic = -2 * loglik + np.log(max(n_eff, 1)) * k
+    if lam is not None:
+        loglik_y = loglik + (lam - 1) * float(np.sum(np.log(y[r:][-n_eff:])))
+        aic = -2 * loglik_y + 2 * (k + 1)
+        bic = -2 * loglik_y + np.log(max(n_eff, 1)) * (k + 1)
+        loglik = loglik_y
+    elif spec.log:
+        loglik = loglik - float(np.sum(np.log(y[r:][-n_eff:])))
+        aic = -2 * loglik + 2 * k
+        bic = -2 * loglik + np.log(max(n_eff, 1)) * k
+    if jac is None:
+        jac = -z[len(w) - n_eff:] if z.shape[1] else np.zeros((n_eff, 0))
+    try:
+        cov = sigma2 * np.linalg.pinv(jac.T @ jac)
+        se = np.sqrt(np.maximum(np.diag(cov), 0.0))
+    except np.linalg.LinAlgError:
+        se = np.full(len(params), np.nan)
+    arma_names = ([f"ar.L{i}" for i in range(1, spec.p + 1)] + [f"ar.S.L{i * spec.m}" for i in range(1, spec.sp + 1)]
+                  + [f"ma.L{i}" for i in range(1, spec.q + 1)] + [f"ma.S.L{i * spec.m}" for i in range(1, spec.sq + 1)])
+    full_res = _residuals(params, w, z, spec)[2]
+    return Fit(spec, names + arma_names, params, se, float(sigma2), float(loglik), float(aic), float(bic),
+               int(n_eff), lam, full_res)
+
+
+# ---------------------------------------------------------------- prediction
+
+def _polys(fit: Fit, nz: int):
+    b, ar, sar, ma, sma = _split(fit.coef, nz, fit.spec)
+    return b, lag_poly(ar, sar, fit.spec.m, -1.0), lag_poly(ma, sma, fit.spec.m, 1.0)
+
+
+def psi_weights(fit: Fit, nz: int, h: int) -> np.ndarray:
+    """MA(infinity) weights of the integrated model, psi_0 = 1."""
+    _, phi, theta = _polys(fit, nz)
+    full_ar = np.convolve(phi, diff_poly(fit.spec.d, fit.spec.sd, fit.spec.m))
+    psi = np.zeros(h)
+    psi[0] = 1.0
+    for j in range(1, h):
+        acc = theta[j] if j < len(theta) else 0.0
+        for i in range(1, min(j, len(full_ar) - 1) + 1):
+            acc -= full_ar[i] * psi[j - i]
+        psi[j] = acc
+    return psi
+
+
+def one_step_path(fit: Fit, y: np.ndarray, x_all: np.ndarray, n_fit: int):
+    """One-step predictions on the transformed scale for every row of ``y``.
+
+    Coefficients stay fixed; rows after ``n_fit`` update the filter with the
+    actual values, as a walk-forward without refits.  Returns (pred, se).
+    """
+    spec = fit.spec
+    yt = forward_transform(np.asarray(y, float), spec, fit.lam)
+    dp = diff_poly(spec.d, spec.sd, spec.m)
+    r = len(dp) - 1
+    w = apply_poly(dp, yt)
+    xd = np.column_stack([apply_poly(dp, x_all[:, j]) for j in range(x_all.shape[1])]) if x_all.shape[1] \
+        else np.zeros((len(w), 0))
+    tz, _ = trend_matrix(len(w), spec.trend, r + 1)
+    z = np.column_stack([tz, xd]) if xd.shape[1] else tz
+    _, u, e = _residuals(fit.coef, w, z, spec)
+    what = w - e
+    pred = np.full(len(yt), np.nan)
+    for t in range(r, len(yt)):
+        pred[t] = what[t - r] - sum(dp[i] * yt[t - i] for i in range(1, r + 1))
+    start = r + len(lag_poly(np.zeros(spec.p), np.zeros(spec.sp), spec.m, -1.0)) - 1
+    pred[:start] = np.nan
+    se = np.full(len(yt), np.sqrt(fit.sigma2))
+    return pred, se
+
+
+def forecast(fit: Fit, y: np.ndarray, x_hist: np.ndarray, x_future: np.ndarray, h: int):
+    """h-step forecasts after the end of y on the transformed scale: (mean, se)."""
+    spec = fit.spec
+    yt = forward_transform(np.asarray(y, float), spec, fit.lam)
+    n = len(yt)
+    dp = diff_poly(spec.d, spec.sd, spec.m)
+    r = len(dp) - 1
+    x_all = np.vstack([x_hist, x_future]) if x_hist.shape[1] else np.zeros((n + h, 0))
+    w = apply_poly(dp, yt)
+    xd_all = np.column_stack([apply_poly(dp, x_all[:, j]) for j in range(x_all.shape[1])]) if x_all.shape[1] \
+        else np.zeros((n + h - r, 0))
+    tz_all, _ = trend_matrix(n + h - r, spec.trend, r + 1)
+    z_all = np.column_stack([tz_all, xd_all]) if xd_all.shape[1] else tz_all
+    nz = z_all.shape[1]
+    b, phi, theta = _polys(fit, nz)
+    zb = z_all @ b if nz else np.zeros(n + h - r)
+    u = np.concatenate([w - zb[:len(w)], np.zeros(h)])
+    _, _, e_hist = _residuals(fit.coef, w, z_all[:len(w)], spec)
+    e = np.concatenate([e_hist, np.zeros(h)])
+    nw = len(w)
+    for t in range(nw, nw + h):
+        acc = 0.0
+        for i in range(1, len(phi)):
+            if t - i >= 0:
+                acc -= phi[i] * u[t - i]
+        for j in range(1, len(theta)):
+            if t - j >= 0:
+                acc += theta[j] * e[t - j]
+        u[t] = acc
+    wf = zb[nw:nw + h] + u[nw:nw + h]
+    ext = np.concatenate([yt, np.zeros(h)])
+    for k in range(h):
+        t = n + k
+        ext[t] = wf[k] - sum(dp[i] * ext[t - i] for i in range(1, r + 1))
+    psi = psi_weights(fit, nz, h)
+    se = np.sqrt(fit.sigma2 * np.cumsum(psi ** 2))
+    return ext[n:], se

@@ -1,0 +1,182 @@
+"""Unit-root and seasonal-root tests on one series held as a NumPy array.
+
+These run inside grouped-map tasks, one series per group, after Spark has
+partitioned the panel by series.  They follow the published tests:
+
+- KPSS, level form (Kwiatkowski, Phillips, Schmidt and Shin, 1992), Bartlett
+  weights with lag ``trunc(4*(n/100)^0.25)``; 5% critical value 0.463.
+- Augmented Dickey-Fuller with constant and trend, ``trunc((n-1)^(1/3))``
+  lagged differences; 5% critical values of the tau_tau distribution
+  (Fuller, 1976) interpolated by sample size.
+- OCSB (Osborn, Chui, Smith and Birchenhall, 1988) t-test on the seasonal
+  term, critical value by the smooth approximation in the period.
+- Canova-Hansen (1995) LM statistic on seasonal Fourier dummies with a
+  Newey-West long-run covariance; critical value ``0.269 * m^0.928``.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+
+KPSS_CRIT_5 = 0.463
+# tau_tau 5% critical values (constant and trend) by sample size.
+ADF_CT_SIZES = np.array([25.0, 50.0, 100.0, 250.0, 500.0, 100000.0])
+ADF_CT_CRIT_5 = np.array([-3.60, -3.50, -3.45, -3.43, -3.42, -3.41])
+
+
+def _ols(y: np.ndarray, x: np.ndarray):
+    beta, *_ = np.linalg.lstsq(x, y, rcond=None)
+    resid = y - x @ beta
+    dof = len(y) - np.linalg.matrix_rank(x)
+    if dof <= 0:
+        return beta, None, resid
+    s2 = float(resid @ resid) / dof
+    xtx_inv = np.linalg.pinv(x.T @ x)
+    se = np.sqrt(np.maximum(np.diag(xtx_inv) * s2, 0.0))
+    return beta, se, resid
+
+
+def kpss_level(y: np.ndarray) -> float | None:
+    n = len(y)
+    if n < 3:
+        return None
+    e = y - y.mean()
+    s = np.cumsum(e)
+    lags = int(np.trunc(4.0 * (n / 100.0) ** 0.25))
+    lrv = float(e @ e) / n
+    for lag in range(1, min(lags, n - 1) + 1):
+        lrv += 2.0 * (1.0 - lag / (lags + 1.0)) * float(e[lag:] @ e[:-lag]) / n
+    if lrv <= 0:
+        return None
+    return float(s @ s) / (n * n * lrv)
+
+
+def adf_ct(y: np.ndarray) -> float | None:
+    """ADF t-ratio with constant and trend and ``trunc((n-1)^(1/3))`` lags."""
+    n = len(y)
+    k = int(np.trunc((n - 1) ** (1.0 / 3.0)))
+    dy = np.diff(y)
+    rows = len(dy) - k
+    if rows < k + 4:
+        return None
+    z = dy[k:]
+    cols = [np.ones(rows), np.arange(k + 1, k + 1 + rows, dtype=float), y[k:-1]]
+    for j in range(1, k + 1):
+        cols.append(dy[k - j:len(dy) - j])
+    x = np.column_stack(cols)
+    beta, se, _ = _ols(z, x)
+    if se is None or se[2] == 0 or not np.isfinite(se[2]):
+        return None
+    return float(beta[2] / se[2])
+
+
+def adf_ct_crit5(n: int) -> float:
+    return float(np.interp(n, ADF_CT_SIZES, ADF_CT_CRIT_5))
+
+
+def ndiffs(y: np.ndarray, max_d: int = 6) -> tuple[int, int, int]:
+    """Differences needed by KPSS and by ADF at the 5% level, and their maximum."""
+    def count(needs_diff):
+        x = np.asarray(y, dtype=float)
+        d = 0
+        while d < max_d and len(x) > 3 and np.ptp(x) > 0 and needs_diff(x):
+            x = np.diff(x)
+            d += 1
+        return d
+
+    def kpss_needs(x):
+        s = kpss_level(x)
+        return s is not None and s > KPSS_CRIT_5
+
+    def adf_needs(x):
+        s = adf_ct(x)
+        return s is not None and s > adf_ct_crit5(len(x))
+
+    dk, da = count(kpss_needs), count(adf_needs)
+    return dk, da, max(dk, da)
+
+
+def ocsb_crit(m: int) -> float:
+    lm = np.log(m) - 0.7656451
+    return float(-0.2937411 * np.exp(-0.2850853 * lm - 0.05983644 * lm * lm) - 1.652202)
+
+
+def ocsb_stat(y: np.ndarray, m: int, max_lag: int = 3) -> float | None:
+    """t-ratio of the lagged seasonal-difference term in the OCSB regression."""
+    if len(y) < 2 * m + max_lag + 5:
+        return None
+    ys = y[m:] - y[:-m]                  # seasonal difference
+    dds = np.diff(ys)                     # (1-L)(1-L^m) y
+    dy = np.diff(y)
+    best = None
+    for p in range(0, max_lag + 1):
+        t0 = m + p + 1
+        rows = len(y) - t0
+        if rows < p + 6:
+            break
+        target = dds[t0 - m - 1:]
+        cols = [np.ones(rows), ys[t0 - m - 1:len(ys) - 1], dy[t0 - m - 1:len(dy) - m]]
+        for j in range(1, p + 1):
+            cols.append(dds[t0 - m - 1 - j:len(dds) - j])
+        x = np.column_stack(cols)
+        beta, se, resid = _ols(target, x)
+        if se is None:
+            continue
+        aic = rows * np.log(max(float(resid @ resid) / rows, 1e-300)) + 2 * x.shape[1]
+        if best is None or aic < best[0]:
+            best = (aic, beta, se)
+    if best is None or best[2][2] == 0:
+        return None
+    return float(best[1][2] / best[2][2])
+
+
+def ch_stat(y: np.ndarray, m: int) -> float | None:
+    """Canova-Hansen statistic for seasonal stability."""
+    n = len(y)
+    if n < 2 * m + 5 or m < 2:
+        return None
+    t = np.arange(1, n + 1, dtype=float)
+    dummies = []
+    for j in range(1, m // 2 + 1):
+        dummies.append(np.cos(2 * np.pi * j * t / m))
+        if 2 * j != m:
+            dummies.append(np.sin(2 * np.pi * j * t / m))
+    r1 = np.column_stack(dummies)
+    x = np.column_stack([np.ones(n - 1), y[:-1], r1[1:]])
+    _, _, e = _ols(y[1:], x)
+    fe = r1[1:] * e[:, None]
+    f = np.cumsum(fe, axis=0)
+    nn = len(e)
+    lags = int(round(m * (nn / 100.0) ** 0.25))
+    omega = fe.T @ fe / nn
+    for lag in range(1, min(lags, nn - 1) + 1):
+        g = fe[lag:].T @ fe[:-lag] / nn
+        omega += (1.0 - lag / (lags + 1.0)) * (g + g.T)
+    inv = np.linalg.pinv(omega)
+    return float(np.einsum("ti,ij,tj->", f, inv, f) / (nn * nn))
+
+
+def ch_crit(m: int) -> float:
+    return float(0.269 * m ** 0.928)
+
+
+def nsdiffs(y: np.ndarray, m: int, max_d: int = 6) -> tuple[int, int, int]:
+    """Seasonal differences needed by OCSB and by Canova-Hansen, and their maximum."""
+    def count(needs):
+        x = np.asarray(y, dtype=float)
+        d = 0
+        while d < max_d and len(x) > 2 * m and np.ptp(x) > 0 and needs(x):
+            x = x[m:] - x[:-m]
+            d += 1
+        return d
+
+    def ocsb_needs(x):
+        s = ocsb_stat(x, m)
+        return s is not None and s >= ocsb_crit(m)
+
+    def ch_needs(x):
+        s = ch_stat(x, m)
+        return s is not None and s > ch_crit(m)
+
+    do, dc = count(ocsb_needs), count(ch_needs)
+    return do, dc, max(do, dc)
