@@ -185,16 +185,17 @@ def arma_residuals(u: np.ndarray, phi_full: np.ndarray, theta_full: np.ndarray)
     q = len(theta_full) - 1
     if q == 0:
         return ar_part
-    e = np.zeros_like(u)
-    th = theta_full[1:]
-    for t in range(len(u)):
-        acc = ar_part[t]
-        for j in range(1, min(q, t) + 1):
-            c = th[j - 1]
-            if c != 0:
+    # The MA recursion is sequential; plain floats keep the loop cheap.
+    lags = [(j, float(c)) for j, c in enumerate(theta_full[1:], start=1) if c != 0]
+    ap = ar_part.tolist()
+    e = [0.0] * len(ap)
+    for t in range(len(ap)):
+        acc = ap[t]
+        for j, c in lags:
+            if j <= t:
                 acc -= c * e[t - j]
         e[t] = acc
-    return e
+    return np.asarray(e)
 
 
 def _residuals(params, w, z, spec):
@@ -236,8 +237,12 @@ def _hannan_rissanen(u: np.ndarray, spec: Spec) -> np.ndarray:
 
 
 def fit_arima(y: np.ndarray, spec: Spec, weekdays=None, day_of_month=None, extra=None,
-              max_iter: int = 25) -> Fit:
-    """Fit a spec to y (length n); raises ValueError for unusable input."""
+              max_iter: int = 25, init: np.ndarray | None = None) -> Fit:
+    """Fit a spec to y (length n); raises ValueError for unusable input.
+
+    ``init`` warm-starts the search from earlier coefficients (a refit after
+    new rows), so a few Gauss-Newton steps usually suffice.
+    """
     y = np.asarray(y, dtype=float)
     if np.any(~np.isfinite(y)):
         raise ValueError("series has missing values")
@@ -262,6 +267,8 @@ def fit_arima(y: np.ndarray, spec: Spec, weekdays=None, day_of_month=None, extra
     else:
         b0, u0 = np.zeros(0), w
     params = np.concatenate([b0, _hannan_rissanen(u0, spec)])
+    if n_arma and init is not None and len(init) == len(params) and np.all(np.isfinite(init)):
+        params = np.asarray(init, dtype=float).copy()
     res, _, _ = _residuals(params, w, z, spec)
     sse = float(res @ res)
     jac = None

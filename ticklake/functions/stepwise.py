@@ -1,0 +1,59 @@
+"""Stepwise ARIMA order search for one series (Hyndman and Khandakar, 2008).
+
+The number of differences comes from the KPSS-based estimate; the search
+then compares AIC at that fixed d, starting from four small models and
+moving one step in p, q or the constant at a time until no neighbour
+improves.  Every candidate is fitted on the same rows, so AICs compare.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+
+from ticklake.functions import arima, unitroot
+
+START_ORDERS = [(2, 2), (0, 0), (1, 0), (0, 1)]
+
+
+def search(y: np.ndarray, max_p: int = 5, max_q: int = 5, max_order: int = 5, max_d: int = 2,
+           max_fits: int = 94):
+    """Best (p, d, q, constant) by AIC: returns (spec, fit, n_fits)."""
+    y = np.asarray(y, dtype=float)
+    d = min(unitroot.ndiffs(y, max_d=max_d)[0], max_d)
+    seen: dict[tuple, float] = {}
+    fits: dict[tuple, arima.Fit] = {}
+
+    def trial(p, q, const):
+        cand = (p, q, const)
+        if cand in seen or p < 0 or q < 0 or p > max_p or q > max_q or p + q > max_order:
+            return
+        if len(seen) >= max_fits:
+            return
+        spec = arima.Spec(p=p, d=d, q=q, trend="c" if const else "n")
+        try:
+            f = arima.fit_arima(y, spec)
+            seen[cand] = f.aic if np.isfinite(f.aic) else np.inf
+            fits[cand] = f
+        except (ValueError, np.linalg.LinAlgError):
+            seen[cand] = np.inf
+
+    const0 = d <= 1
+    for p, q in START_ORDERS:
+        trial(p, q, const0)
+    if not seen or min(seen.values()) == np.inf:
+        trial(0, 0, False)
+    best = min(seen, key=lambda c: (seen[c], c))
+    while True:
+        p, q, c = best
+        for dp, dq in ((1, 0), (-1, 0), (0, 1), (0, -1), (1, 1), (-1, -1), (1, -1), (-1, 1)):
+            trial(p + dp, q + dq, c)
+        if d <= 1:
+            trial(p, q, not c)
+        new_best = min(seen, key=lambda k: (seen[k], k))
+        if seen[new_best] >= seen[best] or new_best == best:
+            break
+        best = new_best
+    if seen[best] == np.inf:
+        raise ValueError("no order could be fitted")
+    p, q, c = best
+    return fits[best].spec, fits[best], len(seen)

@@ -1,0 +1,107 @@
+"""Component models for one series: an additive trend-plus-seasonality model
+and a multi-seasonal exponential smoothing model.
+
+Both run inside grouped-map tasks on one series' rows.  Time is the row
+position ``t`` (sessions), so seasonal periods are in sessions and may be
+non-integer.
+
+* Additive: y_t = k t + sum_j a_j (t - c_j)_+ + sum Fourier terms + e_t, with
+  changepoints c_j evenly spaced over the first 80% of the history and a
+  ridge penalty on the hinge slopes and seasonal amplitudes (after Taylor and
+  Letham, 2018).  Bands use the residual deviation.
+* Multi-seasonal: Fourier terms for several periods are fitted by least
+  squares, and the remainder follows Holt's linear trend smoothing with
+  alpha and beta chosen by one-step squared error on a grid (after De Livera,
+  Hyndman and Snyder, 2011).  Bands use the Holt forecast variance.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+
+
+def fourier_columns(t: np.ndarray, periods, order: int) -> tuple[np.ndarray, list[str]]:
+    cols, names = [], []
+    for m in periods:
+        for j in range(1, order + 1):
+            cols.append(np.sin(2 * np.pi * j * t / m))
+            cols.append(np.cos(2 * np.pi * j * t / m))
+            names += [f"sin_{m:g}_{j}", f"cos_{m:g}_{j}"]
+    return (np.column_stack(cols) if cols else np.zeros((len(t), 0))), names
+
+
+def _ridge(x: np.ndarray, y: np.ndarray, penalty: np.ndarray) -> np.ndarray:
+    scale = np.sqrt((x ** 2).mean(axis=0))
+    scale[scale == 0] = 1.0
+    xs = x / scale
+    a = xs.T @ xs + np.diag(penalty)
+    beta = np.linalg.lstsq(a, xs.T @ y, rcond=None)[0]
+    return beta / scale
+
+
+def additive_fit_predict(y: np.ndarray, h: int, periods=(5.0, 252.0), order: int = 3,
+                         n_changepoints: int = 10, prior: float = 1.0):
+    """Fitted and future components: (trend, seasonal, yhat, resid_sd) over n + h rows."""
+    y = np.asarray(y, dtype=float)
+    n = len(y)
+    if n < 10:
+        raise ValueError("series too short")
+    t = np.arange(n + h, dtype=float)
+    span = max(int(0.8 * n), 2)
+    cps = np.unique(np.linspace(0, span, n_changepoints + 2)[1:-1].round())
+    hinge = np.column_stack([np.maximum(t - c, 0.0) for c in cps]) if len(cps) else np.zeros((n + h, 0))
+    four, _ = fourier_columns(t + 1, periods, order)
+    base = np.column_stack([np.ones(n + h), t])
+    x = np.column_stack([base, hinge, four])
+    pen = np.concatenate([np.zeros(2), np.full(hinge.shape[1], prior), np.full(four.shape[1], prior * 0.1)])
+    beta = _ridge(x[:n], y, pen)
+    k_trend = 2 + hinge.shape[1]
+    trend = x[:, :k_trend] @ beta[:k_trend]
+    seasonal = x[:, k_trend:] @ beta[k_trend:] if four.shape[1] else np.zeros(n + h)
+    yhat = trend + seasonal
+    resid = y - yhat[:n]
+    sd = float(np.sqrt(np.mean(resid ** 2)))
+    return trend, seasonal, yhat, sd
+
+
+def _holt(r: np.ndarray, alpha: float, beta: float):
+    level, slope = r[0], (r[1] - r[0]) if len(r) > 1 else 0.0
+    sse = 0.0
+    for v in r[1:]:
+        f = level + slope
+        err = v - f
+        sse += err * err
+        new_level = f + alpha * err
+        slope = slope + alpha * beta * err
+        level = new_level
+    return level, slope, sse
+
+
+def multiseasonal_fit_predict(y: np.ndarray, h: int, periods=(5.0, 21.75, 252.75), order: int = 2,
+                              z: float = 1.959963984540054):
+    """Point forecasts and bands for h steps: (yhat, lower, upper, level, slope, alpha, beta)."""
+    y = np.asarray(y, dtype=float)
+    n = len(y)
+    if n < 10:
+        raise ValueError("series too short")
+    t = np.arange(1, n + h + 1, dtype=float)
+    four, _ = fourier_columns(t, periods, order)
+    x = np.column_stack([np.ones(n + h), four])
+    coef = np.linalg.lstsq(x[:n], y, rcond=None)[0]
+    seas = four @ coef[1:] if four.shape[1] else np.zeros(n + h)
+    r = y - seas[:n]
+    best = None
+    for a in (0.05, 0.1, 0.2, 0.3, 0.5, 0.7, 0.9, 0.99):
+        for b in (0.0, 0.01, 0.05, 0.1, 0.2):
+            lv, sl, sse = _holt(r, a, b)
+            if best is None or sse < best[0]:
+                best = (sse, a, b, lv, sl)
+    sse, a, b, lv, sl = best
+    sigma2 = sse / max(n - 1, 1)
+    steps = np.arange(1, h + 1, dtype=float)
+    point = lv + steps * sl + seas[n:]
+    # Var of the h-step error: sigma^2 (1 + sum_{j<h} (alpha (1 + j beta))^2).
+    cj = (a * (1 + np.arange(1, h) * b)) ** 2 if h > 1 else np.zeros(0)
+    var = sigma2 * (1 + np.concatenate([[0.0], np.cumsum(cj)]))
+    sd = np.sqrt(var)
+    return point, point - z * sd, point + z * sd, lv, sl, a, b

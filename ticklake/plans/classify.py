@@ -214,23 +214,24 @@ def multiclass_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     t = t.withColumns({f"_e{c}": F.exp(F.col(f"_z{c}") - zmax) for c in range(MULTI_CLASSES)})
     tot = sum((F.col(f"_e{c}") for c in range(1, MULTI_CLASSES)), F.col("_e0"))
     t = t.withColumns({f"p{c}": F.col(f"_e{c}") / tot for c in range(MULTI_CLASSES)})
-    parts = []
+    # One pass: each test row enters every one-vs-rest task and the ordered
+    # one-vs-one tasks of its class, as (scheme, task, positive, score).
+    tasks = []
     for c in range(MULTI_CLASSES):
-        a = clf.auc(t, GROUP, F.col("cls") == c, f"p{c}")
-        parts.append(a.select("underlying", F.lit("ovr").alias("scheme"), F.lit(str(c)).alias("task"),
-                              "auc", (F.col("n_pos")).alias("weight")))
+        tasks.append(F.struct(F.lit("ovr").alias("scheme"), F.lit(str(c)).alias("task"),
+                              (F.col("cls") == c).alias("pos"), F.col(f"p{c}").alias("score")))
     for i in range(MULTI_CLASSES):
         for j in range(MULTI_CLASSES):
-            if i == j:
-                continue
-            sub = t.where(F.col("cls").isin(i, j))
-            a = clf.auc(sub, GROUP, F.col("cls") == i, f"p{i}")
-            parts.append(a.select("underlying", F.lit("ovo").alias("scheme"),
-                                  F.lit(f"{min(i, j)}-{max(i, j)}").alias("task"), "auc",
-                                  (F.col("n_pos") + F.col("n_neg")).alias("weight")))
-    allp = parts[0]
-    for p in parts[1:]:
-        allp = allp.unionByName(p)
+            if i != j:
+                tasks.append(F.when(F.col("cls").isin(i, j), F.struct(
+                    F.lit("ovo").alias("scheme"), F.lit(f"{min(i, j)}-{max(i, j)}|{i}").alias("task"),
+                    (F.col("cls") == i).alias("pos"), F.col(f"p{i}").alias("score"))))
+    long = (t.select("underlying", F.explode(F.filter(F.array(*tasks), lambda x: x.isNotNull())).alias("_t"))
+            .select("underlying", "_t.*"))
+    a = clf.auc(long, ["underlying", "scheme", "task"], F.col("pos"), "score")
+    allp = a.select("underlying", "scheme", F.substring_index("task", "|", 1).alias("task"), "auc",
+                    F.when(F.col("scheme") == "ovr", F.col("n_pos"))
+                    .otherwise(F.col("n_pos") + F.col("n_neg")).alias("weight"))
     per_task = allp.groupBy("underlying", "scheme", "task").agg(F.avg("auc").alias("auc"),
                                                                  F.first("weight").alias("weight"))
     g = per_task.groupBy("underlying", "scheme").agg(

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ticklake.operators.calendar import trading_calendar
+from ticklake.session import ship_package
 from ticklake.sources.daily import clean_closes, clean_daily_quotes
 from ticklake.sources.tables import read_table
 
@@ -26,6 +27,8 @@ INTRADAY_FIRST_YEAR = 2020
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A landed table; also ships this package to the workers of the session."""
+    ship_package(spark)
     return read_table(spark, data_dir, name)
 
 

@@ -44,7 +44,7 @@ def audit_intraday_slices(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if(F.col("_valid")).cast("bigint").alias("_valid_times"))
     bounds = (per_key.where("_valid").groupBy(*SERIES)
               .agg(F.min("bar_time").alias("_first"), F.max("bar_time").alias("_last")))
-    exp = src.expected_bars_between(bounds, ["symbol", "venue"], "interval_min", cal, closures)
+    exp = src.expected_bars_between(bounds, SERIES, "interval_min", cal, closures)
     exp = (exp.withColumn("slice_name", src.slice_name_of("date", INTRADAY_FIRST_YEAR))
            .groupBy(*slice_key).agg(F.sum("expected").cast("bigint").alias("expected")))
     out = stats.join(exp, slice_key, "left").withColumn("expected", F.coalesce("expected", F.lit(0)))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import uuid
 
 from pyspark.sql import SparkSession
@@ -50,3 +51,20 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder under the shared checkpoint root for one job's outputs."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (grouped maps, Pandas UDFs).
+
+    The package folder is added to the session's files once per application;
+    Spark copies it to every executor and puts it on the workers' path.
+    """
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    sc.addFile(os.path.dirname(os.path.abspath(__file__)), recursive=True)
+    _SHIPPED.add(app)

@@ -96,8 +96,9 @@ def expected_bars_between(bounds: DataFrame, keys: list[str], iv_col: str, cal:
                .withColumnRenamed("_open", "_fopen"), "_fd")
          .join(nos.withColumnRenamed("_d", "_ld").withColumnRenamed("_no", "_lno").drop("_open"), "_ld")
          .withColumn("_start", F.when(F.col("_fopen"), F.col("_fno")).otherwise(F.col("_fno") + 1)))
+    carried = keys + ([] if iv_col in keys else [iv_col])
     per = b.where(F.col("_start") <= F.col("_lno")).select(
-        *keys, iv_col, "_first", "_last", "_fd", "_ld",
+        *carried, "_first", "_last", "_fd", "_ld",
         F.explode(F.sequence("_start", "_lno")).alias("day_no"))
     per = per.join(sc, "day_no")
     iv = F.col(iv_col)
