@@ -1,0 +1,49 @@
+"""DuckDB SQL that states the result of the jobs whose output SQL can express.
+
+Each job's SQL lives in ``plans/sql/<what it computes>.sql`` and reads the
+landed tables under their own names.  Statements share
+common pieces through include markers (see ``INCLUDES``).  The tests run each statement in DuckDB
+and compare it with the Spark job.
+"""
+
+from __future__ import annotations
+
+from pathlib import Path
+
+SQL_DIR = Path(__file__).with_name("sql")
+
+# Job name -> SQL file that states its result.
+JOB_SQL = {
+    "trading_calendar": "equity_trading_calendar.sql",
+    "ingest_daily_quotes": "clean_daily_bars.sql",
+    "ingest_rates": "rate_panel.sql",
+    "stream_latest_rates": "current_rates.sql",
+    "stream_intraday_hourly": "hourly_bars_across_venues.sql",
+    "ingest_intraday_slices": "consolidated_intraday_bars.sql",
+    "null_counts": "intraday_null_counts.sql",
+    "series_summary": "close_series_summary.sql",
+    "difference": "close_differences.sql",
+    "buy_and_hold": "buy_and_hold_value.sql",
+}
+
+
+# Shared pieces a statement can include: ``-- @calendar`` inserts the
+# calendar CTEs; ``-- @clean_daily`` and ``-- @consolidated`` insert the
+# whole statement of the clean daily bars or consolidated intraday bars.
+INCLUDES = {
+    "-- @calendar": "calendar_ctes.sql",
+    "-- @clean_daily": "clean_daily_bars.sql",
+    "-- @consolidated": "consolidated_intraday_bars.sql",
+}
+
+
+def load_sql(file_name: str) -> str:
+    text = (SQL_DIR / file_name).read_text()
+    for marker, included in INCLUDES.items():
+        if marker in text:
+            text = text.replace(marker, load_sql(included))
+    return text
+
+
+def reference_sql() -> dict[str, str]:
+    return {job: load_sql(name) for job, name in JOB_SQL.items() if (SQL_DIR / name).exists()}

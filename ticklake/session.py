@@ -37,14 +37,15 @@ def build_session(master: str | None = None, app_name: str = "ticklake",
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder the cluster names in spark.checkpoint.dir."""
-    root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
+    """The shared folder for lineage cuts and job work tables.
+
+    This is the folder the cluster names in ``spark.checkpoint.dir``; when
+    the session names none, the warehouse folder (also shared storage on a
+    cluster) holds a ``ticklake-work`` folder instead.
+    """
+    root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; set it to a folder on shared "
-            "storage that all executors can reach")
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/ticklake-work"
     return root.rstrip("/")
 
 
@@ -53,6 +54,19 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder this run created (staging data), through the cluster file system."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
+
+
 _SHIPPED: set[str] = set()
 
 
