@@ -217,8 +217,7 @@ def lookback_range(as_of: DataFrame, years: list[int], cal: DataFrame,
     floored at ``history_start``; ``years = 0`` means all history.
     """
     floor = F.lit(_as_date(history_start))
-    yrs = as_of.sparkSession.createDataFrame([(int(y),) for y in years], "years int")
-    grid = as_of.select("as_of").crossJoin(F.broadcast(yrs))
+    grid = as_of.select("as_of", F.explode(F.array(*[F.lit(int(y)) for y in years])).alias("years"))
     raw = F.when(F.col("years") == 0, floor).otherwise(
         F.greatest(F.make_date(F.year("as_of") - F.col("years"), F.lit(5), F.lit(1)), floor))
     rolled = add_trading_days(grid.withColumn("_cand", raw).withColumn("_zero", F.lit(0)),
