@@ -167,6 +167,11 @@ def _walk_forward_scores(spark: SparkSession, data_dir: str, refit_every: int =
     return _scored(fc.run_grouped(rows, "walkforward", refit_every=refit_every)), norm, current
 
 
+def walk_forward_pending_scores(spark: SparkSession, data_dir: str, refit_every: int = REFIT_EVERY) -> DataFrame:
+    """Walk-forward scores (or failures) of every pending spec of every ledger, one row per pair."""
+    return _walk_forward_scores(spark, data_dir, refit_every)[0]
+
+
 def walk_forward_grid_search(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Score pending specs by walk-forward validation, record them in the ledger and keep the k best.
 
