@@ -32,9 +32,24 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_table(spark, data_dir, name)
 
 
+_CALENDARS: dict[tuple, DataFrame] = {}
+
+
 def equity_calendar(spark: SparkSession, data_dir: str, end: str = HISTORY_END,
                     market: str = "EQ") -> DataFrame:
-    return trading_calendar(spark, table(spark, data_dir, "exchange_closures"), market, CALENDAR_START, end)
+    """The market's calendar, cached once per session, closure table and end date.
+
+    Every job joins it several times; it is a small dimension (bounded by
+    its date span), so keeping it in executor memory saves rebuilding it in
+    each branch of a plan.  A lost cached block is rebuilt from its lineage.
+    """
+    key = (id(spark), spark.sparkContext.applicationId, data_dir, end, market)
+    cal = _CALENDARS.get(key)
+    if cal is None:
+        cal = trading_calendar(spark, table(spark, data_dir, "exchange_closures"), market, CALENDAR_START,
+                               end).cache()
+        _CALENDARS[key] = cal
+    return cal
 
 
 def clean_daily(spark: SparkSession, data_dir: str) -> DataFrame:
