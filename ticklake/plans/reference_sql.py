@@ -24,9 +24,22 @@ JOB_SQL = {
     "series_summary": "close_series_summary.sql",
     "difference": "close_differences.sql",
     "buy_and_hold": "buy_and_hold_value.sql",
+    "rows_per_day": "intraday_rows_per_day.sql",
+    "resample_mean": "hourly_close_means.sql",
+    "date_features": "weekday_features.sql",
+    "direction_label": "close_direction_labels.sql",
+    "time_split": "chronological_split.sql",
+    "slice_rows": "last_sessions.sql",
+    "drop_peak": "without_first_peak.sql",
+    "log_transform": "log_closes.sql",
+    "filter_missing": "rows_with_missing_values.sql",
 }
 
 
+# Jobs whose SQL agrees only to rounding: averages summed in another order,
+# and exp/ln from another math library.
+APPROXIMATE = {"resample_mean", "log_transform"}
+
 # Shared pieces a statement can include: ``-- @calendar`` inserts the
 # calendar CTEs; ``-- @clean_daily`` and ``-- @consolidated`` insert the
 # whole statement of the clean daily bars or consolidated intraday bars.
@@ -45,5 +58,7 @@ def load_sql(file_name: str) -> str:
     return text
 
 
-def reference_sql() -> dict[str, str]:
-    return {job: load_sql(name) for job, name in JOB_SQL.items() if (SQL_DIR / name).exists()}
+def reference_sql(exact_only: bool = False) -> dict[str, str]:
+    """SQL per job; ``exact_only`` leaves out jobs that agree only to rounding."""
+    return {job: load_sql(name) for job, name in JOB_SQL.items()
+            if (SQL_DIR / name).exists() and not (exact_only and job in APPROXIMATE)}
