@@ -33,6 +33,13 @@ JOB_SQL = {
     "drop_peak": "without_first_peak.sql",
     "log_transform": "log_closes.sql",
     "filter_missing": "rows_with_missing_values.sql",
+    "add_trading_days": "moved_trade_dates.sql",
+    "count_trading_days": "symbol_session_counts.sql",
+    "option_expiry_flags": "option_expiry_sessions.sql",
+    "round_sig_figs": "rates_three_significant_figures.sql",
+    "unpivot_yield_curves": "long_yield_curves.sql",
+    "to_series": "daily_field_series.sql",
+    "session_grid": "hourly_session_slots.sql",
 }
 
 
