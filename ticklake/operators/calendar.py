@@ -118,6 +118,16 @@ def trading_calendar(spark: SparkSession, closures: DataFrame, market: str = "EQ
             .withColumn("day_no", F.sum(F.col("is_trading_day").cast("int")).over(w).cast("int")))
 
 
+def is_trading_day(df: DataFrame, date_col: str, cal: DataFrame, keep_only: bool = False) -> DataFrame:
+    """Flag rows whose date is a session (``is_trading_day``), or keep only those rows."""
+    s = F.broadcast(sessions(cal).select(F.col("date").alias("_d")))
+    if keep_only:
+        return df.join(s, df[date_col] == s["_d"], "left_semi")
+    flagged = s.withColumn("is_trading_day", F.lit(True))
+    return (df.join(flagged, df[date_col] == flagged["_d"], "left").drop("_d")
+            .withColumn("is_trading_day", F.coalesce("is_trading_day", F.lit(False))))
+
+
 def sessions(cal: DataFrame) -> DataFrame:
     """Trading days only: ``(date, day_no)``; ``day_no`` is unique here."""
     return cal.where("is_trading_day").select("date", "day_no")

@@ -250,3 +250,19 @@ def _walk(mode, sid, key, spec, pdf, y, wd, dom, extra, x_all, n_tr, te, fit, re
     yhat, lo, hi = _bands(spec, fit, out_mean, out_se, z)
     return _pred_frame(sid, key, pdf, te, steps, y[te], yhat, out_se, lo, hi, train_mean, fit.aic,
                        time.perf_counter() - start)
+
+
+def save_models(models: DataFrame, path: str, origin: str) -> None:
+    """Store fitted model rows by origin (``auto``, ``grid``, ``adhoc``), replacing that origin's partition."""
+    (models.withColumn("origin", F.lit(origin)).repartition("origin")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("origin").parquet(path))
+
+
+def load_models(spark, path: str, origin: str | None = None, series_id: str | None = None) -> DataFrame:
+    """Stored model rows; a load is a filter, pruned to the origin's partition."""
+    df = spark.read.parquet(path)
+    if origin is not None:
+        df = df.where(F.col("origin") == origin)
+    if series_id is not None:
+        df = df.where(F.col("series_id") == series_id)
+    return df

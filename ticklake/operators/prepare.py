@@ -188,3 +188,32 @@ def to_series(df: DataFrame, id_cols: list[str], ts: str, fields: list[str],
     return (long.where(F.col("value").isNotNull())
             .select(F.concat_ws(sep, *[F.col(c) for c in id_cols], F.col("_field")).alias(series_col),
                     F.col(ts).alias("ts"), F.col("value").cast("double").alias("value")))
+
+
+def join_lagged(left: DataFrame, right: DataFrame, keys: list[str], date_col: str, cal: DataFrame,
+                n: int = 1) -> DataFrame:
+    """Left-join ``right`` moved forward ``n`` sessions onto ``left``.
+
+    Pairs, for example, the previous session's futures bar with today's
+    price.  The move goes through the calendar's session numbers, so gaps
+    in ``right`` are not bridged the way a row ``lag`` would bridge them.
+    """
+    nos = F.broadcast(sessions(cal).select(F.col("date").alias("_d"), F.col("day_no").alias("_no")))
+    moved = (right.join(nos, right[date_col] == nos["_d"]).drop("_d")
+             .withColumn("_no", F.col("_no") + F.lit(int(n)))
+             .join(nos, "_no").drop("_no", date_col).withColumnRenamed("_d", date_col))
+    return left.join(moved, [*keys, date_col], "left")
+
+
+def join_by_step(frames: list[DataFrame], keys: list[str]) -> DataFrame:
+    """Line up tables that share ``keys + ['step']`` (future dates, known flags, forecasts)."""
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.join(f, [*keys, "step"], "inner")
+    return out
+
+
+def append_forecast(history: DataFrame, forecast: DataFrame) -> DataFrame:
+    """History and forecast rows in one table, told apart by ``kind``."""
+    return (history.withColumn("kind", F.lit("history"))
+            .unionByName(forecast.withColumn("kind", F.lit("forecast")), allowMissingColumns=True))
