@@ -40,12 +40,14 @@ JOB_SQL = {
     "unpivot_yield_curves": "long_yield_curves.sql",
     "to_series": "daily_field_series.sql",
     "session_grid": "hourly_session_slots.sql",
+    "band_backtest_sweep": "band_sweep_day_by_day.sql",
 }
 
 
 # Jobs whose SQL agrees only to rounding: averages summed in another order,
-# and exp/ln from another math library.
-APPROXIMATE = {"resample_mean", "log_transform"}
+# exp/ln from another math library, and a day-by-day replay whose running
+# products multiply in another order than the window form.
+APPROXIMATE = {"resample_mean", "log_transform", "band_backtest_sweep"}
 
 # Shared pieces a statement can include: ``-- @calendar`` inserts the
 # calendar CTEs; ``-- @clean_daily`` and ``-- @consolidated`` insert the
