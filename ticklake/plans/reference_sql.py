@@ -41,6 +41,11 @@ JOB_SQL = {
     "to_series": "daily_field_series.sql",
     "session_grid": "hourly_session_slots.sql",
     "band_backtest_sweep": "band_sweep_day_by_day.sql",
+    "normalize_score_ledgers": "typed_ledger_lines.sql",
+    "upsert_score_ledger": "current_ledger.sql",
+    "top_models": "ten_best_specs.sql",
+    "promote_best_model": "promoted_best_spec.sql",
+    "spec_labels": "ledger_spec_labels.sql",
 }
 
 
@@ -56,6 +61,8 @@ INCLUDES = {
     "-- @calendar": "calendar_ctes.sql",
     "-- @clean_daily": "clean_daily_bars.sql",
     "-- @consolidated": "consolidated_intraday_bars.sql",
+    "-- @typed_ledger": "typed_ledger_lines.sql",
+    "-- @current_ledger": "current_ledger.sql",
 }
 
 
