@@ -46,6 +46,10 @@ JOB_SQL = {
     "top_models": "ten_best_specs.sql",
     "promote_best_model": "promoted_best_spec.sql",
     "spec_labels": "ledger_spec_labels.sql",
+    "patch_observations": "patched_rate_vintage.sql",
+    "lookback_range": "lookback_windows.sql",
+    "validate_panel": "daily_panel_violations.sql",
+    "flatten_option_chains": "option_contract_quotes.sql",
 }
 
 
