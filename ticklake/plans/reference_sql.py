@@ -50,6 +50,9 @@ JOB_SQL = {
     "lookback_range": "lookback_windows.sql",
     "validate_panel": "daily_panel_violations.sql",
     "flatten_option_chains": "option_contract_quotes.sql",
+    "ingest_futures": "futures_next_session.sql",
+    "random_split": "seeded_direction_split.sql",
+    "union_dedup": "spot_then_futures_closes.sql",
 }
 
 
@@ -67,6 +70,7 @@ INCLUDES = {
     "-- @consolidated": "consolidated_intraday_bars.sql",
     "-- @typed_ledger": "typed_ledger_lines.sql",
     "-- @current_ledger": "current_ledger.sql",
+    "-- @futures_next": "futures_next_session.sql",
 }
 
 
