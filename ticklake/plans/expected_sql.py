@@ -82,7 +82,7 @@ def load_sql(file_name: str) -> str:
     return text
 
 
-def reference_sql(exact_only: bool = False) -> dict[str, str]:
+def expected_sql(exact_only: bool = False) -> dict[str, str]:
     """SQL per job; ``exact_only`` leaves out jobs that agree only to rounding."""
     return {job: load_sql(name) for job, name in JOB_SQL.items()
             if (SQL_DIR / name).exists() and not (exact_only and job in APPROXIMATE)}
