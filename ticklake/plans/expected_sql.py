@@ -53,13 +53,20 @@ JOB_SQL = {
     "ingest_futures": "futures_next_session.sql",
     "random_split": "seeded_direction_split.sql",
     "union_dedup": "spot_then_futures_closes.sql",
+    "forecast_scores": "random_walk_scores.sql",
+    "interval_width": "band_width_share.sql",
+    "acf": "close_autocorrelations.sql",
+    "correlate_with": "close_rate_correlations.sql",
+    "seasonal_decompose": "hourly_additive_parts.sql",
 }
 
 
 # Jobs whose SQL agrees only to rounding: averages summed in another order,
-# exp/ln from another math library, and a day-by-day replay whose running
-# products multiply in another order than the window form.
-APPROXIMATE = {"resample_mean", "log_transform", "band_backtest_sweep"}
+# exp/ln from another math library, a day-by-day replay whose running
+# products multiply in another order than the window form, and statistics
+# (deviations, correlations, moving averages) accumulated in another order.
+APPROXIMATE = {"resample_mean", "log_transform", "band_backtest_sweep", "forecast_scores", "interval_width",
+               "acf", "correlate_with", "seasonal_decompose"}
 
 # Shared pieces a statement can include: ``-- @calendar`` inserts the
 # calendar CTEs; ``-- @clean_daily`` and ``-- @consolidated`` insert the
@@ -71,6 +78,8 @@ INCLUDES = {
     "-- @typed_ledger": "typed_ledger_lines.sql",
     "-- @current_ledger": "current_ledger.sql",
     "-- @futures_next": "futures_next_session.sql",
+    "-- @rw_predictions": "random_walk_predictions.sql",
+    "-- @rate_panel": "rate_panel.sql",
 }
 
 
