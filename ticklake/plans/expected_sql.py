@@ -58,6 +58,9 @@ JOB_SQL = {
     "acf": "close_autocorrelations.sql",
     "correlate_with": "close_rate_correlations.sql",
     "seasonal_decompose": "hourly_additive_parts.sql",
+    "prediction_bands": "random_walk_bands.sql",
+    "band_signals": "band_triggers.sql",
+    "limit_fills": "band_limit_fills.sql",
 }
 
 
@@ -66,7 +69,7 @@ JOB_SQL = {
 # products multiply in another order than the window form, and statistics
 # (deviations, correlations, moving averages) accumulated in another order.
 APPROXIMATE = {"resample_mean", "log_transform", "band_backtest_sweep", "forecast_scores", "interval_width",
-               "acf", "correlate_with", "seasonal_decompose"}
+               "acf", "correlate_with", "seasonal_decompose", "prediction_bands", "band_signals", "limit_fills"}
 
 # Shared pieces a statement can include: ``-- @calendar`` inserts the
 # calendar CTEs; ``-- @clean_daily`` and ``-- @consolidated`` insert the
