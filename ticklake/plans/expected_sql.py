@@ -61,6 +61,8 @@ JOB_SQL = {
     "prediction_bands": "random_walk_bands.sql",
     "band_signals": "band_triggers.sql",
     "limit_fills": "band_limit_fills.sql",
+    "best_strategy": "best_band_setting.sql",
+    "profit_surface": "band_profit_grid.sql",
 }
 
 
@@ -69,7 +71,8 @@ JOB_SQL = {
 # products multiply in another order than the window form, and statistics
 # (deviations, correlations, moving averages) accumulated in another order.
 APPROXIMATE = {"resample_mean", "log_transform", "band_backtest_sweep", "forecast_scores", "interval_width",
-               "acf", "correlate_with", "seasonal_decompose", "prediction_bands", "band_signals", "limit_fills"}
+               "acf", "correlate_with", "seasonal_decompose", "prediction_bands", "band_signals", "limit_fills",
+               "best_strategy", "profit_surface"}
 
 # Shared pieces a statement can include: ``-- @calendar`` inserts the
 # calendar CTEs; ``-- @clean_daily`` and ``-- @consolidated`` insert the
@@ -83,6 +86,7 @@ INCLUDES = {
     "-- @futures_next": "futures_next_session.sql",
     "-- @rw_predictions": "random_walk_predictions.sql",
     "-- @rate_panel": "rate_panel.sql",
+    "-- @band_sweep": "band_sweep_day_by_day.sql",
 }
 
 
