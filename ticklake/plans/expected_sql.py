@@ -63,6 +63,11 @@ JOB_SQL = {
     "limit_fills": "band_limit_fills.sql",
     "best_strategy": "best_band_setting.sql",
     "profit_surface": "band_profit_grid.sql",
+    "adf_test": "close_adf_statistics.sql",
+    "series_histogram": "return_histograms.sql",
+    "linear_trend": "close_linear_trends.sql",
+    "correlation_matrix": "tenor_correlations.sql",
+    "boxcox_transform": "volume_boxcox.sql",
 }
 
 
@@ -72,7 +77,8 @@ JOB_SQL = {
 # (deviations, correlations, moving averages) accumulated in another order.
 APPROXIMATE = {"resample_mean", "log_transform", "band_backtest_sweep", "forecast_scores", "interval_width",
                "acf", "correlate_with", "seasonal_decompose", "prediction_bands", "band_signals", "limit_fills",
-               "best_strategy", "profit_surface"}
+               "best_strategy", "profit_surface", "adf_test", "series_histogram", "linear_trend",
+               "correlation_matrix", "boxcox_transform"}
 
 # Shared pieces a statement can include: ``-- @calendar`` inserts the
 # calendar CTEs; ``-- @clean_daily`` and ``-- @consolidated`` insert the
