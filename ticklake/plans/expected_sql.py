@@ -68,6 +68,10 @@ JOB_SQL = {
     "linear_trend": "close_linear_trends.sql",
     "correlation_matrix": "tenor_correlations.sql",
     "boxcox_transform": "volume_boxcox.sql",
+    "future_dates": "next_sessions.sql",
+    "fourier_features": "close_fourier_terms.sql",
+    "last_completed_session": "completed_sessions.sql",
+    "pending_specs": "grid_spec_status.sql",
 }
 
 
@@ -78,7 +82,7 @@ JOB_SQL = {
 APPROXIMATE = {"resample_mean", "log_transform", "band_backtest_sweep", "forecast_scores", "interval_width",
                "acf", "correlate_with", "seasonal_decompose", "prediction_bands", "band_signals", "limit_fills",
                "best_strategy", "profit_surface", "adf_test", "series_histogram", "linear_trend",
-               "correlation_matrix", "boxcox_transform"}
+               "correlation_matrix", "boxcox_transform", "fourier_features"}
 
 # Shared pieces a statement can include: ``-- @calendar`` inserts the
 # calendar CTEs; ``-- @clean_daily`` and ``-- @consolidated`` insert the
@@ -93,11 +97,20 @@ INCLUDES = {
     "-- @rw_predictions": "random_walk_predictions.sql",
     "-- @rate_panel": "rate_panel.sql",
     "-- @band_sweep": "band_sweep_day_by_day.sql",
+    "-- @next_sessions": "next_sessions.sql",
 }
+# Calendar CTEs extended through 2031, for statements that look past the history.
+EXTENDED_CALENDAR = {"range(1993, 2022)": "range(1993, 2032)",
+                     "TIMESTAMP '2022-01-01'": "TIMESTAMP '2032-01-01'"}
 
 
 def load_sql(file_name: str) -> str:
     text = (SQL_DIR / file_name).read_text()
+    if "-- @calendar_to_2031" in text:
+        ctes = load_sql("calendar_ctes.sql")
+        for old, new in EXTENDED_CALENDAR.items():
+            ctes = ctes.replace(old, new)
+        text = text.replace("-- @calendar_to_2031", ctes)
     for marker, included in INCLUDES.items():
         if marker in text:
             text = text.replace(marker, load_sql(included))
