@@ -72,6 +72,9 @@ JOB_SQL = {
     "fourier_features": "close_fourier_terms.sql",
     "last_completed_session": "completed_sessions.sql",
     "pending_specs": "grid_spec_status.sql",
+    "portfolio_ledger": "band_ledger_rows.sql",
+    "backtest_summary": "band_run_summary.sql",
+    "compare_strategies": "strategy_against_holding.sql",
 }
 
 
@@ -82,7 +85,8 @@ JOB_SQL = {
 APPROXIMATE = {"resample_mean", "log_transform", "band_backtest_sweep", "forecast_scores", "interval_width",
                "acf", "correlate_with", "seasonal_decompose", "prediction_bands", "band_signals", "limit_fills",
                "best_strategy", "profit_surface", "adf_test", "series_histogram", "linear_trend",
-               "correlation_matrix", "boxcox_transform", "fourier_features"}
+               "correlation_matrix", "boxcox_transform", "fourier_features", "portfolio_ledger",
+               "backtest_summary", "compare_strategies"}
 
 # Shared pieces a statement can include: ``-- @calendar`` inserts the
 # calendar CTEs; ``-- @clean_daily`` and ``-- @consolidated`` insert the
@@ -98,6 +102,7 @@ INCLUDES = {
     "-- @rate_panel": "rate_panel.sql",
     "-- @band_sweep": "band_sweep_day_by_day.sql",
     "-- @next_sessions": "next_sessions.sql",
+    "-- @band_ledger": "band_ledger_day_by_day.sql",
 }
 # Calendar CTEs extended through 2031, for statements that look past the history.
 EXTENDED_CALENDAR = {"range(1993, 2022)": "range(1993, 2032)",
