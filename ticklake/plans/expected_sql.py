@@ -75,6 +75,7 @@ JOB_SQL = {
     "portfolio_ledger": "band_ledger_rows.sql",
     "backtest_summary": "band_run_summary.sql",
     "compare_strategies": "strategy_against_holding.sql",
+    "audit_intraday_slices": "intraday_slice_audit.sql",
 }
 
 
