@@ -76,6 +76,7 @@ JOB_SQL = {
     "backtest_summary": "band_run_summary.sql",
     "compare_strategies": "strategy_against_holding.sql",
     "audit_intraday_slices": "intraday_slice_audit.sql",
+    "assign_calendar": "hourly_bars_on_grid.sql",
 }
 
 
