@@ -77,6 +77,8 @@ JOB_SQL = {
     "compare_strategies": "strategy_against_holding.sql",
     "audit_intraday_slices": "intraday_slice_audit.sql",
     "assign_calendar": "hourly_bars_on_grid.sql",
+    "join_exog": "close_rate_regressors.sql",
+    "robust_scale": "robust_scaled_features.sql",
 }
 
 
@@ -88,7 +90,7 @@ APPROXIMATE = {"resample_mean", "log_transform", "band_backtest_sweep", "forecas
                "acf", "correlate_with", "seasonal_decompose", "prediction_bands", "band_signals", "limit_fills",
                "best_strategy", "profit_surface", "adf_test", "series_histogram", "linear_trend",
                "correlation_matrix", "boxcox_transform", "fourier_features", "portfolio_ledger",
-               "backtest_summary", "compare_strategies"}
+               "backtest_summary", "compare_strategies", "robust_scale"}
 
 # Shared pieces a statement can include: ``-- @calendar`` inserts the
 # calendar CTEs; ``-- @clean_daily`` and ``-- @consolidated`` insert the
