@@ -11,6 +11,7 @@ from pyspark.sql.window import Window
 from ticklake.functions import logistic
 from ticklake.operators import classify as clf
 from ticklake.plans.common import clean_daily, equity_calendar, table
+from ticklake.session import work_dir
 from ticklake.sources.daily import FUTURES_VALUE_COLS, futures_with_next_session
 
 GROUP = ["underlying"]
@@ -63,12 +64,15 @@ def test_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return clf.score(s.where(F.col("part") == "test"), models, GROUP, SCALED)
 
 
-def direction_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per underlying: training and test sizes, test accuracy, F1 of class 1 and AUC."""
-    s = scaled_rows(spark, data_dir)
-    models = clf.fit_models(s.where(F.col("part") == "train"), GROUP, SCALED)
-    pred = clf.score(s.where(F.col("part") == "test"), models, GROUP, SCALED)
-    return _summary(pred, models)
+def direction_classifier(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Per underlying: training and test sizes, test accuracy, F1 of class 1 and AUC.
+
+    The fitted models and the test predictions are stored in a fresh folder
+    under the session's shared checkpoint root (or ``root``), and the metrics
+    are computed from the stored predictions.
+    """
+    root = root or work_dir(spark, "direction-classifier")
+    return train_and_store(spark, data_dir, f"{root}/models", f"{root}/predictions", f"{root}/scaled")
 
 
 def _summary(pred: DataFrame, models: DataFrame) -> DataFrame:
@@ -85,9 +89,17 @@ def _summary(pred: DataFrame, models: DataFrame) -> DataFrame:
                     f1.cast("double").alias("f1"), "auc"))
 
 
-def train_and_store(spark: SparkSession, data_dir: str, model_path: str, predictions_path: str) -> DataFrame:
-    """Fit, save one model row per underlying, write the test predictions, return the metrics."""
+def train_and_store(spark: SparkSession, data_dir: str, model_path: str, predictions_path: str,
+                    scaled_path: str | None = None) -> DataFrame:
+    """Fit, save one model row per underlying, write the test predictions, return the metrics.
+
+    With ``scaled_path`` the scaled rows are written first and both the fit
+    and the scoring read them, so the cleaning and scaling run once.
+    """
     s = scaled_rows(spark, data_dir)
+    if scaled_path:
+        s.write.mode("overwrite").parquet(scaled_path)
+        s = spark.read.parquet(scaled_path)
     clf.fit_models(s.where(F.col("part") == "train"), GROUP, SCALED) \
         .write.mode("overwrite").parquet(model_path)
     models = spark.read.parquet(model_path)

@@ -21,6 +21,7 @@ from ticklake.operators import forecast as fc
 from ticklake.operators import selection as sel
 from ticklake.plans.common import HISTORY_START, HORIZON_END, clean_daily, equity_calendar, table
 from ticklake.plans.rates import EXOG_KINDS, rate_panel
+from ticklake.session import work_dir
 
 H = 20
 TRAIN_FRACTION = 0.8
@@ -254,16 +255,20 @@ def _regressor_values(spark: SparkSession, data_dir: str, h: int) -> DataFrame:
                                      F.lit(True).alias("forecast"))))
 
 
-def two_stage_forecast(spark: SparkSession, data_dir: str, h: int = H) -> DataFrame:
+def two_stage_forecast(spark: SparkSession, data_dir: str, h: int = H, root: str | None = None) -> DataFrame:
     """Forecast regressors, add option-expiry flags, then forecast each close with them.
 
     Stage one forecasts every regressor series h sessions ahead.  Stage two
     fits a regression with ARIMA errors of the close on the regressors and
     the Monday/Wednesday/Friday expiry flag over the shared history, and
     forecasts with the stage-one forecasts and the known future flags.  The
-    bands ignore the regressors' own forecast error.
+    bands ignore the regressors' own forecast error.  Stage one's output is
+    written to a fresh folder under the shared checkpoint root (or ``root``)
+    and stage two reads it back, so the regressor fits run once.
     """
-    regs = _regressor_values(spark, data_dir, h)
+    path = f"{root or work_dir(spark, 'two-stage')}/regressors"
+    _regressor_values(spark, data_dir, h).write.mode("overwrite").parquet(path)
+    regs = spark.read.parquet(path)
     target = close_rows(spark, data_dir).withColumn("role", F.lit("train"))
     target = target.unionByName(_future_rows(spark, data_dir, target, h))
     rate_ids = regs.where(~F.col("reg_id").startswith("volume|"))
