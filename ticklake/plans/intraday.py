@@ -114,10 +114,16 @@ def resample_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     bars = src.valid_bars(q, cal).where(F.col("interval_min") < 60) \
         .withColumn("hour", F.date_trunc("hour", "bar_time").cast("timestamp_ntz"))
     agg = bars.groupBy(*SERIES, "hour").agg(F.avg("close").alias("mean_close"), F.count("close").alias("n"))
-    bounds = bars.groupBy(*SERIES).agg(F.min("hour").alias("_a"), F.max("hour").alias("_b"))
-    grid = bounds.select(*SERIES, F.explode(F.sequence("_a", "_b", F.expr("INTERVAL 1 HOUR"))).alias("hour"))
-    return (grid.join(agg, [*SERIES, "hour"], "left")
-            .select(*SERIES, "hour", "mean_close", F.coalesce("n", F.lit(0)).cast("bigint").alias("n")))
+    # Each hour with bars also emits the empty hours up to the next hour with bars, so the full
+    # grid comes out of one pass over the hourly aggregate, without a second scan or a join.
+    nxt = F.lead("hour").over(Window.partitionBy(*SERIES).orderBy("hour"))
+    one_hour = F.expr("INTERVAL 1 HOUR")
+    filled = (agg.withColumn("_next", nxt)
+              .withColumn("_h", F.explode(F.sequence("hour", F.coalesce(F.col("_next") - one_hour, F.col("hour")),
+                                                     one_hour))))
+    own = F.col("_h") == F.col("hour")
+    return filled.select(*SERIES, F.col("_h").alias("hour"), F.when(own, F.col("mean_close")).alias("mean_close"),
+                         F.when(own, F.col("n")).otherwise(F.lit(0)).cast("bigint").alias("n"))
 
 
 def null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
