@@ -46,21 +46,22 @@ def nan_as_null(df: DataFrame, cols: list[str]) -> DataFrame:
 def align_to_sessions(df: DataFrame, keys: list[str], ts: str, cal: DataFrame) -> DataFrame:
     """One row per session from each series' first to its last ``ts``.
 
-    ``df`` must already hold only session dates.  The grid is built from the
-    session numbers between each series' bounds and equi-joined to the
-    broadcast calendar, then the data is left-joined back on ``keys + ts``.
-    Rows added by the grid have ``_filled`` true.
+    ``df`` must hold only session dates, one row per key and date.  Each row
+    is numbered with its session through the broadcast calendar and emits
+    itself plus the sessions up to the series' next row (a ``lead`` over the
+    series), so the grid needs neither a second pass over ``df`` nor a join
+    back to it.  Rows added this way have null values and ``_filled`` true.
     """
-    s = sessions(cal)
-    bounds = (df.groupBy(*keys).agg(F.min(ts).alias("_first"), F.max(ts).alias("_last")))
-    nos = F.broadcast(s.select(F.col("date").alias("_d"), F.col("day_no").alias("_no")))
-    b = (bounds.join(nos.withColumnRenamed("_d", "_first").withColumnRenamed("_no", "_first_no"), "_first")
-         .join(nos.withColumnRenamed("_d", "_last").withColumnRenamed("_no", "_last_no"), "_last"))
-    grid = (b.select(*keys, F.explode(F.sequence("_first_no", "_last_no")).alias("_no"))
-            .join(nos, "_no").select(*keys, F.col("_d").alias(ts)))
-    data = df.withColumn("_present", F.lit(True))
-    return (grid.join(data, [*keys, ts], "left")
-            .withColumn("_filled", F.col("_present").isNull()).drop("_present"))
+    nos = F.broadcast(sessions(cal).select(F.col("date").alias("_d"), F.col("day_no").alias("_no")))
+    values = [c for c in df.columns if c not in keys and c != ts]
+    numbered = df.join(nos, df[ts] == nos["_d"]).drop("_d", ts)
+    nxt = F.lead("_no").over(Window.partitionBy(*keys).orderBy("_no"))
+    spread = (numbered.withColumn("_next", nxt)
+              .withColumn("_k", F.explode(F.sequence(F.col("_no"), F.coalesce(F.col("_next") - 1, F.col("_no"))))))
+    own = F.col("_k") == F.col("_no")
+    dates = nos.select(F.col("_d").alias(ts), F.col("_no").alias("_k"))
+    return (spread.join(dates, "_k")
+            .select(*keys, ts, *[F.when(own, F.col(c)).alias(c) for c in values], (~own).alias("_filled")))
 
 
 def interpolate_by_position(df: DataFrame, keys: list[str], order_col: str,
