@@ -161,9 +161,13 @@ def seasonal_decompose(spark: SparkSession, data_dir: str, m: int = 16) -> DataF
     x = x.withColumn("trend", F.when(inside, total / F.lit(float(m)))) \
         .withColumn("_phase", F.col("_i") % m) \
         .withColumn("_detr", F.col("observed") - F.col("trend"))
-    phase_mean = x.groupBy(*keys, "_phase").agg(F.avg("_detr").alias("_pm"))
-    centre = phase_mean.groupBy(*keys).agg(F.avg("_pm").alias("_c"))
-    seas = phase_mean.join(centre, keys).select(*keys, "_phase", (F.col("_pm") - F.col("_c")).alias("seasonal"))
-    out = x.join(seas, [*keys, "_phase"], "left")
-    return out.select(*keys, "bar_time", "observed", "trend", "seasonal",
-                      (F.col("observed") - F.col("trend") - F.col("seasonal")).alias("resid"))
+    # Phase means and their centre as windows over the same rows: one pass, no join back.
+    by_phase = Window.partitionBy(*keys, "_phase")
+    x = x.withColumn("_pm", F.avg("_detr").over(by_phase)) \
+        .withColumn("_lead_row", F.row_number().over(by_phase.orderBy("_i")) == 1)
+    counted = F.col("_lead_row") & F.col("_pm").isNotNull()
+    series = Window.partitionBy(*keys)
+    centre = F.sum(F.when(counted, F.col("_pm"))).over(series) / F.count(F.when(counted, F.lit(1))).over(series)
+    x = x.withColumn("seasonal", F.col("_pm") - centre)
+    return x.select(*keys, "bar_time", "observed", "trend", "seasonal",
+                    (F.col("observed") - F.col("trend") - F.col("seasonal")).alias("resid"))
