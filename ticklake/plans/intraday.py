@@ -9,6 +9,7 @@ from pyspark.sql.window import Window
 from ticklake.functions.columns import is_missing
 from ticklake.operators.calendar import DAY_OPEN_MINUTE, slot_time
 from ticklake.plans.common import INTRADAY_FIRST_YEAR, equity_calendar, table
+from ticklake.session import work_dir
 from ticklake.sources import intraday as src
 
 SERIES = src.SERIES
@@ -60,13 +61,19 @@ def _hourly(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, D
     return bars, cal, closures
 
 
-def assign_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+def assign_calendar(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Relabel hourly bars by position onto the session slots between a series' first and last bar.
 
     A series whose bar count differs from its slot count gets one row with
-    ``ok`` false and null position, time and close.
+    ``ok`` false and null position, time and close.  The consolidated hourly
+    bars feed several branches (positions, bounds, slot counts), so they are
+    written once to a fresh folder under the shared checkpoint root (or
+    ``root``) and read back; the landed table is scanned once.
     """
     bars, cal, closures = _hourly(spark, data_dir)
+    path = f"{root or work_dir(spark, 'assign-calendar')}/hourly-bars"
+    bars.select("symbol", "venue", "bar_time", "close").write.mode("overwrite").parquet(path)
+    bars = spark.read.parquet(path)
     keys = ["symbol", "venue"]
     w = Window.partitionBy(*keys).orderBy("bar_time")
     indexed = bars.withColumn("row_index", (F.row_number().over(w) - 1).cast("bigint"))
