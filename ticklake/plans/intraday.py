@@ -37,18 +37,30 @@ def audit_intraday_slices(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum("_c").alias("_rows"), F.count(F.lit(1)).alias("_distinct"),
         F.sum(F.when(F.col("invalid_reason").isNotNull(), F.col("_c")).otherwise(0)).alias("_invalid"),
         F.max(F.col("invalid_reason").isNull()).alias("_valid"))
+    # Series bounds as a window over the same rows, so the landed table is read once.
+    series = Window.partitionBy(*SERIES)
+    per_key = (per_key.withColumn("_first", F.min(F.when(F.col("_valid"), F.col("bar_time"))).over(series))
+               .withColumn("_last", F.max(F.when(F.col("_valid"), F.col("bar_time"))).over(series)))
     stats = per_key.groupBy(*slice_key).agg(
         F.sum("_rows").cast("bigint").alias("rows"),
         (F.sum("_rows") - F.sum("_distinct")).cast("bigint").alias("repeats"),
         F.count_if(F.col("_distinct") >= 2).cast("bigint").alias("restated"),
         F.sum("_invalid").cast("bigint").alias("invalid"),
-        F.count_if(F.col("_valid")).cast("bigint").alias("_valid_times"))
-    bounds = (per_key.where("_valid").groupBy(*SERIES)
-              .agg(F.min("bar_time").alias("_first"), F.max("bar_time").alias("_last")))
-    exp = src.expected_bars_between(bounds, SERIES, "interval_min", cal, closures)
-    exp = (exp.withColumn("slice_name", src.slice_name_of("date", INTRADAY_FIRST_YEAR))
-           .groupBy(*slice_key).agg(F.sum("expected").cast("bigint").alias("expected")))
-    out = stats.join(exp, slice_key, "left").withColumn("expected", F.coalesce("expected", F.lit(0)))
+        F.count_if(F.col("_valid")).cast("bigint").alias("_valid_times"),
+        F.first("_first").alias("_first"), F.first("_last").alias("_last"))
+    # Expected grid bars: each slice row meets the broadcast sessions of its month inside the bounds.
+    sc = F.broadcast(src.session_closes(cal, closures)
+                     .withColumn("_slice", src.slice_name_of("date", INTRADAY_FIRST_YEAR)))
+    fd, ld = F.to_date("_first"), F.to_date("_last")
+    days = stats.join(sc, (stats["slice_name"] == sc["_slice"]) & sc["date"].between(fd, ld), "left")
+    iv = F.col("interval_min")
+    n = src.slot_count(F.col("close_min"), iv)
+    k_lo = F.when(F.col("date") == fd, F.ceil((src.minute_of_day("_first") - DAY_OPEN_MINUTE) / iv)).otherwise(F.lit(0))
+    k_hi = F.when(F.col("date") == ld, F.least(n, F.floor((src.minute_of_day("_last") - DAY_OPEN_MINUTE) / iv) + 1)) \
+        .otherwise(n)
+    per_day = F.when(F.col("date").isNotNull(), F.greatest(F.lit(0), k_hi - k_lo))
+    out = days.groupBy(*slice_key, "rows", "repeats", "restated", "invalid", "_valid_times").agg(
+        F.coalesce(F.sum(per_day), F.lit(0)).cast("bigint").alias("expected"))
     out = out.withColumn("missing", (F.col("expected") - F.col("_valid_times")).cast("bigint"))
     ok = (F.col("rows") > 0) & (F.col("invalid") == 0) & (F.col("missing") == 0)
     return out.withColumn("ok", ok).select(*slice_key, "rows", "repeats", "restated", "invalid",
