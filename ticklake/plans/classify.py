@@ -58,8 +58,19 @@ def robust_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     return long.select("underlying", "trade_date", "_f.feature", "_f.scaled")
 
 
+def stored_scaled_rows(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The scaled rows written once to a fresh work folder and read back.
+
+    Fits, scoring and metrics branch off these rows several times; reading
+    the stored table keeps the cleaning, pairing and scaling to one run.
+    """
+    path = f"{work_dir(spark, name)}/scaled"
+    scaled_rows(spark, data_dir).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def test_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    s = scaled_rows(spark, data_dir)
+    s = stored_scaled_rows(spark, data_dir, "direction-predictions")
     models = clf.fit_models(s.where(F.col("part") == "train"), GROUP, SCALED)
     return clf.score(s.where(F.col("part") == "test"), models, GROUP, SCALED)
 
@@ -162,14 +173,14 @@ def _fold_rows(train: DataFrame, settings: list[tuple]) -> DataFrame:
 
 def cross_val_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accuracy of the default L2 model on each of five stratified folds of the training rows."""
-    train = _stratified_folds(scaled_rows(spark, data_dir).where(F.col("part") == "train"))
+    train = _stratified_folds(stored_scaled_rows(spark, data_dir, "cross-val").where(F.col("part") == "train"))
     res = _fold_accuracy(_fold_rows(train, [("l2", "none", 1.0)]), ["underlying", "_k", "_penalty", "_cw", "_c"])
     return res.select("underlying", F.col("_k").alias("fold"), "n_train", "n_test", "accuracy")
 
 
 def tune_direction_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five-fold search over penalty, class weight and C, then a refit on all training rows."""
-    s = scaled_rows(spark, data_dir)
+    s = stored_scaled_rows(spark, data_dir, "tune-direction")
     train = _stratified_folds(s.where(F.col("part") == "train"))
     cv = _fold_accuracy(_fold_rows(train, TUNE_GRID), ["underlying", "_k", "_penalty", "_cw", "_c"])
     mean = cv.groupBy("underlying", "_penalty", "_cw", "_c").agg(F.avg("accuracy").alias("cv_accuracy"))
@@ -199,7 +210,7 @@ def multiclass_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     underlying (down, flat, up); a multinomial logistic model is fitted per
     underlying and its test probabilities are scored in Spark.
     """
-    s = scaled_rows(spark, data_dir).where(F.col("next_return").isNotNull())
+    s = stored_scaled_rows(spark, data_dir, "multiclass").where(F.col("next_return").isNotNull())
     cuts = s.where(F.col("part") == "train").groupBy("underlying").agg(
         F.percentile("next_return", [1 / 3, 2 / 3]).alias("_cut"))
     s = s.join(cuts, "underlying").withColumn(
