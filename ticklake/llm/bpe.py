@@ -6,7 +6,7 @@ is encoded once.  The ids go back to the blocks that asked for them and are
 put in place by the positions of the words.  Decoding looks each id up in the
 vocabulary's table of pieces.
 
-Texts travel compressed, and a block's size is bounded, so memory and shuffle
+Texts, words and ids travel compressed, and a block's size is bounded, so memory and shuffle
 stay in proportion to the texts whatever words they hold.
 """
 
@@ -38,18 +38,24 @@ def pieces(vocabulary: str) -> list[bytes]:
     return [(table.id_to_token(i) or "").encode() for i in range(table.get_vocab_size(with_added_tokens=True))]
 
 
+def _squeeze(data: bytes) -> bytes:
+    return zstandard.compress(data, 1)
+
+
+def _expand(data: pa.BinaryScalar) -> bytes:
+    return zstandard.decompress(data.as_py())
+
+
 def _packed(docs: DataFrame, blocks: int) -> DataFrame:
     def each_batch(texts: list[str | None]) -> tuple[range, list]:
-        squeeze = zstandard.ZstdCompressor(level=1).compress
-        return range(len(texts)), [[squeeze((t or "").encode()) for t in texts]]
+        return range(len(texts)), [[_squeeze((t or "").encode()) for t in texts]]
 
     block = F.pmod(F.xxhash64("doc_id", "packed"), F.lit(blocks)).cast("int")
     return map_texts(docs, each_batch, {"packed": "binary"}).withColumn("block", block)
 
 
 def _words(packed: pa.ChunkedArray) -> Iterable[list[bytes]]:
-    expand = zstandard.ZstdDecompressor().decompress
-    return (expand(p.as_py()).split() for p in packed)
+    return (_expand(p).split() for p in packed)
 
 
 def word_lists(packed: DataFrame, parts: int) -> DataFrame:
@@ -64,9 +70,10 @@ def word_lists(packed: DataFrame, parts: int) -> DataFrame:
             lists[xxh32_intdigest(word) % parts].append(word)
         return pa.table({"block": pa.array([table["block"][0].as_py()] * parts, pa.int32()),
                          "part": pa.array(range(parts), pa.int32()),
-                         "words": pa.array([b" ".join(words) for words in lists], pa.binary())})
+                         "words": pa.array([_squeeze(b" ".join(sorted(words))) for words in lists], pa.binary())})
 
-    return packed.select("block", "packed").groupBy("block").applyInArrow(distinct, "block int, part int, words binary")
+    # All columns go in, so that the shuffle is the same one that places the ids later, and runs once.
+    return packed.groupBy("block").applyInArrow(distinct, "block int, part int, words binary")
 
 
 def word_table(lists: DataFrame, vocabulary: str) -> DataFrame:
@@ -74,10 +81,11 @@ def word_table(lists: DataFrame, vocabulary: str) -> DataFrame:
 
     def encode(table: pa.Table) -> pa.Table:
         known = WordIds(vocabulary, limit=2**62)
-        ids = [list(map(known.__getitem__, words.as_py().split())) for words in table["words"]]
+        ids = [list(map(known.__getitem__, _expand(words).split())) for words in table["words"]]
         return pa.table({"block": table["block"], "words": table["words"],
-                         "ids": pa.array([b"".join(i) for i in ids], pa.binary()),
-                         "sizes": pa.array([np.array([len(i) // 4 for i in own], "<u4").tobytes() for own in ids], pa.binary())})
+                         "ids": pa.array([_squeeze(b"".join(i)) for i in ids], pa.binary()),
+                         "sizes": pa.array([_squeeze(np.array([len(i) // 4 for i in own], "<u4").tobytes()) for own in ids],
+                                           pa.binary())})
 
     return lists.groupBy("part").applyInArrow(encode, "block int, words binary, ids binary, sizes binary")
 
@@ -98,8 +106,8 @@ def round_trip(docs: DataFrame, vocabulary: str, with_texts: bool = False) -> Da
     def place(texts: pa.Table, lists: pa.Table) -> pa.Table:
         ids_of: dict[bytes, bytes] = {}
         for words, ids, sizes in zip(lists["words"], lists["ids"], lists["sizes"]):
-            ids, ends = ids.as_py(), (4 * np.cumsum(np.frombuffer(sizes.as_py(), "<u4"), dtype=np.int64)).tolist()
-            ids_of.update((w, ids[a:b]) for w, a, b in zip(words.as_py().split(), [0, *ends], ends))
+            ids, ends = _expand(ids), (4 * np.cumsum(np.frombuffer(_expand(sizes), "<u4"), dtype=np.int64)).tolist()
+            ids_of.update((w, ids[a:b]) for w, a, b in zip(_expand(words).split(), [0, *ends], ends))
         names = pieces(vocabulary)
         numbers = [str(i).encode() for i in range(len(names))]
         rows = []
