@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticklake.llm.boosting import BoostedTrees, fit_isotonic
-from ticklake.llm.common import SPACES, corpus_table, map_texts
+from ticklake.llm.common import corpus_table, map_texts
 from ticklake.llm.language import held_out
 from ticklake.session import store_for_session
 
@@ -31,6 +31,8 @@ SECOND_PERSON = frozenset("you your yours yourself u ur du dich dir dein deine i
                           "tú ti tus usted ustedes vosotros".split())
 _ASCII_LETTERS = bytes(range(65, 91)) + bytes(range(97, 123))
 _MARKS = "".join(chr(c) for c in range(33, 127) if not chr(c).isalnum())
+#: The same marks and white space, for Spark's regular expressions.
+_BREAK = r"[\x20\x09-\x0D!-/:-@\[-`{-~]+"
 _TO_SPACE = bytes.maketrans(_MARKS.encode(), b" " * len(_MARKS))
 #: Letters with digits or signs between them, and what those signs stand for.
 _OBFUSCATED = re.compile(rb"[a-z][a-z]*[0-9@$!*][a-z0-9@$!*]*[a-z]")
@@ -43,20 +45,22 @@ def learn_lexicon(labelled: DataFrame) -> dict[bytes, float]:
     A stem is ``~`` and the first ``STEM`` bytes of a longer word, so that
     unseen endings of a known word count too.
     """
-    bare = F.lower(F.translate("text", _MARKS + SPACES, " " * len(_MARKS + SPACES)))
-    whole = F.transform(F.split(bare, " +"), lambda w: F.encode(w, "UTF-8"))
-    stems = F.transform(F.filter(whole, lambda w: F.octet_length(w) > STEM),
-                        lambda w: F.concat(F.encode(F.lit("~"), "UTF-8"), F.substring(w, 1, STEM)))
-    words = labelled.select("toxic", F.explode(F.array_distinct(F.concat(whole, stems))).alias("word"))
+    # Each UTF-8 byte as one letter: stems are cut by bytes, and Spark hashes strings where it would compare binaries.
+    letters = F.decode(F.encode(F.lower("text"), "UTF-8"), "ISO-8859-1")
+    whole = F.array_distinct(F.split(letters, _BREAK))
+    stems = F.transform(F.filter("whole", lambda w: F.char_length(w) > STEM),
+                        lambda w: F.concat(F.lit("~"), F.substring(w, 1, STEM)))
+    words = labelled.select("toxic", whole.alias("whole")).select(
+        "toxic", F.explode(F.concat("whole", F.array_distinct(stems))).alias("word"))
     toxic = F.count_if(F.col("toxic") == 1)
-    counts = words.where(F.octet_length("word") > 0).groupBy("word").agg(toxic.alias("t"), F.count_if(F.col("toxic") == 0).alias("c"))
+    counts = words.where("word <> ''").groupBy("word").agg(toxic.alias("t"), F.count_if(F.col("toxic") == 0).alias("c"))
     total = labelled.agg(toxic.alias("t"), F.count_if(F.col("toxic") == 0).alias("c")).first()
     odds = (F.log((F.col("t") + 0.5) / (total.t - F.col("t") + 0.5))
             - F.log((F.col("c") + 0.5) / (total.c - F.col("c") + 0.5)))
     top = (counts.where("t >= 3").withColumn("odds", odds)
            .withColumn("z", F.col("odds") / F.sqrt(1 / (F.col("t") + 0.5) + 1 / (F.col("c") + 0.5)))
            .where(F.col("z") >= LEAST_Z).orderBy(F.desc("z"), "word").limit(LEXICON))
-    return {bytes(r.word): r.odds for r in top.collect()}
+    return {r.word.encode("latin-1"): r.odds for r in top.collect()}
 
 
 def features(text: str | None, lexicon: dict[bytes, float]) -> list[float]:
