@@ -122,8 +122,12 @@ def train_language_model(labelled: DataFrame, epochs: int = 8, seed: int = 7) ->
     at = 1 + F.pmod(order, F.greatest(F.char_length("text") - EXCERPT, F.lit(1))).cast("int")
     sample = (labelled.where("lang IS NOT NULL").where(F.col("text").rlike(r"\p{L}"))
               .select("lang", order.alias("order"), F.substring("text", at, F.lit(EXCERPT)).alias("excerpt"))
-              .withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("order")))
-              .where(F.col("rank") <= PER_LANGUAGE).orderBy("order", "lang").collect())
+              .withColumn("part", F.pmod("order", F.lit(64))))
+    # First within parts of a language, so that a common one is not ranked by a single task.
+    for group in (["lang", "part"], ["lang"]):
+        rank = F.row_number().over(Window.partitionBy(*group).orderBy("order"))
+        sample = sample.withColumn("rank", rank).where(F.col("rank") <= PER_LANGUAGE)
+    sample = sample.orderBy("order", "lang").collect()
     if not sample:
         return None
     rng = np.random.default_rng(seed)
