@@ -132,12 +132,11 @@ def spec_key_text(p: int, d: int, q: int, trend: str, intercept: bool, date_feat
 
 def spec_grid_rows(p=(0, 1), d=(0, 1), q=(0, 1), max_order: int | None = 1, intercept="auto",
                    trends=("c", "t", "ct"), date_features=(False,), fourier=((),), boxcox=(False,),
-                   log=(False,), max_models: int | None = None) -> list[dict]:
+                   log=(False,)) -> list[dict]:
     """Enumerate specs from small parameter ranges.
 
     ``max_order`` bounds p + q; without an intercept the trend is 'n', with
     one it is each of ``trends``; ``intercept='auto'`` tries both.
-    ``max_models`` keeps the first specs in enumeration order.
     """
     inter = (False, True) if intercept == "auto" else (bool(intercept),)
     rows = []
@@ -149,7 +148,7 @@ def spec_grid_rows(p=(0, 1), d=(0, 1), q=(0, 1), max_order: int | None = 1, inte
             rows.append(dict(p=pp, d=dd, q=qq, trend=tr, intercept=ic, date_features=df_, fourier_terms=terms,
                              boxcox=bc, log=lg,
                              spec_key=spec_key_text(pp, dd, qq, tr, ic, df_, terms, bc, lg)))
-    return rows[:max_models] if max_models is not None else rows
+    return rows
 
 
 SPEC_SCHEMA = ("p int, d int, q int, trend string, intercept boolean, date_features boolean, "

@@ -11,15 +11,22 @@ from ticklake.operators import calendar as cal_ops
 from ticklake.operators import prepare as prep
 from ticklake.operators.features import boxcox_fit, date_features as date_feature_cols, fourier_terms
 from ticklake.plans.common import HORIZON_END, clean_daily, close_series, equity_calendar, table
-from ticklake.sources.daily import DAILY_VALUE_COLS, futures_with_next_session
+from ticklake.session import work_dir
+from ticklake.sources.daily import DAILY_VALUE_COLS, futures_with_next_session, land_daily_quotes
 
 KEYS = ["symbol"]
 TS = "trade_date"
 
 
-def ingest_daily_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean daily bars on the equity calendar (latest landing wins, gaps filled by position)."""
-    return clean_daily(spark, data_dir)
+def ingest_daily_quotes(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Store clean daily bars by symbol, and rejected rows beside them, and return the clean table.
+
+    The latest landing wins and gaps are filled by position.  Both tables go
+    to ``root``, a fresh work folder if not given.
+    """
+    root = root or work_dir(spark, "daily-quotes")
+    return land_daily_quotes(table(spark, data_dir, "daily_quotes"), equity_calendar(spark, data_dir),
+                             f"{root}/clean", f"{root}/quarantine")
 
 
 def to_series(spark: SparkSession, data_dir: str) -> DataFrame:

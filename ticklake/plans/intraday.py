@@ -20,10 +20,15 @@ def _inputs(spark: SparkSession, data_dir: str):
             table(spark, data_dir, "exchange_closures"))
 
 
-def ingest_intraday_slices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid bars, one per series and bar time, latest landing wins, oldest first."""
+def ingest_intraday_slices(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Store valid bars by symbol and slice, and rejected ones beside them, and return the valid ones.
+
+    There is one bar per series and bar time; the latest landing wins.  Both
+    tables go to ``root``, a fresh work folder if not given.
+    """
     q, cal, _ = _inputs(spark, data_dir)
-    return src.valid_bars(q, cal).sortWithinPartitions(*SERIES, "bar_time")
+    root = root or work_dir(spark, "intraday-slices")
+    return src.land_intraday_slices(q, cal, f"{root}/bars", f"{root}/quarantine")
 
 
 def audit_intraday_slices(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ticklake.operators import selection as sel
 from ticklake.plans.common import table
+from ticklake.session import work_dir
 
 
 def normalized(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -16,8 +17,9 @@ def normalize_score_ledgers(spark: SparkSession, data_dir: str) -> DataFrame:
     return normalized(spark, data_dir)
 
 
-def upsert_score_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sel.current_ledger(normalized(spark, data_dir))
+def upsert_score_ledger(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Store a new ledger snapshot under ``root`` (a fresh work folder if not given) and return the current ledger."""
+    return write_ledger_snapshot(spark, normalized(spark, data_dir), None, f"{root or work_dir(spark, 'score-ledger')}/lines")
 
 
 def write_ledger_snapshot(spark: SparkSession, new_lines: DataFrame, previous_lines_path: str | None,

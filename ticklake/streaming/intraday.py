@@ -38,7 +38,7 @@ def hourly_bars(bars: DataFrame) -> DataFrame:
     low: extremes; volume: sum over hourly (60-minute) bars; n_venues:
     distinct venues.
     """
-    b = bars.withColumn("hour", F.date_trunc("hour", "bar_time"))
+    b = bars.withColumn("hour", F.date_trunc("hour", "bar_time").cast("timestamp_ntz"))
     neg_time = F.lit(0) - F.unix_micros(F.col("bar_time").cast("timestamp"))
     first_open = F.min(F.when(F.col("open").isNotNull(),
                               F.struct(F.col("bar_time"), F.col("venue"), F.col("interval_min"), F.col("open"))))
