@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ticklake.operators.calendar import sessions
 from ticklake.operators.prepare import (align_to_sessions, interpolate_by_position,
                                         latest_version, nan_as_null)
-from ticklake.sources.writers import read_back, write_partitions
+from ticklake.sources.writers import store_by, write_partitions
 
 DAILY_PRICE_COLS = ["open", "high", "low", "close", "adj_close"]
 DAILY_VALUE_COLS = DAILY_PRICE_COLS + ["volume"]
@@ -50,9 +50,8 @@ def land_daily_quotes(daily: DataFrame, cal: DataFrame, table_path: str, quarant
     Rerunning after a stop rewrites the same partitions with the same rows.
     """
     clean = clean_daily_quotes(daily, cal)
-    write_partitions(clean, table_path, ["symbol"])
     write_partitions(daily_quarantine(daily, cal), quarantine_path, ["symbol"])
-    return read_back(clean, table_path)
+    return store_by(clean, table_path, ["symbol"])
 
 
 def clean_closes(clean: DataFrame) -> DataFrame:

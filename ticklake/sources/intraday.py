@@ -15,7 +15,7 @@ from ticklake.functions.columns import nan_to_null
 from ticklake.operators.calendar import DAY_CLOSE_MINUTE, DAY_OPEN_MINUTE, early_closes, sessions
 from ticklake.operators.prepare import latest_version
 from ticklake.sources.tables import check_schema, expected_schema
-from ticklake.sources.writers import read_back, write_partitions
+from ticklake.sources.writers import store_by, write_partitions
 
 SERIES = ["symbol", "venue", "interval_min"]
 BAR_KEY = SERIES + ["bar_time"]
@@ -63,10 +63,8 @@ def quarantine(quotes: DataFrame, cal: DataFrame) -> DataFrame:
 def land_intraday_slices(quotes: DataFrame, cal: DataFrame, table_path: str, quarantine_path: str) -> DataFrame:
     """Schema-check, consolidate and write bars by symbol and slice; quarantine the rest."""
     quotes = check_schema(quotes, expected_schema("intraday_quotes"), "intraday_quotes")
-    bars = valid_bars(quotes, cal)
-    write_partitions(bars, table_path, ["symbol", "slice_name"])
     write_partitions(quarantine(quotes, cal), quarantine_path, ["symbol", "slice_name"])
-    return read_back(bars, table_path)
+    return store_by(valid_bars(quotes, cal), table_path, ["symbol", "slice_name"])
 
 
 def slot_count(close_min, iv):
