@@ -5,9 +5,10 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from ticklake.operators.prepare import nan_as_null
 from ticklake.plans import backtests, ledgers
 from ticklake.plans.common import clean_daily, equity_calendar, table
-from ticklake.sources.daily import daily_quarantine, land_daily_quotes
+from ticklake.sources.daily import DAILY_PRICE_COLS, daily_quarantine, land_daily_quotes
 from ticklake.sources.intraday import land_intraday_slices, valid_bars
 from ticklake.sources.tables import SchemaMismatch
 
@@ -27,7 +28,8 @@ def test_land_daily_quotes_is_idempotent(spark, sf_tiny, tmp_path):
     q = spark.read.schema(daily_quarantine(raw, cal).schema).parquet(quarantine)
     sessions = cal.where("is_trading_day").select(F.col("date").alias("trade_date"))
     assert q.join(sessions, "trade_date", "left_semi").count() == 0
-    assert q.count() == raw.join(sessions, "trade_date", "left_anti").count()
+    landed = nan_as_null(raw, DAILY_PRICE_COLS).distinct()
+    assert q.count() == landed.join(sessions, "trade_date", "left_anti").count()
 
 
 def test_land_daily_quotes_replaces_only_its_symbols(spark, sf_tiny, tmp_path):

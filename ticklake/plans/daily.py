@@ -10,9 +10,11 @@ from ticklake.functions.columns import is_missing, nan_to_null
 from ticklake.operators import calendar as cal_ops
 from ticklake.operators import prepare as prep
 from ticklake.operators.features import boxcox_fit, date_features as date_feature_cols, fourier_terms
-from ticklake.plans.common import HORIZON_END, clean_daily, close_series, equity_calendar, table
+from ticklake.plans.calendars import LOOKBACK_YEARS
+from ticklake.plans.common import HISTORY_START, HORIZON_END, clean_daily, close_series, equity_calendar, table
 from ticklake.session import work_dir
-from ticklake.sources.daily import DAILY_VALUE_COLS, futures_with_next_session, land_daily_quotes
+from ticklake.sources.daily import DAILY_VALUE_COLS, daily_quarantine, futures_with_next_session, land_daily_quotes
+from ticklake.sources.writers import store_by
 
 KEYS = ["symbol"]
 TS = "trade_date"
@@ -29,6 +31,62 @@ def ingest_daily_quotes(spark: SparkSession, data_dir: str, root: str | None = N
                              f"{root}/clean", f"{root}/quarantine")
 
 
+def stored_daily_tables(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Store clean and rejected daily rows and return both as read back, told apart by ``table_name``.
+
+    Clean rows have no ``landed_at`` and no ``reason``; rejected rows keep
+    their values as landed.  A rerun with the same ``root`` replaces the
+    symbols it holds.
+    """
+    root = root or work_dir(spark, "daily-tables")
+    raw, cal = table(spark, data_dir, "daily_quotes"), equity_calendar(spark, data_dir)
+    clean = land_daily_quotes(raw, cal, f"{root}/clean", f"{root}/quarantine")
+    rejected = spark.read.schema(daily_quarantine(raw, cal).schema).parquet(f"{root}/quarantine")
+    columns = ["table_name", "symbol", "trade_date", *DAILY_VALUE_COLS, "filled", "landed_at", "reason"]
+    kept = (clean.withColumn("table_name", F.lit("clean")).withColumn("landed_at", F.lit(None).cast("timestamp"))
+            .withColumn("reason", F.lit(None).cast("string")))
+    rejected = (rejected.withColumn("table_name", F.lit("quarantine")).withColumn("filled", F.lit(False))
+                .withColumn("volume", F.col("volume").cast("double")))
+    return kept.select(*columns).unionByName(rejected.select(*columns))
+
+
+def history_slices(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Store one slice of clean daily bars per lookback and symbol, and return them read back.
+
+    Lookbacks end at the calendar's last session.  Each session is first
+    matched with the lookbacks that hold it, so bars meet a small table by date.
+    """
+    cal = equity_calendar(spark, data_dir)
+    last = cal_ops.sessions(cal).agg(F.max("date").alias("as_of"))
+    ranges = cal_ops.lookback_range(last, LOOKBACK_YEARS, cal, HISTORY_START)
+    days = ranges.select("label", F.explode(F.sequence("start", "end")).alias("trade_date"))
+    w = Window.partitionBy("label", "symbol").orderBy("trade_date")
+    cut = (clean_daily(spark, data_dir).join(F.broadcast(days), "trade_date")
+           .withColumn("row_index", (F.row_number().over(w) - 1).cast("bigint"))
+           .select("label", "symbol", "trade_date", "row_index", *DAILY_VALUE_COLS))
+    return store_by(cut, f"{root or work_dir(spark, 'history-slices')}/slices", ["label", "symbol"])
+
+
+def history_with_forecast(spark: SparkSession, data_dir: str, h: int = 52) -> DataFrame:
+    """Each symbol's closes followed by a drift forecast of the next h sessions with 95% bands."""
+    w = Window.partitionBy("symbol").orderBy("trade_date")
+    closes = (close_series(spark, data_dir).withColumn("_d", F.col("close") - F.lag("close").over(w))
+              .withColumn("row_index", (F.row_number().over(w) - 1).cast("bigint")))
+    none = F.lit(None).cast("double")
+    actual = closes.select("symbol", F.col("trade_date").alias("ts"), "row_index", F.lit("actual").alias("kind"),
+                           F.col("close").alias("value"), none.alias("lower"), none.alias("upper"))
+    ends = closes.groupBy("symbol").agg(
+        F.max("trade_date").alias("last_date"), F.count(F.lit(1)).alias("n"), F.max_by("close", "trade_date").alias("_c"),
+        F.avg("_d").alias("_m"), F.stddev_samp("_d").alias("_s")).where("n >= 3")
+    ahead = cal_ops.future_dates(ends, ["symbol", "_c", "_m", "_s"], "last_date", "n", h,
+                                 equity_calendar(spark, data_dir, end=HORIZON_END))
+    value = F.col("_c") + F.col("step") * F.col("_m")
+    half = F.lit(1.959964) * F.col("_s") * F.sqrt("step")
+    return actual.unionByName(ahead.select("symbol", "ts", "row_index", F.lit("forecast").alias("kind"),
+                                           value.alias("value"), (value - half).alias("lower"),
+                                           (value + half).alias("upper")))
+
+
 def to_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Long panel with one series per symbol and bar field."""
     return prep.to_series(clean_daily(spark, data_dir), ["symbol"], "trade_date", DAILY_VALUE_COLS)

@@ -79,6 +79,10 @@ JOB_SQL = {
     "assign_calendar": "hourly_bars_on_grid.sql",
     "join_exog": "close_rate_regressors.sql",
     "robust_scale": "robust_scaled_features.sql",
+    "point_in_time_rates": "rates_known_before_session.sql",
+    "history_with_forecast": "closes_and_drift_forecast.sql",
+    "land_daily_quotes": "clean_and_rejected_daily.sql",
+    "land_history_slices": "bars_by_lookback.sql",
 }
 
 
@@ -90,7 +94,7 @@ APPROXIMATE = {"resample_mean", "log_transform", "band_backtest_sweep", "forecas
                "acf", "correlate_with", "seasonal_decompose", "prediction_bands", "band_signals", "limit_fills",
                "best_strategy", "profit_surface", "adf_test", "series_histogram", "linear_trend",
                "correlation_matrix", "boxcox_transform", "fourier_features", "portfolio_ledger",
-               "backtest_summary", "compare_strategies", "robust_scale"}
+               "backtest_summary", "compare_strategies", "robust_scale", "history_with_forecast"}
 
 # Shared pieces a statement can include: ``-- @calendar`` inserts the
 # calendar CTEs; ``-- @clean_daily`` and ``-- @consolidated`` insert the
@@ -103,6 +107,7 @@ INCLUDES = {
     "-- @current_ledger": "current_ledger.sql",
     "-- @futures_next": "futures_next_session.sql",
     "-- @rw_predictions": "random_walk_predictions.sql",
+    "-- @lookback_windows": "lookback_windows.sql",
     "-- @rate_panel": "rate_panel.sql",
     "-- @band_sweep": "band_sweep_day_by_day.sql",
     "-- @next_sessions": "next_sessions.sql",

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ticklake.operators.calendar import sessions
 from ticklake.operators.prepare import (align_to_sessions, interpolate_by_position,
                                         latest_version, nan_as_null)
-from ticklake.sources.writers import store_by, write_partitions
+from ticklake.sources.writers import store_by
 
 DAILY_PRICE_COLS = ["open", "high", "low", "close", "adj_close"]
 DAILY_VALUE_COLS = DAILY_PRICE_COLS + ["volume"]
@@ -22,9 +22,15 @@ def _on_sessions(df: DataFrame, date_col: str, cal: DataFrame) -> DataFrame:
 
 
 def daily_quarantine(daily: DataFrame, cal: DataFrame) -> DataFrame:
-    """Landed daily rows dated on days that are not sessions, with a reason."""
-    return (_on_sessions(daily, "trade_date", cal).where(~F.col("_session")).drop("_session")
-            .withColumn("reason", F.lit("not_a_session")))
+    """Distinct landed daily rows dated on days that are not sessions, with a reason.
+
+    The reason is ``closed_day`` within the calendar's span and ``outside_calendar`` beyond it.
+    """
+    days = F.broadcast(cal.select(F.col("date").alias("trade_date"), "is_trading_day"))
+    return (nan_as_null(daily, DAILY_PRICE_COLS).join(days, "trade_date", "left")
+            .where(~F.coalesce("is_trading_day", F.lit(False)))
+            .withColumn("reason", F.when(F.col("is_trading_day").isNull(), "outside_calendar").otherwise("closed_day"))
+            .select(*daily.columns, "reason").distinct())
 
 
 def clean_daily_quotes(daily: DataFrame, cal: DataFrame) -> DataFrame:
@@ -49,9 +55,8 @@ def land_daily_quotes(daily: DataFrame, cal: DataFrame, table_path: str, quarant
 
     Rerunning after a stop rewrites the same partitions with the same rows.
     """
-    clean = clean_daily_quotes(daily, cal)
-    write_partitions(daily_quarantine(daily, cal), quarantine_path, ["symbol"])
-    return store_by(clean, table_path, ["symbol"])
+    store_by(daily_quarantine(daily, cal), quarantine_path, ["symbol"])
+    return store_by(clean_daily_quotes(daily, cal), table_path, ["symbol"])
 
 
 def clean_closes(clean: DataFrame) -> DataFrame:
