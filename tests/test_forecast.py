@@ -141,3 +141,40 @@ def test_multiseasonal_bands_widen():
     width = hi - lo
     assert np.all(np.diff(width) >= -1e-12)
     assert np.all(lo < point) and np.all(point < hi)
+
+
+def test_random_walks_seldom_get_arma_terms():
+    orders = []
+    for seed in range(12):
+        walk = 100 + np.cumsum(np.random.default_rng(seed).normal(size=400))
+        spec, _, _ = stepwise.search(walk)
+        orders.append(spec.p + spec.q)
+    assert orders.count(0) >= 7
+    assert max(orders) < 5
+
+
+def test_aic_ignores_weekdays_without_sessions():
+    y = _ar1(300, 0.3, seed=6)
+    weekdays, days = np.arange(300) % 5, np.arange(300) % 28 + 1
+    with_dates = arima.fit_arima(y, arima.Spec(trend="c", date_features=True), weekdays, days)
+    # A constant, four free weekdays, the day of month and the variance.
+    assert with_dates.aic == pytest.approx(-2 * with_dates.loglik + 2 * 7)
+
+
+def test_walk_forward_with_boxcox_stays_on_scale(spark):
+    # A made-up series whose growth makes each refit choose another Box-Cox power.
+    rng = np.random.default_rng(9)
+    y = 50 * np.exp(np.cumsum(0.01 + 0.01 * rng.normal(size=160)))
+    roles = ["train"] * 120 + ["test"] * 40
+    key = spec_key_text(0, 1, 0, "c", True, False, [], True, False)
+    rows = fc.attach_specs(_rows(spark, {"a": y}, {"a": roles}), [key])
+    pred = fc.run_grouped(rows, "walkforward").toPandas()
+    assert (np.abs(pred.yhat / pred.y - 1) < 0.05).all()
+
+
+def test_series_that_cannot_be_fitted_keep_a_row(spark):
+    roles = {"short": ["train"] * 2 + ["test"]}
+    key = spec_key_text(1, 1, 0, "c", True, False, [], False, False)
+    rows = fc.attach_specs(_rows(spark, {"short": np.arange(3.0)}, roles), [key])
+    only = fc.scores(fc.run_grouped(rows, "walkforward")).collect()[0]
+    assert (only.status, only.rmse, only.n_test) == ("failed", None, 0) and only.error

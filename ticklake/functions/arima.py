@@ -198,14 +198,13 @@ def arma_residuals(u: np.ndarray, phi_full: np.ndarray, theta_full: np.ndarray)
     return np.asarray(e)
 
 
-def _residuals(params, w, z, spec):
+def _residuals(params, w, z, spec, skip=0):
     b, ar, sar, ma, sma = _split(params, z.shape[1], spec)
     u = w - z @ b if z.shape[1] else w.copy()
     phi = lag_poly(ar, sar, spec.m, -1.0)
     theta = lag_poly(ma, sma, spec.m, 1.0)
     e = arma_residuals(u, phi, theta)
-    start = len(phi) - 1
-    return e[start:], u, e
+    return e[max(len(phi) - 1, skip):], u, e
 
 
 # ---------------------------------------------------------------- fitting
@@ -237,9 +236,16 @@ def _hannan_rissanen(u: np.ndarray, spec: Spec) -> np.ndarray:
 
 
 def fit_arima(y: np.ndarray, spec: Spec, weekdays=None, day_of_month=None, extra=None,
-              max_iter: int = 25, init: np.ndarray | None = None) -> Fit:
+              max_iter: int = 25, init: np.ndarray | None = None, skip: int = 0) -> Fit:
     """Fit a spec to y (length n); raises ValueError for unusable input.
 
+    AR terms leave their first rows unscored.  The mean log-likelihood of the
+    scored rows therefore stands for every differenced row, so that a longer
+    AR part gains nothing by scoring less.  ``skip`` leaves at least so many
+    rows unscored, which gives all candidates of a search the same rows.
+    Regressors that repeat others (a weekday without sessions, say) do not
+    count as parameters.
+
     ``init`` warm-starts the search from earlier coefficients (a refit after
     new rows), so a few Gauss-Newton steps usually suffice.
     """
@@ -269,14 +275,14 @@ def fit_arima(y: np.ndarray, spec: Spec, weekdays=None, day_of_month=None, extra
     params = np.concatenate([b0, _hannan_rissanen(u0, spec)])
     if n_arma and init is not None and len(init) == len(params) and np.all(np.isfinite(init)):
         params = np.asarray(init, dtype=float).copy()
-    res, _, _ = _residuals(params, w, z, spec)
+    res, _, _ = _residuals(params, w, z, spec, skip)
     sse = float(res @ res)
     jac = None
     if n_arma:
         lam_lm = 1e-3
         for _ in range(max_iter):
             h = 1e-6 * np.maximum(1.0, np.abs(params))
-            jac = np.column_stack([(_residuals(params + h[j] * np.eye(len(params))[j], w, z, spec)[0] - res) / h[j]
+            jac = np.column_stack([(_residuals(params + h[j] * np.eye(len(params))[j], w, z, spec, skip)[0] - res) / h[j]
                                    for j in range(len(params))])
             g = jac.T @ res
             a = jac.T @ jac
@@ -287,7 +293,7 @@ def fit_arima(y: np.ndarray, spec: Spec, weekdays=None, day_of_month=None, extra
                 except np.linalg.LinAlgError:
                     step = np.linalg.lstsq(a, g, rcond=None)[0]
                 cand = params - step
-                r2, _, _ = _residuals(cand, w, z, spec)
+                r2, _, _ = _residuals(cand, w, z, spec, skip)
                 s2 = float(r2 @ r2)
                 if np.isfinite(s2) and s2 < sse:
                     params, res, improved = cand, r2, True
@@ -300,19 +306,20 @@ def fit_arima(y: np.ndarray, spec: Spec, weekdays=None, day_of_month=None, extra
                 break
     n_eff = len(res)
     sigma2 = sse / n_eff if n_eff > 0 else np.nan
-    loglik = -0.5 * n_eff * (LOG_2PI + np.log(max(sigma2, 1e-300)) + 1.0)
-    k = len(params) + 1
+    n_all = len(w)
+    loglik = -0.5 * n_all * (LOG_2PI + np.log(max(sigma2, 1e-300)) + 1.0)
+    k = (int(np.linalg.matrix_rank(z)) if z.shape[1] else 0) + n_arma + 1
     aic = -2 * loglik + 2 * k
-    bic = -2 * loglik + np.log(max(n_eff, 1)) * k
+    bic = -2 * loglik + np.log(max(n_all, 1)) * k
     if lam is not None:
-        loglik_y = loglik + (lam - 1) * float(np.sum(np.log(y[r:][-n_eff:])))
+        loglik_y = loglik + (lam - 1) * float(np.sum(np.log(y[r:])))
         aic = -2 * loglik_y + 2 * (k + 1)
-        bic = -2 * loglik_y + np.log(max(n_eff, 1)) * (k + 1)
+        bic = -2 * loglik_y + np.log(max(n_all, 1)) * (k + 1)
         loglik = loglik_y
     elif spec.log:
-        loglik = loglik - float(np.sum(np.log(y[r:][-n_eff:])))
+        loglik = loglik - float(np.sum(np.log(y[r:])))
         aic = -2 * loglik + 2 * k
-        bic = -2 * loglik + np.log(max(n_eff, 1)) * k
+        bic = -2 * loglik + np.log(max(n_all, 1)) * k
     if jac is None:
         jac = -z[len(w) - n_eff:] if z.shape[1] else np.zeros((n_eff, 0))
     try:
@@ -364,10 +371,8 @@ def one_step_path(fit: Fit, y: np.ndarray, x_all: np.ndarray, n_fit: int):
     tz, _ = trend_matrix(len(w), spec.trend, r + 1)
     z = np.column_stack([tz, xd]) if xd.shape[1] else tz
     _, u, e = _residuals(fit.coef, w, z, spec)
-    what = w - e
     pred = np.full(len(yt), np.nan)
-    for t in range(r, len(yt)):
-        pred[t] = what[t - r] - sum(dp[i] * yt[t - i] for i in range(1, r + 1))
+    pred[r:] = yt[r:] - e
     start = r + len(lag_poly(np.zeros(spec.p), np.zeros(spec.sp), spec.m, -1.0)) - 1
     pred[:start] = np.nan
     se = np.full(len(yt), np.sqrt(fit.sigma2))

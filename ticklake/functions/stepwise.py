@@ -12,9 +12,22 @@ import numpy as np
 
 from ticklake.functions import arima, unitroot
 
+# Roots nearer to the unit circle than this rule a model out.
+LEAST_ROOT = 1.01
 START_ORDERS = [(2, 2), (0, 0), (1, 0), (0, 1)]
 
 
+def settles(fit: arima.Fit) -> bool:
+    """Whether shocks die out in both the AR and the MA part, with roots clear of the unit circle.
+
+    Parts that nearly cancel, or an MA part that cannot be inverted, fit the
+    sample's noise and look better by AIC than they are.
+    """
+    n = len(fit.coef) - fit.spec.p - fit.spec.q
+    ar, ma = fit.coef[n:n + fit.spec.p], fit.coef[n + fit.spec.p:]
+    return all(np.all(np.abs(np.roots(np.r_[1.0, part])) < 1 / LEAST_ROOT) for part in (-ar, ma))
+
+
 def search(y: np.ndarray, max_p: int = 5, max_q: int = 5, max_order: int = 5, max_d: int = 2,
            max_fits: int = 94):
     """Best (p, d, q, constant) by AIC: returns (spec, fit, n_fits)."""
@@ -31,8 +44,8 @@ def search(y: np.ndarray, max_p: int = 5, max_q: int = 5, max_order: int = 5, ma
             return
         spec = arima.Spec(p=p, d=d, q=q, trend="c" if const else "n")
         try:
-            f = arima.fit_arima(y, spec)
-            seen[cand] = f.aic if np.isfinite(f.aic) else np.inf
+            f = arima.fit_arima(y, spec, skip=max_p)
+            seen[cand] = f.aic if np.isfinite(f.aic) and settles(f) else np.inf
             fits[cand] = f
         except (ValueError, np.linalg.LinAlgError):
             seen[cand] = np.inf

@@ -91,18 +91,22 @@ def run_grouped(rows: DataFrame, mode: str, *, h: int = 0, refit_every: int = 1,
 
 
 def scores(pred: DataFrame) -> DataFrame:
-    """RMSE, RMSE% of the training mean, SMAPE and MAE per (series, spec) over test rows."""
-    t = pred.where((F.col("role") == "test") & F.col("yhat").isNotNull() & F.col("y").isNotNull())
-    e = F.col("yhat") - F.col("y")
+    """RMSE, RMSE% of the training mean, SMAPE and MAE per (series, spec) over test rows.
+
+    Pairs that could not be fitted keep one row, with their status and error.
+    """
+    tested = (F.col("role") == "test") & F.col("yhat").isNotNull() & F.col("y").isNotNull()
+    e = F.when(tested, F.col("yhat") - F.col("y"))
     den = F.abs(F.col("yhat")) + F.abs(F.col("y"))
     sm = F.when(den == 0, F.lit(0.0)).otherwise(F.lit(200.0) * F.abs(e) / den)
-    g = t.groupBy(*KEYS).agg(F.count(F.lit(1)).alias("n_test"), F.sqrt(F.avg(e * e)).alias("rmse"),
-                             F.avg(sm).alias("smape"), F.avg(F.abs(e)).alias("mae"),
-                             F.first("train_mean").alias("_tm"), F.max("aic").alias("aic"),
-                             F.max("fit_seconds").alias("cv_time"))
+    g = pred.groupBy(*KEYS).agg(F.count(e).alias("n_test"), F.sqrt(F.avg(e * e)).alias("rmse"),
+                                F.avg(sm).alias("smape"), F.avg(F.abs(e)).alias("mae"),
+                                F.first("train_mean").alias("_tm"), F.max("aic").alias("aic"),
+                                F.max("fit_seconds").alias("cv_time"), F.max("status").alias("status"),
+                                F.max("error").alias("error"))
     return g.select(*KEYS, F.col("n_test").cast("bigint").alias("n_test"), "aic", "rmse",
                     F.try_divide(F.lit(100.0) * F.col("rmse"), F.col("_tm")).alias("rmse_pc"),
-                    "smape", "mae", "cv_time")
+                    "smape", "mae", "cv_time", "status", "error")
 
 
 # ------------------------------------------------------------------ Python side
@@ -227,27 +231,26 @@ def _walk(mode, sid, key, spec, pdf, y, wd, dom, extra, x_all, n_tr, te, fit, re
     n_all = n_tr + len(te)
     block = refit_every if refit_every > 0 else max(len(te), 1)
     feed = y[:n_all].copy()
-    out_mean = np.full(len(te), np.nan)
-    out_se = np.full(len(te), np.nan)
+    out_se, yhat, lo, hi = (np.full(len(te), np.nan) for _ in range(4))
     steps = np.zeros(len(te))
     s = n_tr
     while s < n_all:
         e = min(s + block, n_all)
         if s > n_tr:
-            fit = _fit(feed[:s], spec, wd[:s], dom[:s], extra[:s], max(3, max_iter // 5), init=fit.coef)
+            fit = _fit(feed[:s], spec, wd[:s], dom[:s], extra[:s], 2, init=fit.coef)
         if mode == "walkforward":
             mean, se = arima.one_step_path(fit, feed[:e], x_all[:e], s)
-            out_mean[s - n_tr:e - n_tr] = mean[s:e]
-            out_se[s - n_tr:e - n_tr] = se[s:e]
+            mean, se = mean[s:e], se[s:e]
             steps[s - n_tr:e - n_tr] = 1
         else:
             mean, se = arima.forecast(fit, feed[:s], x_all[:s], x_all[s:e], e - s)
-            out_mean[s - n_tr:e - n_tr] = mean
-            out_se[s - n_tr:e - n_tr] = se
             steps[s - n_tr:e - n_tr] = np.arange(1, e - s + 1)
             feed[s:e] = arima.inverse_transform(mean, spec, fit.lam)
+        # Each block returns to the series' scale by its own fit: a refit may change the transform.
+        at = slice(s - n_tr, e - n_tr)
+        out_se[at] = se
+        yhat[at], lo[at], hi[at] = _bands(spec, fit, mean, se, z)
         s = e
-    yhat, lo, hi = _bands(spec, fit, out_mean, out_se, z)
     return _pred_frame(sid, key, pdf, te, steps, y[te], yhat, out_se, lo, hi, train_mean, fit.aic,
                        time.perf_counter() - start)
 

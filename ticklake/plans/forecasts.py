@@ -21,11 +21,12 @@ from ticklake.operators import forecast as fc
 from ticklake.operators import selection as sel
 from ticklake.plans.common import HISTORY_START, HORIZON_END, clean_daily, equity_calendar, table
 from ticklake.plans.rates import EXOG_KINDS, rate_panel
-from ticklake.session import work_dir
+from ticklake.plans.ledgers import PENDING_GRID
+from ticklake.session import store_for_session, work_dir
 
 H = 20
 TRAIN_FRACTION = 0.8
-REFIT_EVERY = 21
+REFIT_EVERY = 1
 
 
 def _key(p, d, q, trend="n", date=False, fourier=(), boxcox=False, log=False) -> str:
@@ -47,8 +48,8 @@ FIT_SPECS = [
 # One spec for jobs that forecast ahead.
 FORECAST_SPEC = _key(1, 1, 0, "c")
 REGRESSOR_SPEC = _key(1, 1, 0, "c")
-# Walk-forward candidate grid: orders with p + q <= 2 and d <= 1, constant or not.
-SEARCH_GRID = dict(p=(0, 1, 2), d=(0, 1), q=(0, 1), max_order=2, intercept="auto", trends=("c",))
+# The region whose rates serve as regressors: at most three series, however many regions publish.
+RATE_REGION = "AA1"
 OHLC_FIELDS = ["open", "high", "low", "close"]
 
 
@@ -91,8 +92,8 @@ def model_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def predict_in_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-step fitted values with 95% bands for every history row, coefficients fixed after one fit."""
     rows = fc.attach_specs(fc.with_roles(close_rows(spark, data_dir), ["series_id"], "ts", None), FIT_SPECS)
-    p = fc.run_grouped(rows, "insample").where(F.col("status") == "ok")
-    return p.select("series_id", "spec_key", "ts", "y", "yhat", "se", "lower", "upper")
+    return fc.run_grouped(rows, "insample").select(
+        "series_id", "spec_key", "ts", "y", "yhat", "se", "lower", "upper", "status", "error")
 
 
 def _split_rows(spark: SparkSession, data_dir: str, specs: list[str]) -> DataFrame:
@@ -102,30 +103,25 @@ def _split_rows(spark: SparkSession, data_dir: str, specs: list[str]) -> DataFra
 def holdout_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit on the first 80% of each series, forecast the rest in one go, and score it per spec."""
     pred = fc.run_grouped(_split_rows(spark, data_dir, FIT_SPECS), "holdout")
-    return _scored(pred)
-
-
-def _scored(pred: DataFrame) -> DataFrame:
-    ok = pred.where(F.col("status") == "ok")
-    failed = (pred.where(F.col("status") != "ok").groupBy(*fc.KEYS)
-              .agg(F.first("status").alias("status"), F.first("error").alias("error")))
-    s = fc.scores(ok).withColumn("status", F.lit("ok")).withColumn("error", F.lit(""))
-    return s.unionByName(failed, allowMissingColumns=True)
+    return fc.scores(pred)
 
 
 def arima_forecast(spark: SparkSession, data_dir: str, h: int = H) -> DataFrame:
-    """Refit on all history and forecast the next h sessions with 95% bands."""
+    """Refit on all history and forecast the next h sessions with 95% bands.
+
+    A series that cannot be fitted keeps one row, with its status and error.
+    """
     hist = close_rows(spark, data_dir).withColumn("role", F.lit("train"))
     rows = fc.attach_specs(hist.unionByName(_future_rows(spark, data_dir, hist, h)), [FORECAST_SPEC])
-    p = fc.run_grouped(rows, "forecast", h=h).where(F.col("status") == "ok")
-    return p.select("series_id", "spec_key", "step", "ts", "yhat", "se", "lower", "upper")
+    return fc.run_grouped(rows, "forecast", h=h).select(
+        "series_id", "spec_key", "step", "ts", "yhat", "se", "lower", "upper", "status", "error")
 
 
 def recursive_forecast(spark: SparkSession, data_dir: str, refit_every: int = REFIT_EVERY) -> DataFrame:
     """Walk over the test part feeding the model its own predictions, refitting every ``refit_every`` rows."""
     rows = _split_rows(spark, data_dir, [FORECAST_SPEC])
-    p = fc.run_grouped(rows, "recursive", refit_every=refit_every).where(F.col("status") == "ok")
-    return p.select("series_id", "spec_key", "ts", "step", "y", "yhat", "lower", "upper")
+    return fc.run_grouped(rows, "recursive", refit_every=refit_every).select(
+        "series_id", "spec_key", "ts", "step", "y", "yhat", "lower", "upper", "status", "error")
 
 
 # ------------------------------------------------------------------ ledgers
@@ -157,15 +153,21 @@ def ledger_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _walk_forward_scores(spark: SparkSession, data_dir: str, refit_every: int = REFIT_EVERY) -> DataFrame:
-    """Walk-forward scores of every pending grid spec of every ledger (scored specs are skipped)."""
+    """Walk-forward scores of every pending spec of every ledger, stored once as several results read them.
+
+    Pending are the grid's specs without a score and the ledger's own specs that wait for one.
+    """
     norm = sel.normalize_ledger_lines(table(spark, data_dir, "score_ledgers"))
     current = sel.current_ledger(norm)
-    grid = sel.spec_grid_rows(**SEARCH_GRID)
+    grid = sel.spec_grid_rows(**PENDING_GRID)
     pending = (sel.classify_pending(norm.select("series_key"), grid, current).where("pending")
-               .select(F.col("series_key").alias("series_id"), "spec_key"))
+               .select("series_key", "spec_key")
+               .unionByName(current.where(~F.col("scored")).select("series_key", "spec_key")).distinct()
+               .withColumnRenamed("series_key", "series_id"))
     series = fc.with_roles(ledger_series(spark, data_dir).drop("series_key"), ["series_id"], "ts", TRAIN_FRACTION)
     rows = series.join(pending, "series_id")
-    return _scored(fc.run_grouped(rows, "walkforward", refit_every=refit_every)), norm, current
+    scored = fc.scores(fc.run_grouped(rows, "walkforward", refit_every=refit_every))
+    return store_for_session(scored, "walk-forward"), norm, current
 
 
 def walk_forward_pending_scores(spark: SparkSession, data_dir: str, refit_every: int = REFIT_EVERY) -> DataFrame:
@@ -231,10 +233,10 @@ def auto_arima_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------------ multi-series forecasts
 
-def _regressor_values(spark: SparkSession, data_dir: str, h: int) -> DataFrame:
+def _regressor_values(spark: SparkSession, data_dir: str, h: int, region: str) -> DataFrame:
     """History and h-step forecasts of every regressor series: ``reg_id, ts, value, forecast``.
 
-    Regressors are each symbol's volume and the overnight, target and
+    Regressors are each symbol's volume and one region's overnight, target and
     five-year Treasury rate series, the rates placed on equity sessions.
     """
     clean = clean_daily(spark, data_dir)
@@ -243,7 +245,7 @@ def _regressor_values(spark: SparkSession, data_dir: str, h: int) -> DataFrame:
         F.col("volume").cast("double").alias("y"))
     sessions = F.broadcast(cal_ops.sessions(equity_calendar(spark, data_dir)).select(F.col("date").alias("ts")))
     rates = (rate_panel(spark, data_dir).where(F.col("value").isNotNull())
-             .where(F.substring_index("series_code", "_", 1).isin(*EXOG_KINDS))
+             .where(F.col("series_code").isin(*[f"{kind}_{region}" for kind in EXOG_KINDS]))
              .select(F.col("series_code").alias("series_id"), F.col("obs_date").alias("ts"), F.col("value").alias("y"))
              .join(sessions, "ts"))
     hist = vol.unionByName(rates).withColumn("role", F.lit("train"))
@@ -255,7 +257,8 @@ def _regressor_values(spark: SparkSession, data_dir: str, h: int) -> DataFrame:
                                      F.lit(True).alias("forecast"))))
 
 
-def two_stage_forecast(spark: SparkSession, data_dir: str, h: int = H, root: str | None = None) -> DataFrame:
+def two_stage_forecast(spark: SparkSession, data_dir: str, h: int = H, root: str | None = None,
+                       region: str = RATE_REGION) -> DataFrame:
     """Forecast regressors, add option-expiry flags, then forecast each close with them.
 
     Stage one forecasts every regressor series h sessions ahead.  Stage two
@@ -267,7 +270,7 @@ def two_stage_forecast(spark: SparkSession, data_dir: str, h: int = H, root: str
     and stage two reads it back, so the regressor fits run once.
     """
     path = f"{root or work_dir(spark, 'two-stage')}/regressors"
-    _regressor_values(spark, data_dir, h).write.mode("overwrite").parquet(path)
+    _regressor_values(spark, data_dir, h, region).write.mode("overwrite").parquet(path)
     regs = spark.read.parquet(path)
     target = close_rows(spark, data_dir).withColumn("role", F.lit("train"))
     target = target.unionByName(_future_rows(spark, data_dir, target, h))
@@ -291,8 +294,8 @@ def two_stage_forecast(spark: SparkSession, data_dir: str, h: int = H, root: str
     names = rows.where(F.col("role") == "train").groupBy("series_id").agg(
         F.concat(F.first("_names"), F.array(F.lit("option_expiry"))).alias("regressors"))
     p = fc.run_grouped(rows.drop("_names"), "forecast", h=h)
-    return (p.where(F.col("status") == "ok").join(names, "series_id", "left")
-            .select("series_id", "step", "ts", "yhat", "lower", "upper", "regressors"))
+    return (p.join(names, "series_id", "left")
+            .select("series_id", "step", "ts", "yhat", "lower", "upper", "regressors", "status", "error"))
 
 
 def forecast_ohlc(spark: SparkSession, data_dir: str, h: int = H) -> DataFrame:
