@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ticklake.llm.boosting import BoostedTrees, fit_isotonic
 from ticklake.llm.language import held_out
-from ticklake.llm.toxicity import features, score_toxicity, train_toxicity
+from ticklake.llm.toxicity import features, labelled_documents, score_toxicity, train_toxicity
 
 
 def test_held_out_documents(spark, sf_small):
@@ -21,6 +21,15 @@ def test_held_out_documents(spark, sf_small):
     assert len(rows) > 50 and np.mean(right) >= 0.93
 
 
+def test_labels_are_bounded_and_keep_their_texts(spark):
+    docs = spark.createDataFrame([(i, f"text {i}", "x") for i in range(50)] + [(None, None, "x")],
+                                 "doc_id long, text string, toxic string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(40)] + [(41, None), (None, 1)], "doc_id long, toxic int")
+    every = labelled_documents(docs, labels).collect()
+    assert sorted(every) == [(i, f"text {i}", i % 2) for i in range(40)]
+    assert len(set(labelled_documents(docs, labels.where("doc_id IS NOT NULL"), most=10).collect()) & set(every)) == 10
+
+
 def test_trees_learn_an_interaction():
     rng = np.random.default_rng(0)
     x = rng.random((2000, 4))

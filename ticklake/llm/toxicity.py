@@ -21,8 +21,8 @@ from ticklake.llm.common import corpus_table, map_texts
 from ticklake.llm.language import held_out
 from ticklake.session import store_for_session
 
-#: Bounds: words of the lexicon, and labelled documents that trees and calibration learn from.
-LEXICON, LEARN = 500, 20_000
+#: Bounds: labelled documents to learn from, words of the lexicon, and documents for trees and calibration.
+LABELLED, LEXICON, LEARN = 200_000, 500, 20_000
 #: Least z-score of a word's log-odds to enter the lexicon.
 LEAST_Z = 4.0
 #: Bytes of a word that make its stem.
@@ -39,6 +39,16 @@ _OBFUSCATED = re.compile(rb"[a-z][a-z]*[0-9@$!*][a-z0-9@$!*]*[a-z]")
 _PLAIN = bytes.maketrans(b"01345@$!", b"oieasasi")
 
 
+def labelled_documents(docs: DataFrame, labels: DataFrame, most: int = LABELLED) -> DataFrame:
+    """``doc_id, text, toxic`` of the labelled documents, or of ``most`` labels in hash order if there are more.
+
+    The chosen labels are few enough to broadcast at any size of the corpus,
+    so texts stay where they are.
+    """
+    chosen = labels.where("toxic IN (0, 1)").select("doc_id", "toxic").orderBy(F.xxhash64("doc_id"), "toxic").limit(most)
+    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+
+
 def learn_lexicon(labelled: DataFrame) -> dict[bytes, float]:
     """Words and stems by log-odds of standing in toxic documents, from counts over all of ``labelled``.
 
@@ -137,9 +147,9 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel | None) -> DataFrame:
 
 
 def toxicity_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Toxicity of every document, by a model that learned from four fifths of the labelled ones."""
+    """Toxicity of every document, by a model that learned from labels outside the held-out fifth."""
     docs = corpus_table(spark, data_dir, "documents").select("doc_id", "text")
-    labels = corpus_table(spark, data_dir, "labels").where(~held_out(F.col("doc_id"))).select("doc_id", "toxic")
-    model = train_toxicity(docs.join(labels, "doc_id"))
+    labels = corpus_table(spark, data_dir, "labels").where(~held_out(F.col("doc_id")))
+    model = train_toxicity(labelled_documents(docs, labels))
     return score_toxicity(docs, model).select(
         "doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
