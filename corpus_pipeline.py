@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticklake.llm import language, lines, packing, passages, simhash
-from ticklake.llm.common import corpus_table, with_text
+from ticklake.llm.common import corpus_table, whole_rows, with_text
 from ticklake.llm.tokens import default_vocabulary
 from ticklake.session import store_for_session
 
@@ -33,9 +33,15 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document that names each near-duplicate group; rows without an id go."""
-    kept = simhash.near_duplicates(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    """Keep one row of each near-duplicate group: that of the smallest id, also when rows repeat it.
+
+    A row without an id stays only if no row of its group has one.
+    """
+    rows = whole_rows(docs).withColumn("key", F.xxhash64("row.doc_id", "row.text"))
+    name = F.struct(F.col("row.doc_id").isNull().alias("unnamed"), "row.doc_id", "key")
+    groups = simhash.near_duplicates(rows.select(name.alias("doc_id"), "row.text"))
+    kept = groups.where("doc_id = component_id").select("doc_id.key").distinct()
+    return rows.dropDuplicates(["key"]).join(kept, "key", "left_semi").select("row.*")
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

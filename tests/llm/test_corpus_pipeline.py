@@ -29,3 +29,16 @@ def test_stages_keep_clean_documents_and_drop_the_rest(spark, tmp_path):
     assert passage[:100] in seen[2][104] and passage[:100] not in seen[3][104] + seen[3][105]
     packed = corpus_pipeline.run(spark, folder)
     assert {r.doc_id for r in packed.collect()} == set(seen[3])
+
+
+def test_one_row_stays_of_repeated_rows(spark, tmp_path):
+    # Made-up documents; two of them were loaded twice, one with another source.
+    rng = random.Random(5)
+    text = lambda: "\n".join(" ".join("".join(rng.choices("abcdefgh", k=6)) for _ in range(12)) for _ in range(5))
+    docs = [(i, text(), "aa", "s") for i in range(20)]
+    frame = spark.createDataFrame([*docs, docs[3], (*docs[4][:3], "t")], "doc_id long, text string, lang string, source string")
+    frame.write.parquet(f"{tmp_path}/documents.parquet")
+    now = frame
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        now = stage(spark, now, str(tmp_path)).cache()
+    assert sorted((r.doc_id, r.text) for r in now.collect()) == [d[:2] for d in docs]
