@@ -20,11 +20,12 @@ LEAST_SCORE = 0.3
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep documents whose language can be told; texts without a letter and rows without an id go."""
-    learn = corpus_table(spark, data_dir, "documents").where(~language.held_out(F.col("doc_id")))
-    told = language.identify_languages(docs, language.train_language_model(learn))
+    """Keep documents whose language can be told; texts without a letter go."""
+    learn = corpus_table(spark, data_dir, "documents").where(
+        ~F.coalesce(language.held_out(F.col("doc_id")), F.lit(False)))
+    told = language.identify_languages(whole_rows(docs), language.train_language_model(learn))
     known = told.where((F.col("lang_pred") != language.UNDETERMINED) & (F.col("score") >= LEAST_SCORE))
-    return docs.join(known.select("doc_id").distinct(), "doc_id", "left_semi").select(*docs.columns)
+    return known.select("row.*")
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

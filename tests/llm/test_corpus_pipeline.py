@@ -42,3 +42,22 @@ def test_one_row_stays_of_repeated_rows(spark, tmp_path):
     for _, stage in corpus_pipeline.STAGES[:-1]:
         now = stage(spark, now, str(tmp_path)).cache()
     assert sorted((r.doc_id, r.text) for r in now.collect()) == [d[:2] for d in docs]
+
+
+def test_rows_without_an_id_stay(spark, tmp_path):
+    # Made-up documents; every third has no id, and those share one long line, of which one copy should stay.
+    rng = random.Random(6)
+    line = lambda n: " ".join("".join(rng.choices("abcdefgh", k=6)) for _ in range(n))
+    shared = line(40)
+    docs = [(i if i % 3 else None, "\n".join([line(12) for _ in range(5)] + [shared] * (i % 3 == 0)), "aa", "s")
+            for i in range(24)]
+    columns = "doc_id long, text string, lang string, source string"
+    frame = spark.createDataFrame([*docs, docs[0]], columns)
+    frame.write.parquet(f"{tmp_path}/documents.parquet")
+    now = frame
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        now = stage(spark, now, str(tmp_path)).cache()
+    got = [(r.doc_id, r.text) for r in now.collect()]
+    own = lambda text: "\n".join(text.split("\n")[:5])
+    assert sorted((i or -1, own(t)) for i, t in got) == sorted((i or -1, own(t)) for i, t, *_ in docs)
+    assert sum(shared in t for _, t in got) == 1

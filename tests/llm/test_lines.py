@@ -47,5 +47,12 @@ def test_rows_without_an_id_and_repeated_rows(spark):
                                                        (5, "a line of text")]
 
 
+def test_rows_without_an_id_are_documents_of_their_own(spark):
+    docs = spark.createDataFrame([(None, f"line shared by all\nline of row {i}") for i in range(6)], "doc_id long, text string")
+    kept = sorted(r.kept for r in drop_repeated_lines(docs).collect())
+    assert sum("shared" in k for k in kept) == 1
+    assert sorted(k.split("\n")[-1] for k in kept) == [f"line of row {i}" for i in range(6)]
+
+
 def test_empty_table(spark):
     assert drop_repeated_lines(spark.createDataFrame([], "doc_id long, text string")).count() == 0

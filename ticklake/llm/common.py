@@ -51,18 +51,24 @@ def map_texts(docs: DataFrame, each_batch: Callable[[list[str | None]], tuple[Se
 
     ``each_batch`` gets a list of texts and returns the position in that list
     which each new row comes from, and the values of ``columns`` (name to type).
+    If ``docs`` is ``whole_rows`` of a table, ``row`` takes the place of ``doc_id``.
     """
+    whole = docs.columns == ["row"]
+    name = "row" if whole else "doc_id"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            at, values = each_batch(batch.column("text").to_pylist())
-            ids = batch.column("doc_id").take(pa.array(at, pa.int64()))
+            source = batch.column(name)
+            at, values = each_batch((source.field("text") if whole else batch.column("text")).to_pylist())
+            # Whole rows are large, so they are not copied if each text gives one row.
+            in_place = whole and isinstance(at, range) and at == range(len(source))
+            taken = source if in_place else source.take(pa.array(at, pa.int64()))
             made = [pa.array(v, _ARROW[kind]) for v, kind in zip(values, columns.values())]
-            yield pa.RecordBatch.from_arrays([ids, *made], names=["doc_id", *columns])
+            yield pa.RecordBatch.from_arrays([taken, *made], names=[name, *columns])
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    schema = ", ".join([f"doc_id {kind}", *[f"{name} {of}" for name, of in columns.items()]])
-    return docs.select("doc_id", "text").mapInArrow(run, schema)
+    kind = docs.schema[name].dataType.simpleString()
+    schema = ", ".join([f"{name} {kind}", *[f"{made} {of}" for made, of in columns.items()]])
+    return docs.select(*(["row"] if whole else ["doc_id", "text"])).mapInArrow(run, schema)
 
 
 def partition_count(spark: SparkSession) -> int:

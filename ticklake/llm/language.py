@@ -149,6 +149,7 @@ def train_language_model(labelled: DataFrame, epochs: int = 8, seed: int = 7) ->
 def identify_languages(docs: DataFrame, model: ByteNetwork | None) -> DataFrame:
     """``doc_id``, ``lang_pred`` and ``score`` (its probability) of every row.
 
+    For ``whole_rows`` of a table the result has ``row`` instead of ``doc_id``.
     A text that is null or has no letter is ``und`` with score 0, as is every
     text if there is no model.
     """

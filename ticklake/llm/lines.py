@@ -17,6 +17,8 @@ from ticklake.llm.common import LOWER, SPACES, UPPER, documents, whole_rows
 from ticklake.session import store_for_session
 
 _KEY = ["high", "low"]
+#: Tells documents apart: the id, and for rows without one a hash of the text, which is 0 for all others.
+_DOCUMENT = ["id", "unnamed"]
 
 
 class LineRuns:
@@ -29,7 +31,7 @@ class LineRuns:
     def add(self, keys: DataFrame) -> DataFrame:
         """Store the hashes of a batch that no run holds yet as a new run, and return that run.
 
-        ``keys`` has one row ``(high, low, owner)`` per distinct line.
+        ``keys`` has one row ``(high, low, id, unnamed)`` per distinct line.
         """
         for run in [run for level in self.levels for run in level]:
             keys = keys.join(run.select(*_KEY).hint("merge"), _KEY, "left_anti")
@@ -71,16 +73,19 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 10, batches: int = 4,
     keeps the line.  Documents enter the runs in ``batches`` ascending ranges
     of their ids.  Returns ``row`` (the input row), ``n_lines``, ``n_dropped``
     and ``kept`` (the text that is left).  A null or empty text is one empty
-    line.  Rows without an id come after all others and count as one document
-    between them; rows that repeat an id also count as one document.
+    line.  Rows without an id come after all others, in an order set by their
+    texts.  Rows that repeat an id count as one document, as do rows without
+    an id that have the same text.
     """
     rows = (whole_rows(docs)
             .withColumn("id", F.coalesce(F.col("row.doc_id").cast("long"), F.lit(2**63 - 1)))
+            .withColumn("unnamed", F.when(F.col("row.doc_id").isNull(), F.shiftrightunsigned(F.xxhash64("row.text"), 1))
+                        .otherwise(F.lit(0)))
             .withColumn("text_hash", F.hash("row.text")))
-    lines = (rows.select("id", "text_hash", F.posexplode(_lines(F.col("row.text"))).alias("line", "content"))
+    lines = (rows.select(*_DOCUMENT, "text_hash", F.posexplode(_lines(F.col("row.text"))).alias("line", "content"))
              .withColumn("key", _line_key(F.col("content")))
              .where(F.char_length("key") >= min_chars)
-             .select("id", "text_hash", "line", F.xxhash64("key").alias("high"),
+             .select(*_DOCUMENT, "text_hash", "line", F.xxhash64("key").alias("high"),
                      F.xxhash64(F.lit("line"), "key").alias("low")))
     lines = store_for_session(lines, "line-hashes")
 
@@ -92,12 +97,13 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 10, batches: int = 4,
         batch = lines
         batch = batch if after is None else batch.where(F.col("id") > after)
         batch = batch if upto is None else batch.where(F.col("id") <= upto)
-        run = runs.add(batch.groupBy(*_KEY).agg(F.min("id").alias("owner")))
-        dropped.append(batch.join(run.withColumnRenamed("owner", "id"), [*_KEY, "id"], "left_anti"))
+        # The least of each column is the first document: any row with an id has the least ``unnamed``, too.
+        run = runs.add(batch.groupBy(*_KEY).agg(*[F.min(c).alias(c) for c in _DOCUMENT]))
+        dropped.append(batch.join(run, [*_KEY, *_DOCUMENT], "left_anti"))
 
-    by_document = (reduce(DataFrame.unionByName, dropped).groupBy("id", "text_hash")
+    by_document = (reduce(DataFrame.unionByName, dropped).groupBy(*_DOCUMENT, "text_hash")
                    .agg(F.collect_set("line").alias("drop")))
-    joined = (rows.join(by_document, ["id", "text_hash"], "left")
+    joined = (rows.join(by_document, [*_DOCUMENT, "text_hash"], "left")
               .select("row", "drop", _lines(F.col("row.text")).alias("lines")))
     left = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "drop")
     kept = F.array_join(F.transform(left, lambda i: F.col("lines")[i]), "\n")
