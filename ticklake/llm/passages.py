@@ -1,17 +1,18 @@
-"""Remove passages that occur more than once in the corpus, by parsing documents against reference blocks.
-
-This is a relative Lempel-Ziv parse made for a cluster.  Instead of one long
-reference string, the reference is an index of blocks that the text itself
-delimits: every window of ``WINDOW`` words chooses an anchor, the run of
-``GRAM`` words in it with the least hash, and neighbouring windows with the
-same anchor form a block.  Equal passages choose equal anchors wherever they
-stand, so a document needs to meet only blocks with its own anchors, and it
-is still parsed against every block that it could match.
-
-Parsing goes left to right.  Where a whole block occurs elsewhere, one hash
-extends the current factor over all its windows.  At the boundaries of a
-factor only part of a block matches, and there its windows are looked up one
-by one.  Factors of at least a window's length are duplicate spans.
+"""Remove passages that occur more than once in the corpus, by matching windows of words under shared anchors.
+
+Every window of ``WINDOW`` words chooses an anchor, the run of ``GRAM`` words
+in it with the least hash, and neighbouring windows with the same anchor form
+a block.  Equal passages choose equal anchors wherever they stand, so a
+document needs to meet only blocks with its own anchors.  Where a whole block
+occurs elsewhere, one hash settles all its windows; the windows of other
+blocks are looked up one by one.  Repeated windows that overlap are then
+merged into spans.
+
+This takes the place of a relative Lempel-Ziv parse, which goes through a
+document from left to right and takes the longest match at each place.  Such
+a parse needs the whole reference text in every task, while anchors are
+matched by joins.  No passage of ``WINDOW`` words or more is missed, as it
+consists of repeated windows.
 """
 
 from __future__ import annotations
@@ -110,7 +111,7 @@ def _boundary_windows(joined: DataFrame) -> DataFrame:
 
 
 def _cut(joined: DataFrame) -> DataFrame:
-    """Merge the duplicate windows of each document into factors and leave out their words."""
+    """Merge the duplicate windows of each document into spans and leave out their words."""
 
     def cut(text: str | None, found: list[dict] | None) -> tuple[int, int, str | None]:
         words = _WORDS.findall((text or "").encode()) if found else (text or "").encode().split()
