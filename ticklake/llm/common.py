@@ -9,7 +9,9 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,7 +44,20 @@ def with_text(docs: DataFrame, rows: DataFrame, text: Column) -> DataFrame:
 
 
 _ARROW = {"long": pa.int64(), "int": pa.int32(), "double": pa.float64(), "string": pa.string(),
-          "binary": pa.binary(), "array<double>": pa.list_(pa.float64())}
+          "binary": pa.binary(), "array<double>": pa.list_(pa.float64()),
+          "array<struct<start:bigint,length:bigint,period:bigint>>":
+              pa.list_(pa.struct([(name, pa.int64()) for name in ("start", "length", "period")]))}
+
+#: Texts are handed over in parts of at most so many bytes, or one text if it is longer.
+PART_BYTES = 8 << 20
+
+
+def _parts(column: pa.Array, texts: pa.Array) -> Iterator[tuple[pa.Array, pa.Array]]:
+    """A column and its texts in parts of bounded size, none of them copied."""
+    size = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)
+    cuts = np.flatnonzero(np.diff(np.cumsum(size, dtype=np.int64) // PART_BYTES)) + 1
+    for start, end in zip([0, *cuts.tolist()], [*cuts.tolist(), len(texts)]):
+        yield column.slice(start, end - start), texts.slice(start, end - start)
 
 
 def map_texts(docs: DataFrame, each_batch: Callable[[list[str | None]], tuple[Sequence[int], list]],
@@ -58,13 +73,14 @@ def map_texts(docs: DataFrame, each_batch: Callable[[list[str | None]], tuple[Se
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            source = batch.column(name)
-            at, values = each_batch((source.field("text") if whole else batch.column("text")).to_pylist())
-            # Whole rows are large, so they are not copied if each text gives one row.
-            in_place = whole and isinstance(at, range) and at == range(len(source))
-            taken = source if in_place else source.take(pa.array(at, pa.int64()))
-            made = [pa.array(v, _ARROW[kind]) for v, kind in zip(values, columns.values())]
-            yield pa.RecordBatch.from_arrays([taken, *made], names=[name, *columns])
+            column = batch.column(name)
+            for source, texts in _parts(column, column.field("text") if whole else batch.column("text")):
+                at, values = each_batch(texts.to_pylist())
+                # Whole rows are large, so they are not copied if each text gives one row.
+                in_place = whole and isinstance(at, range) and at == range(len(source))
+                taken = source if in_place else source.take(pa.array(at, pa.int64()))
+                made = [pa.array(v, _ARROW[kind]) for v, kind in zip(values, columns.values())]
+                yield pa.RecordBatch.from_arrays([taken, *made], names=[name, *columns])
 
     kind = docs.schema[name].dataType.simpleString()
     schema = ", ".join([f"{name} {kind}", *[f"{made} {of}" for made, of in columns.items()]])
