@@ -11,11 +11,11 @@ from functools import partial
 from itertools import combinations, repeat
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from ticklake.llm.common import documents, map_texts
+from ticklake.llm.common import documents, map_texts, partition_count
 from ticklake.llm.components import component_roots
 from ticklake.session import store_for_session
 
@@ -65,15 +65,15 @@ def fingerprint_links(prints: DataFrame, max_bits: int = 2) -> DataFrame:
     """
     radius = (max_bits + 1) // 2
     flips = F.array(*[F.lit(m).cast("long") for m in _flips(radius)])
-    spread = prints.select("fingerprint").distinct().select(
+    # The few bytes of the fingerprints become many variants, so they are dealt out to all tasks first.
+    distinct = prints.select("fingerprint").distinct().repartition(partition_count(prints.sparkSession), "fingerprint")
+    spread = distinct.select(
         F.posexplode(F.transform(flips, lambda m: F.col("fingerprint").bitwiseXOR(m))).alias("flip", "variant"))
-    met = (spread.groupBy("variant").agg(F.min("flip").alias("one"), F.max("flip").alias("other"),
-                                         F.count("*").alias("n")).where("n > 1"))
-    pairs = met.where("n = 2").select(F.array("one", "other").alias("flips"), "variant")
-    more = (spread.join(met.where("n > 2").select("variant"), "variant")
-            .groupBy("variant").agg(F.collect_list("flip").alias("flips")).select("flips", "variant"))
+    # Nearly all variants are alone: sorting them takes less memory than grouping them in a hash table.
+    met = spread.withColumn("n", F.count("*").over(Window.partitionBy("variant"))).where("n > 1")
+    groups = met.groupBy("variant").agg(F.collect_list("flip").alias("flips"))
     members = F.transform("flips", lambda i: F.col("variant").bitwiseXOR(F.element_at(flips, i + 1)))
-    groups = pairs.unionByName(more).select(F.array_sort(members).alias("members"))
+    groups = groups.select(F.array_sort(members).alias("members"))
     if max_bits == 2 * radius:
         links = groups.select(F.col("members")[0].alias("a"), F.explode(F.slice("members", 2, 2**31 - 2)).alias("b"))
     else:
