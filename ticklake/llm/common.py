@@ -22,9 +22,19 @@ SPACES = " \t\n\x0b\f\r"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
+#: Spark's setting for the size of the batches that it sends to Python, its default, and ours for long texts.
+BATCH_BYTES, USUAL_BYTES, TEXT_BATCH = "spark.sql.execution.arrow.maxBytesPerBatch", "67108864b", "8m"
+
+
 def corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table of ``data_dir``; also ships this package to the session's Python workers."""
+    """A table of ``data_dir``; also ships this package to the session's Python workers.
+
+    Batches of texts get smaller than usual, as both sides hold several of
+    them at once; a size that the session sets itself stays.
+    """
     ship_package(spark)
+    if spark.conf.get(BATCH_BYTES) == USUAL_BYTES:
+        spark.conf.set(BATCH_BYTES, TEXT_BATCH)
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
