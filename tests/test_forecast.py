@@ -1,4 +1,4 @@
-"""Forecasting operators on series the tests build: closed forms, recovery and properties."""
+"""Forecasting against plain least squares and loops on series the tests build."""
 
 from __future__ import annotations
 
@@ -7,174 +7,157 @@ import datetime as dt
 import numpy as np
 import pytest
 
-from ticklake.functions import arima, stepwise, structural
+from ticklake.functions.linear import solve_normal_equations, steps_ahead
 from ticklake.operators import forecast as fc
 from ticklake.operators.selection import spec_key_text
 
 
 def _rows(spark, series: dict[str, np.ndarray], roles: dict[str, list[str]] | None = None):
-    start = dt.date(2020, 1, 1)
-    data = []
-    for sid, ys in series.items():
-        for i, v in enumerate(ys):
-            role = roles[sid][i] if roles else "train"
-            data.append((sid, start + dt.timedelta(days=i), None if v is None else float(v), role))
+    start = dt.date(2015, 1, 5)
+    data = [(sid, start + dt.timedelta(days=i + 2 * (i // 5)), None if np.isnan(v) else float(v), (roles or {}).get(sid, ["train"] * len(y))[i])
+            for sid, y in series.items() for i, v in enumerate(y)]
     return spark.createDataFrame(data, "series_id string, ts date, y double, role string")
 
 
-def _ar1(n, phi, c=0.0, seed=0):
-    rng = np.random.default_rng(seed)
-    y = np.zeros(n)
-    for t in range(1, n):
-        y[t] = c + phi * y[t - 1] + rng.normal()
-    return y
-
-
-def test_ar1_coefficient_is_recovered():
-    y = _ar1(3000, 0.6, seed=1)
-    f = arima.fit_arima(y, arima.Spec(p=1, d=0, q=0, trend="n"))
-    assert f.terms == ["ar.L1"]
-    assert abs(f.coef[0] - 0.6) < 0.05
-    assert abs(f.sigma2 - 1.0) < 0.1
-
-
-def test_ma1_coefficient_is_recovered():
-    rng = np.random.default_rng(3)
-    e = rng.normal(size=3001)
-    y = e[1:] + 0.5 * e[:-1]
-    f = arima.fit_arima(y, arima.Spec(p=0, d=0, q=1, trend="n"))
-    assert abs(f.coef[0] - 0.5) < 0.06
-
-
-def test_drift_random_walk_forecast_matches_closed_form():
-    rng = np.random.default_rng(5)
-    y = 100 + np.cumsum(0.3 + rng.normal(size=400))
-    spec = arima.Spec(p=0, d=1, q=0, trend="c")
-    f = arima.fit_arima(y, spec)
-    drift = np.mean(np.diff(y))
-    assert f.coef[0] == pytest.approx(drift, rel=1e-9)
-    mean, se = arima.forecast(f, y, np.zeros((len(y), 0)), np.zeros((5, 0)), 5)
-    steps = np.arange(1, 6)
-    assert mean == pytest.approx(y[-1] + steps * drift, rel=1e-12)
-    assert se == pytest.approx(np.sqrt(f.sigma2 * steps), rel=1e-12)
-
-
-def test_spec_key_round_trip():
-    key = spec_key_text(1, 1, 2, "ct", True, True, [(252, 3), (5, 1)], False, True)
-    s = fc.parse_spec_key(key)
-    assert (s.p, s.d, s.q, s.trend, s.date_features, s.boxcox, s.log) == (1, 1, 2, "ct", True, False, True)
-    assert s.fourier == [(252.0, 3), (5.0, 1)]
-
-
-def test_grouped_fit_matches_local_fit_and_isolates_failures(spark):
-    y = _ar1(500, 0.5, c=1.0, seed=7)
-    key = spec_key_text(1, 0, 0, "c", True, False, [], False, False)
-    log_key = spec_key_text(0, 1, 0, "c", True, False, [], False, True)
-    # A series with a non-positive value cannot take the log stage.
-    rows = fc.attach_specs(_rows(spark, {"a": y, "neg": np.r_[-1.0, y[1:]]}), [key, log_key])
-    models = {(r.series_id, r.spec_key): r for r in fc.run_grouped(rows, "fit").collect()}
-    local = arima.fit_arima(y, fc.parse_spec_key(key))
-    assert models[("a", key)].status == "ok"
-    assert models[("a", key)].coef == pytest.approx(list(local.coef), rel=1e-9)
-    assert models[("neg", log_key)].status == "failed"
-    assert models[("neg", key)].status == "ok"
-
-
-def test_walk_forward_predictions_do_not_see_the_future(spark):
-    y = 50 + np.cumsum(np.random.default_rng(11).normal(size=300))
-    roles = ["train"] * 240 + ["test"] * 60
-    key = spec_key_text(1, 1, 0, "c", True, False, [], False, False)
-    changed = y.copy()
-    changed[280:] += 25.0
-    rows = fc.attach_specs(_rows(spark, {"a": y, "b": changed}, {"a": roles, "b": roles}), [key])
-    pred = fc.run_grouped(rows, "walkforward", refit_every=20).toPandas()
-    a = pred[pred.series_id == "a"].sort_values("ts")["yhat"].to_numpy()
-    b = pred[pred.series_id == "b"].sort_values("ts")["yhat"].to_numpy()
-    assert len(a) == 60
-    # Rows before the change (test rows 0..39) and the block refit before it agree exactly.
-    assert a[:40] == pytest.approx(b[:40], rel=1e-12)
-    assert not np.allclose(a[41:], b[41:])
-
-
-def test_recursive_without_refits_equals_holdout(spark):
-    y = 20 + np.cumsum(np.random.default_rng(2).normal(size=200))
-    roles = ["train"] * 160 + ["test"] * 40
-    key = spec_key_text(1, 1, 0, "c", True, False, [], False, False)
-    rows = fc.attach_specs(_rows(spark, {"a": y}, {"a": roles}), [key])
-    rec = fc.run_grouped(rows, "recursive", refit_every=0).toPandas().sort_values("ts")
-    hold = fc.run_grouped(rows, "holdout").toPandas().sort_values("ts")
-    assert rec["yhat"].to_numpy() == pytest.approx(hold["yhat"].to_numpy(), rel=1e-12)
+def _key(p, d, q, trend="n", date=False, fourier=(), boxcox=False, log=False):
+    return spec_key_text(p, d, q, trend, trend != "n", date, list(fourier), boxcox, log)
 
 
-def test_scores_use_training_mean(spark):
-    y = np.r_[np.full(80, 10.0), np.full(20, 12.0)]
-    roles = ["train"] * 80 + ["test"] * 20
-    key = spec_key_text(0, 1, 0, "n", False, False, [], False, False)
-    rows = fc.attach_specs(_rows(spark, {"flat": y}, {"flat": roles}), [key])
-    s = fc.scores(fc.run_grouped(rows, "holdout")).collect()[0]
-    # A random walk predicts 10 for every test row: RMSE 2, 20% of the training mean.
-    assert s.rmse == pytest.approx(2.0)
-    assert s.rmse_pc == pytest.approx(20.0)
-    assert s.smape == pytest.approx(200 * 2 / 22)
+def _ar(n, phi, c=0.0, seed=0):
+    rng, y = np.random.default_rng(seed), np.zeros(n + 50)
+    for t in range(len(phi), n + 50):
+        y[t] = c + sum(f * y[t - 1 - k] for k, f in enumerate(phi)) + rng.normal()
+    return y[50:]
+
+
+def _least_squares(w, p, extra):
+    """Plain regression of each value on its p predecessors and other columns."""
+    x = np.column_stack([*[w[p - k - 1 : len(w) - k - 1] for k in range(p)], extra[p:]])
+    coef = np.linalg.lstsq(x, w[p:], rcond=None)[0]
+    return coef, w[p:] - x @ coef, x
 
 
-def test_stepwise_search_picks_ar_for_ar_data():
-    y = _ar1(1500, 0.7, c=0.5, seed=4)
-    spec, fit, n_fits = stepwise.search(y)
-    assert spec.d == 0
-    assert spec.p >= 1
-    assert n_fits >= 4
+def test_fits_equal_plain_least_squares(spark):
+    y, walk = 50 + _ar(400, [0.5, -0.3], c=1.0, seed=7), 80 + np.cumsum(_ar(300, [0.4], seed=3))
+    specs = [_key(2, 0, 0, "c"), _key(1, 1, 0, "ct"), _key(3, 2, 0), _key(1, 0, 0, "c", fourier=[(21, 2)]), _key(1, 1, 0, "c", log=True)]
+    models = {(r.series_id, r.spec_key): r for r in fc.Panel(fc.attach_specs(_rows(spark, {"y": y, "walk": walk}), specs)).models.collect()}
+    for name, series in (("y", y), ("walk", walk)):
+        t = np.arange(1.0, len(series) + 1)
+        one = np.ones((len(t), 1))
+        waves = np.column_stack([f(2 * np.pi * j * t / 21) for j in (1, 2) for f in (np.sin, np.cos)])
+        wanted = [_least_squares(series, 2, one), _least_squares(np.diff(series), 1, np.column_stack([one, t])[1:]),
+                  _least_squares(np.diff(series, 2), 3, np.zeros((len(t) - 2, 0))), _least_squares(series, 1, np.column_stack([one, waves])),
+                  _least_squares(np.diff(np.log(series)), 1, one[1:])]
+        for spec, (coef, errors, x) in zip(specs, wanted):
+            model, n, k = models[(name, spec)], len(errors), x.shape[1]
+            assert model.coef == pytest.approx(list(coef), rel=1e-5, abs=1e-7)
+            assert (model.status, model.n_obs, len(model.terms)) == ("ok", n, k)
+            assert model.sigma2 == pytest.approx(errors @ errors / (n - k), rel=1e-6)
+            assert model.coef_se == pytest.approx(list(np.sqrt(np.diag(np.linalg.inv(x.T @ x)) * model.sigma2)), rel=1e-4)
+            assert model.aic == pytest.approx(n * (np.log(2 * np.pi * errors @ errors / n) + 1) + 2 * (k + 1), rel=1e-6)
 
 
-def test_additive_model_recovers_a_line():
-    t = np.arange(300, dtype=float)
-    y = 5 + 0.2 * t
-    trend, seasonal, yhat, sd = structural.additive_fit_predict(y, 10)
-    assert yhat[:300] == pytest.approx(y, abs=1e-3)
-    assert yhat[300:] == pytest.approx(5 + 0.2 * np.arange(300, 310), abs=1e-2)
-    assert (trend + seasonal) == pytest.approx(yhat)
+def test_moving_average_coefficient_is_recovered(spark):
+    e = np.random.default_rng(5).normal(size=4001)
+    model = fc.Panel(fc.attach_specs(_rows(spark, {"ma": 10 + e[1:] + 0.6 * e[:-1]}), [_key(0, 0, 1, "c")])).models.first()
+    assert model.terms == ["ma.L1", "intercept"]
+    assert model.coef == pytest.approx([0.6, 10.0], abs=0.05)
 
 
-def test_multiseasonal_bands_widen():
-    y = 10 + np.sin(2 * np.pi * np.arange(400) / 21.75) + np.random.default_rng(8).normal(0, 0.1, 400)
-    point, lo, hi, *_ = structural.multiseasonal_fit_predict(y, 15)
-    width = hi - lo
-    assert np.all(np.diff(width) >= -1e-12)
-    assert np.all(lo < point) and np.all(point < hi)
+def test_walk_forward_equals_refitting_at_every_row(spark):
+    y = 50 + np.cumsum(_ar(160, [0.4], c=0.1, seed=11))
+    roles = ["train"] * 120 + ["test"] * 40
+    changed = np.r_[y[:150], y[150:] + 25]
+    rows = fc.attach_specs(_rows(spark, {"a": y, "b": changed}, {"a": roles, "b": roles}), [_key(1, 1, 0, "c"), _key(1, 1, 1)])
+    pred = fc.Panel(rows).walk_forward().toPandas().sort_values("ts")
+    of = lambda sid, key: pred[(pred.series_id == sid) & (pred.spec_key == key)]
+    got = of("a", _key(1, 1, 0, "c"))
+    for t, yhat, se in zip(range(120, 160), got.yhat, got.se, strict=True):
+        w = np.diff(y[:t])
+        (phi, c), errors, _ = _least_squares(w, 1, np.ones((len(w), 1)))
+        assert yhat == pytest.approx(y[t - 1] + c + phi * w[-1], rel=1e-9)
+        assert se == pytest.approx(np.sqrt(errors @ errors / (len(errors) - 2)), rel=1e-6)
+    for key in (_key(1, 1, 0, "c"), _key(1, 1, 1)):
+        a, b = of("a", key).yhat.to_numpy(), of("b", key).yhat.to_numpy()
+        assert (a[:31] == b[:31]).all() and not np.isclose(a[31:], b[31:]).any()
+
+
+@pytest.mark.parametrize("d", [0, 1, 2])
+def test_steps_ahead_equal_a_plain_recursion(d):
+    rng = np.random.default_rng(d)
+    z = np.cumsum(rng.normal(size=30)) + 5
+    ar, ma, errors, known = [0.5, -0.2], [0.3, 0.1], [0.7, -0.4], rng.normal(size=6)
+
+    def path(shocks):
+        w, e, out = list(np.diff(z, d)), errors[::-1] + list(shocks), list(z)
+        for k in range(6):
+            w.append(known[k] + 0.5 * w[-1] - 0.2 * w[-2] + shocks[k] + 0.3 * e[k + 1] + 0.1 * e[k])
+            out.append(w[-1] + (0 if d == 0 else out[-1] if d == 1 else 2 * out[-1] - out[-2]))
+        return np.array(out[-6:])
+
+    mean, se = steps_ahead(ar, ma, np.diff(z, d)[::-1], errors, known, [z[-1], z[-1] - z[-2]], d)
+    assert mean == pytest.approx(path(np.zeros(6)))
+    shocked = np.array([path(np.eye(6)[k]) - path(np.zeros(6)) for k in range(6)])
+    assert se == pytest.approx(np.sqrt((shocked**2).sum(axis=0)))
+
+
+def test_forecasts_continue_the_series(spark):
+    y = np.r_[20 + 0.5 * np.arange(100.0), [np.nan] * 5]
+    roles = {"line": ["train"] * 100 + ["future"] * 5}
+    pred = fc.Panel(fc.attach_specs(_rows(spark, {"line": y}, roles), [_key(0, 1, 0, "c"), _key(0, 1, 0, "c", log=True)])).ahead("future").toPandas()
+    drift = pred[pred.spec_key == _key(0, 1, 0, "c")].sort_values("step")
+    assert drift.yhat.to_numpy() == pytest.approx(69.5 + 0.5 * np.arange(1, 6))
+    assert list(drift.step) == [1, 2, 3, 4, 5]
 
 
-def test_random_walks_seldom_get_arma_terms():
-    orders = []
-    for seed in range(12):
-        walk = 100 + np.cumsum(np.random.default_rng(seed).normal(size=400))
-        spec, _, _ = stepwise.search(walk)
-        orders.append(spec.p + spec.q)
-    assert orders.count(0) >= 7
-    assert max(orders) < 5
+def test_scores_use_training_mean(spark):
+    y = np.r_[np.full(80, 10.0), np.full(20, 12.0)]
+    rows = fc.attach_specs(_rows(spark, {"flat": y}, {"flat": ["train"] * 80 + ["test"] * 20}), [_key(0, 1, 0)])
+    s = fc.scores(fc.Panel(rows).ahead("test")).collect()[0]
+    # A random walk predicts 10 for every test row: RMSE 2, 20% of the training mean.
+    assert (s.rmse, s.rmse_pc, s.smape) == (pytest.approx(2.0), pytest.approx(20.0), pytest.approx(200 * 2 / 22))
 
 
-def test_aic_ignores_weekdays_without_sessions():
-    y = _ar1(300, 0.3, seed=6)
-    weekdays, days = np.arange(300) % 5, np.arange(300) % 28 + 1
-    with_dates = arima.fit_arima(y, arima.Spec(trend="c", date_features=True), weekdays, days)
-    # A constant, four free weekdays, the day of month and the variance.
-    assert with_dates.aic == pytest.approx(-2 * with_dates.loglik + 2 * 7)
+def test_outside_and_date_regressors(spark):
+    rng = np.random.default_rng(1)
+    x = np.cumsum(rng.normal(size=300))
+    y = 100 + 3 * x + np.cumsum(0.1 * rng.normal(size=300))
+    rows = _rows(spark, {"a": y})
+    given = spark.createDataFrame([(r.ts, [float(v)]) for r, v in zip(rows.orderBy("ts").collect(), x)], "ts date, x array<double>")
+    dated = _key(0, 1, 0, "c", date=True)
+    models = {r.spec_key: r for r in fc.Panel(fc.attach_specs(rows.join(given, "ts"), [_key(0, 1, 0), dated])).models.collect()}
+    assert models[_key(0, 1, 0)].terms == ["x1"]
+    assert models[_key(0, 1, 0)].coef == pytest.approx([3.0], abs=0.05)
+    # A constant, four free weekdays, the day of month, the regressor and the variance.
+    assert models[dated].aic == pytest.approx(-2 * models[dated].loglik + 2 * 8)
 
 
 def test_walk_forward_with_boxcox_stays_on_scale(spark):
-    # A made-up series whose growth makes each refit choose another Box-Cox power.
-    rng = np.random.default_rng(9)
-    y = 50 * np.exp(np.cumsum(0.01 + 0.01 * rng.normal(size=160)))
-    roles = ["train"] * 120 + ["test"] * 40
-    key = spec_key_text(0, 1, 0, "c", True, False, [], True, False)
-    rows = fc.attach_specs(_rows(spark, {"a": y}, {"a": roles}), [key])
-    pred = fc.run_grouped(rows, "walkforward").toPandas()
+    y = 50 * np.exp(np.cumsum(0.01 + 0.01 * np.random.default_rng(9).normal(size=160)))
+    rows = fc.attach_specs(_rows(spark, {"a": y}, {"a": ["train"] * 120 + ["test"] * 40}), [_key(0, 1, 0, "c", boxcox=True)])
+    pred = fc.Panel(rows).walk_forward().toPandas()
     assert (np.abs(pred.yhat / pred.y - 1) < 0.05).all()
 
 
 def test_series_that_cannot_be_fitted_keep_a_row(spark):
-    roles = {"short": ["train"] * 2 + ["test"]}
-    key = spec_key_text(1, 1, 0, "c", True, False, [], False, False)
-    rows = fc.attach_specs(_rows(spark, {"short": np.arange(3.0)}, roles), [key])
-    only = fc.scores(fc.run_grouped(rows, "walkforward")).collect()[0]
-    assert (only.status, only.rmse, only.n_test) == ("failed", None, 0) and only.error
+    series = {"short": np.arange(3.0), "negative": np.r_[-1.0, _ar(40, [0.2], 5.0)]}
+    rows = fc.attach_specs(_rows(spark, series, {"short": ["train"] * 2 + ["test"], "negative": ["train"] * 30 + ["test"] * 11}),
+                           [_key(1, 1, 0, "c"), _key(0, 1, 0, log=True), _key(0, 1, 0, boxcox=True), _key(0, 3, 0)])
+    panel = fc.Panel(rows)
+    for result in (panel.walk_forward(), panel.ahead("test"), panel.in_sample()):
+        found = {(r.series_id, r.spec_key): r for r in fc.scores(result).collect()}
+        assert len(found) == 8
+        assert all((r.status == "ok") == (not r.error) for r in found.values())
+        assert [found["negative", k].status for k in (_key(1, 1, 0, "c"), _key(0, 1, 0, log=True), _key(0, 1, 0, boxcox=True), _key(0, 3, 0))] == [
+            "ok", "failed", "failed", "failed"]
+
+
+def test_collinear_and_absent_regressors_do_no_harm():
+    rng = np.random.default_rng(0)
+    x = rng.normal(size=(50, 2))
+    x = np.column_stack([x, x.sum(axis=1), np.zeros(50)])
+    y = x[:, 0] - 2 * x[:, 1] + rng.normal(size=50)
+    v = np.column_stack([y, x])
+    coef, _, sse, rank = solve_normal_equations((v.T @ v)[np.triu_indices(5)][None])
+    errors = y - x @ np.linalg.lstsq(x, y, rcond=None)[0]
+    assert rank[0] == 2 and sse[0] == pytest.approx(errors @ errors) and x @ coef[0] == pytest.approx(y - errors)

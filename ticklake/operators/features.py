@@ -33,9 +33,9 @@ def boxcox_value(y, lam):
     return F.when(lam == 0, F.log(y)).otherwise((F.pow(y, lam) - F.lit(1.0)) / lam)
 
 
-def boxcox_fit(df: DataFrame, keys: list[str], value: str, lo: int = -200, hi: int = 200,
-               scale: float = 100.0) -> DataFrame:
-    """Box-Cox with lambda chosen per series by maximum profile likelihood on a grid.
+def boxcox_lambda(df: DataFrame, keys: list[str], value: str, lo: int = -200, hi: int = 200,
+                  scale: float = 100.0) -> DataFrame:
+    """The Box-Cox lambda of each series, ``(*keys, lambda)``, by maximum profile likelihood on a grid.
 
     The grid is lambda = i/scale for i in [lo, hi]; the log-likelihood is
     ``-n/2 * ln(var_pop(y_lambda)) + (lambda - 1) * sum(ln y)``; ties go to the
@@ -51,10 +51,15 @@ def boxcox_fit(df: DataFrame, keys: list[str], value: str, lo: int = -200, hi: i
                F.sum(F.log("_y")).alias("_sl"))
           .withColumn("_ll", -F.col("_n") / 2.0 * F.log("_v") + (F.col("_lam") - 1.0) * F.col("_sl")))
     w = Window.partitionBy(*keys).orderBy(F.col("_ll").desc_nulls_last(), F.col("_i").asc())
-    best = ll.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").select(*keys, F.col("_lam").alias("lambda"))
-    return (df.join(best, keys)
+    return ll.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").select(*keys, F.col("_lam").alias("lambda"))
+
+
+def boxcox_fit(df: DataFrame, keys: list[str], value: str) -> DataFrame:
+    """``df`` with each series' ``lambda`` (see ``boxcox_lambda``) and its ``transformed`` values."""
+    return (df.join(boxcox_lambda(df, keys, value), keys)
             .withColumn("transformed", boxcox_value(F.col(value).cast("double"), F.col("lambda"))))
 
 
 def inverse_boxcox(x, lam):
-    return F.when(lam == 0, F.exp(x)).otherwise(F.pow(x * lam + F.lit(1.0), F.lit(1.0) / lam))
+    """The value whose Box-Cox transform is ``x``; 0 where no positive value has it."""
+    return F.when(lam == 0, F.exp(x)).otherwise(F.pow(F.greatest(x * lam + F.lit(1.0), F.lit(0.0)), F.lit(1.0) / lam))

@@ -1,57 +1,48 @@
-"""Forecasting over a panel of series and model specs.
-
-The Spark side lays out, per (series, spec), the rows a model needs: each
-row carries its date, value, role (``train``, ``test`` or ``future``) and
-an optional array of regressors.  Roles come from windows and the calendar;
-specs are attached by exploding a fixed list (or by joining a pending-spec
-table), never by a cross join.  One grouped map per (series, spec) then
-fits and predicts with NumPy; the group holds one series' history, whose
-length is bounded by the calendar, not by the number of series.
-
-Grouped maps run on ``repartition(n, series_id, spec_key)`` so that adaptive
-execution cannot fold many CPU-heavy groups into one task.
+"""Fit and apply ARIMA models over a panel of series and model specs, by Spark aggregates.
+
+A spec's model is linear in its coefficients: the differenced value is
+explained by its own lags, by lagged errors and by trend, calendar and outside
+regressors.  So a fit is one sum of cross-products per series and spec, and a
+fit on all earlier rows is a running sum.  Lagged errors are those of a long
+autoregression, itself refitted at every row on what came before (Hannan and
+Rissanen, "Recursive estimation of mixed autoregressive-moving average order",
+1982), so that no row is explained by later ones.
+
+Rows have ``series_id, spec_key, ts, y, role`` and optionally ``x``, an array
+of regressors; ``role`` is ``train``, ``test`` or ``future``.  Values must not
+be missing except in future rows.  Outside regressors are differenced like the
+series; calendar terms are not.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+from functools import cached_property
+
 import math
-import time
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from ticklake.functions import arima
+from ticklake.functions.linear import forecast_path, least_squares
+from ticklake.operators.features import boxcox_lambda, boxcox_value, inverse_boxcox
+from ticklake.session import ship_package, store_for_session
 
 KEYS = ["series_id", "spec_key"]
-
-MODEL_SCHEMA = ("series_id string, spec_key string, terms array<string>, coef array<double>, "
-                "coef_se array<double>, p_values array<double>, sigma2 double, loglik double, aic double, "
-                "bic double, n_obs int, boxcox_lambda double, status string, error string")
-
-PRED_SCHEMA = ("series_id string, spec_key string, ts date, role string, step int, y double, yhat double, "
-               "se double, lower double, upper double, train_mean double, aic double, fit_seconds double, "
-               "status string, error string")
-
-# Two-sided 95% normal quantile.
+#: Two-sided 95% normal quantile.
 Z95 = 1.959963984540054
+#: Highest order of own lags; lags of the long autoregression that gives the errors.
+MOST_LAGS, ERROR_LAGS = 10, 6
 
 
-def parse_spec_key(key: str) -> arima.Spec:
-    """Spec from its canonical key ``'p,d,q|trend|intercept|date|m:k;m:k|boxcox|log'``."""
-    order, trend, _intercept, date, fourier, boxcox, log = key.split("|")
-    p, d, q = (int(v) for v in order.split(","))
-    terms = []
-    for part in filter(None, fourier.split(";")):
-        m, k = part.split(":")
-        terms.append((float(m), int(k)))
-    return arima.Spec(p=p, d=d, q=q, trend=trend, date_features=date == "true", fourier=terms,
-                      boxcox=boxcox == "true", log=log == "true")
+def _by_time():
+    return Window.partitionBy(*KEYS).orderBy("ts")
 
 
-# ------------------------------------------------------------------ Spark side
+def _no_numbers() -> Column:
+    return F.array().cast("array<double>")
+
 
 def with_roles(series: DataFrame, keys: list[str], ts: str, train_fraction: float | None) -> DataFrame:
     """Role per row: the first floor(n * fraction) rows train, the rest test; all train without a fraction."""
@@ -68,26 +59,206 @@ def attach_specs(rows: DataFrame, spec_keys: list[str]) -> DataFrame:
     return rows.withColumn("spec_key", F.explode(F.array(*[F.lit(k) for k in spec_keys])))
 
 
-def _with_x(rows: DataFrame) -> DataFrame:
-    if "x" in rows.columns:
-        return rows
-    return rows.withColumn("x", F.array().cast("array<double>"))
+@dataclass(frozen=True)
+class SpecColumns:
+    """The parts of a canonical spec key ``'p,d,q|trend|intercept|date|m:k;m:k|boxcox|log'`` as columns."""
+
+    column: str = "spec_key"
+
+    def _part(self, at: int) -> Column:
+        return F.split(self.column, r"\|")[at]
+
+    def _order(self, at: int) -> Column:
+        return F.split(self._part(0), ",")[at].cast("int")
+
+    p = property(lambda self: self._order(0))
+    d = property(lambda self: self._order(1))
+    q = property(lambda self: self._order(2))
+    constant = property(lambda self: self._part(1).isin("c", "ct"))
+    drift = property(lambda self: self._part(1).isin("t", "ct"))
+    dates = property(lambda self: self._part(3) == "true")
+    boxcox = property(lambda self: self._part(5) == "true")
+    log = property(lambda self: self._part(6) == "true")
+
+    def _waves(self, each) -> Column:
+        """``each(period, harmonic)``, an array, for every harmonic of every period, in one array."""
+        periods = F.filter(F.split(self._part(4), ";"), lambda term: term != "")
+        return F.flatten(F.transform(periods, lambda term: F.flatten(F.transform(
+            F.sequence(F.lit(1), F.split(term, ":")[1].cast("int")), lambda j: each(F.split(term, ":")[0], j)))))
+
+    def fixed(self, t: Column, ts: Column) -> Column:
+        """Values of constant, drift and calendar terms."""
+        def pair(period: Column, j: Column) -> Column:
+            turn = 2 * math.pi * j * t / period.cast("double")
+            return F.array(F.sin(turn), F.cos(turn))
+
+        dates = F.array(*[(F.weekday(ts) == k).cast("double") for k in range(7)], F.dayofmonth(ts).cast("double"))
+        return F.concat(*[F.when(on, values).otherwise(_no_numbers()) for on, values in (
+            (self.constant, F.array(F.lit(1.0))), (self.drift, F.array(t.cast("double"))), (self.dates, dates))],
+            self._waves(pair))
+
+    def terms(self, outside: Column) -> Column:
+        """Names of the regressors, ``outside`` of which come from the caller."""
+        def numbered(name: str, n: Column) -> Column:
+            return F.when(n > 0, F.transform(F.sequence(F.lit(1), n), lambda k: F.concat(F.lit(name), k.cast("string"))))
+
+        dates = F.array(*[F.lit(f"dow_{k}") for k in range(7)], F.lit("day_of_month"))
+        pair = lambda period, j: F.array(*[F.concat_ws("_", F.lit(wave), period, j) for wave in ("sin", "cos")])
+        parts = [numbered("ar.L", self.p), numbered("ma.L", self.q), F.when(self.constant, F.array(F.lit("intercept"))),
+                 F.when(self.drift, F.array(F.lit("drift"))), F.when(self.dates, dates), self._waves(pair), numbered("x", outside)]
+        return F.concat(*[F.coalesce(part, F.array().cast("array<string>")) for part in parts])
 
 
-def run_grouped(rows: DataFrame, mode: str, *, h: int = 0, refit_every: int = 1, z: float = Z95,
-                max_iter: int = 25) -> DataFrame:
-    """Fit and predict every (series_id, spec_key) group of ``rows``.
+SPEC = SpecColumns()
 
-    ``rows`` has ``series_id, spec_key, ts, y, role`` and optionally ``x``
-    (array of regressors, the same length on every row of a series).
-    ``mode`` is one of ``fit`` (model rows), ``insample``, ``holdout``,
-    ``forecast``, ``walkforward`` and ``recursive`` (prediction rows).
+
+def _dot(a: Column, b: Column) -> Column:
+    return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda total, x: total + x)
+
+
+def _products(values: Column, width: int, window=None) -> Column:
+    """Sums of products of an array's elements, as ``least_squares`` takes them."""
+    sums = [F.sum(F.get(values, F.lit(i)) * F.get(values, F.lit(j))) for i in range(width) for j in range(i, width)]
+    return F.array(*[F.coalesce(s.over(window) if window else s, F.lit(0.0)) for s in sums])
+
+
+def _differenced(value, d: Column, earlier) -> Column:
+    """A value less what its ``d``-th difference takes from the two before it."""
+    return F.when(d == 0, value).when(d == 1, value - earlier(1)).when(d == 2, value - 2 * earlier(1) + earlier(2))
+
+
+def _newest_first(column: str, most: int) -> Column:
+    return F.reverse(F.collect_list(column).over(_by_time().rowsBetween(-most, -1)))
+
+
+def _with_errors(rows: DataFrame) -> DataFrame:
+    """Add ``past_errors``, newest first, to rows of specs that use them."""
+    explained = F.concat(F.array(F.col("w"), F.lit(1.0)), F.slice("past", 1, ERROR_LAGS))
+    whole = F.col("w").isNotNull() & (F.size("past") >= ERROR_LAGS)
+    width = ERROR_LAGS + 2
+    fitted = (rows.withColumn("v", F.when(whole, explained))
+              .withColumn("products", _products(F.col("v"), width, _by_time().rowsBetween(Window.unboundedPreceding, -1)))
+              .withColumn("pairs", F.count("v").over(_by_time().rowsBetween(Window.unboundedPreceding, -1)))
+              .withColumn("long", least_squares("products")))
+    error = F.when(F.col("v").isNotNull() & (F.col("pairs") > width), F.col("w") - _dot(F.slice("v", 2, width), F.col("long.coef")))
+    return fitted.withColumn("error", error).withColumn("past_errors", _newest_first("error", MOST_LAGS)).drop(
+        "v", "products", "pairs", "long")
+
+
+class Panel:
+    """Series and specs laid out for regression; every result starts from rows stored once.
+
+    A pair of series and spec that cannot be fitted keeps one row in each
+    result, with status ``failed`` and the reason.
     """
-    rows = _with_x(rows).select("series_id", "spec_key", "ts", "y", "role", "x")
-    fn = _group_function(mode, h=h, refit_every=refit_every, z=z, max_iter=max_iter)
-    schema = MODEL_SCHEMA if mode == "fit" else PRED_SCHEMA
-    n_parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(n_parts, *KEYS).groupBy(*KEYS).applyInPandas(fn, schema)
+
+    def __init__(self, rows: DataFrame):
+        ship_package(rows.sparkSession)
+        x = F.col("x") if "x" in rows.columns else _no_numbers()
+        rows = store_for_session(rows.select(*KEYS, "ts", F.col("y").cast("double").alias("y"), "role", x.alias("x")), "panel")
+        boxed = rows.where(SPEC.boxcox & (F.col("role") == "train"))
+        positive = boxed.groupBy(*KEYS).agg(F.min("y").alias("least")).where("least > 0").select(*KEYS)
+        rows = rows.join(boxcox_lambda(boxed.join(positive, KEYS, "left_semi"), KEYS, "y"), KEYS, "left")
+        z = (F.when(SPEC.boxcox, F.when(F.col("y") > 0, boxcox_value(F.col("y"), F.col("lambda"))))
+             .when(SPEC.log, F.when(F.col("y") > 0, F.log("y"))).otherwise(F.col("y")))
+        rows = rows.withColumns({"z": z, "t": F.row_number().over(_by_time())})
+        before = lambda k: F.lag("z", k).over(_by_time())
+        moved = F.when(SPEC.d == 0, F.col("x")).otherwise(F.zip_with("x", F.lag("x", 1).over(_by_time()), lambda a, b: a - b))
+        twice = F.zip_with("moved", F.lag("moved", 1).over(_by_time()), lambda a, b: a - b)
+        rows = (rows.withColumns({"w": _differenced(F.col("z"), SPEC.d, before), "moved": moved,
+                                  "base": F.when(SPEC.d == 0, F.lit(0.0)).when(SPEC.d == 1, before(1)).otherwise(2 * before(1) - before(2)),
+                                  "step_back": F.col("z") - before(1)})
+                .withColumn("moved", F.when(SPEC.d == 2, twice).otherwise(F.col("moved")))
+                .withColumn("past", _newest_first("w", MOST_LAGS)))
+        plain = rows.where(SPEC.q == 0).withColumns({"error": F.lit(None).cast("double"), "past_errors": _no_numbers()})
+        rows = plain.unionByName(_with_errors(rows.where(SPEC.q > 0)))
+        lags = F.concat(F.slice("past", F.lit(1), SPEC.p), F.slice("past_errors", F.lit(1), SPEC.q))
+        fixed = F.concat(SPEC.fixed(F.col("t"), F.col("ts")), F.coalesce("moved", _no_numbers()))
+        rows = rows.withColumns({"lags": lags, "fixed": fixed, "outside": F.size("x")})
+        whole = (F.size("lags") == SPEC.p + SPEC.q) & F.col("w").isNotNull() & (F.size(F.coalesce("moved", _no_numbers())) == F.col("outside"))
+        self.rows = store_for_session(rows.withColumn("v", F.when(whole, F.concat(F.array("w"), "lags", "fixed")))
+                                      .drop("x", "moved"), "panel-design")
+
+    @cached_property
+    def width(self) -> int:
+        return max(2, self.rows.agg(F.max(F.size("v"))).first()[0] or 0)
+
+    @cached_property
+    def models(self) -> DataFrame:
+        """One row per series and spec, fitted on its training rows."""
+        train = F.col("role") == "train"
+        sums = self.rows.where(train).groupBy(*KEYS).agg(
+            _products(F.col("v"), self.width).alias("products"), F.count("v").cast("int").alias("n_obs"),
+            F.max("outside").alias("outside"), F.max("lambda").alias("boxcox_lambda"), F.avg("y").alias("train_mean"),
+            F.count("*").alias("n"), F.count("z").alias("valid"),
+            F.max_by(F.struct(F.concat(F.array("w"), "past").alias("recent"), F.array("z", "step_back").alias("levels"),
+                              F.concat(F.array(F.coalesce("error", F.lit(0.0))), "past_errors").alias("errors")), "ts").alias("state"))
+        fit = sums.withColumn("fit", least_squares("products"))
+        n, k = F.col("n_obs"), F.col("fit.rank")
+        reason = (F.when((SPEC.p > MOST_LAGS) | (SPEC.q > MOST_LAGS) | (SPEC.d > 2), "order above the supported one")
+                  .when(F.col("valid") < F.col("n"), "a log or Box-Cox transform needs positive values")
+                  .when(n <= k + 1, F.concat(F.lit("too few rows: "), n.cast("string"))))
+        size = F.size("terms")
+        loglik = -n / 2 * (F.log(2 * math.pi * F.col("fit.sse") / n) + 1)
+        fit = fit.withColumns({"error": F.coalesce(reason, F.lit("")), "terms": SPEC.terms(F.col("outside"))})
+        ok = F.col("error") == ""
+        fit = fit.withColumns({"status": F.when(ok, "ok").otherwise("failed"), "loglik": F.when(ok, loglik),
+                               "coef": F.when(ok, F.slice("fit.coef", F.lit(1), size)),
+                               "sigma2": F.when(ok, F.col("fit.sse") / (n - k))})
+        spread = F.transform(F.slice("fit.unit_variance", F.lit(1), size), lambda v: F.sqrt(v * F.col("sigma2")))
+        return store_for_session(fit.withColumns({
+            "coef_se": F.when(ok, spread), "aic": 2.0 * (k + 1) - 2 * F.col("loglik"),
+            "bic": F.log(n) * (k + 1) - 2 * F.col("loglik")}).drop("products", "fit", "n", "valid"), "panel-models")
+
+    def _predictions(self, rows: DataFrame) -> DataFrame:
+        """Bring ``mean`` and ``se`` of transformed values back to the series' scale, and add what failed."""
+        scale = lambda z: (F.when(SPEC.boxcox, inverse_boxcox(z, F.col("boxcox_lambda"))).when(SPEC.log, F.exp(z)).otherwise(z))
+        known = rows.select(*KEYS, "ts", "role", F.col("step").cast("int").alias("step"), "y", scale(F.col("mean")).alias("yhat"), "se",
+                            scale(F.col("mean") - Z95 * F.col("se")).alias("lower"), scale(F.col("mean") + Z95 * F.col("se")).alias("upper"),
+                            "train_mean", "aic", "status", "error")
+        failed = self.models.where("status <> 'ok'").select(*KEYS, "status", "error")
+        return known.unionByName(failed, allowMissingColumns=True)
+
+    def _joined(self, rows: DataFrame, *columns: str) -> DataFrame:
+        fitted = self.models.where("status = 'ok'").select(*KEYS, "boxcox_lambda", "train_mean", "aic", "status", "error", *columns)
+        return rows.drop("error").join(fitted, KEYS)
+
+    def in_sample(self) -> DataFrame:
+        """One-step fitted values of all known rows under the training coefficients; null where lags are missing."""
+        rows = self._joined(self.rows.where("role <> 'future'"), "coef", "sigma2")
+        mean = F.col("base") + _dot(F.slice("v", F.lit(2), F.size("coef")), F.col("coef"))
+        return self._predictions(rows.withColumns({"mean": mean, "se": F.sqrt("sigma2"), "step": F.lit(0)}))
+
+    def walk_forward(self) -> DataFrame:
+        """One-step predictions of the test rows, each by coefficients fitted on all rows before it."""
+        earlier = _by_time().rowsBetween(Window.unboundedPreceding, -1)
+        rows = (self.rows.where("role <> 'future'")
+                .withColumns({"products": _products(F.col("v"), self.width, earlier), "pairs": F.count("v").over(earlier)})
+                .where("role = 'test'").withColumn("fit", least_squares("products")))
+        mean = F.col("base") + _dot(F.concat("lags", "fixed"), F.slice("fit.coef", F.lit(1), F.size("lags") + F.size("fixed")))
+        freedom = F.col("pairs") - F.col("fit.rank")
+        return self._predictions(self._joined(rows).withColumns({
+            "mean": F.when(freedom > 0, mean), "se": F.when(freedom > 0, F.sqrt(F.col("fit.sse") / freedom)), "step": F.lit(1)}))
+
+    def ahead(self, role: str) -> DataFrame:
+        """All ``test`` or ``future`` rows forecast at once from the end of the training rows.
+
+        Feeding a model its own predictions gives the same path, also if it is
+        refitted on them: they lie on the fitted plane and do not move it.
+        """
+        rows = self._joined(self.rows.where(F.col("role") == role), "coef", "sigma2", "state")
+        lagged = SPEC.p + SPEC.q
+        known = _dot(F.col("fixed"), F.slice("coef", lagged + 1, F.size("fixed")))
+        step = F.struct("ts", "role", "y", known.alias("known"))
+        paths = rows.groupBy(*KEYS).agg(
+            F.array_sort(F.collect_list(step)).alias("steps"),
+            *[F.first(c).alias(c) for c in ("coef", "sigma2", "state", "boxcox_lambda", "train_mean", "aic", "status", "error")])
+        path = forecast_path(F.slice("coef", F.lit(1), SPEC.p), F.slice("coef", SPEC.p + 1, SPEC.q), F.col("state.recent"),
+                             F.col("state.errors"), F.transform("steps", lambda s: s["known"]), F.col("state.levels"), SPEC.d)
+        each = paths.withColumn("path", path).select("*", F.posexplode(F.arrays_zip("steps", "path.mean", "path.unit_se")).alias("at", "one"))
+        return self._predictions(each.select(
+            *KEYS, "boxcox_lambda", "train_mean", "aic", "status", "error", "one.steps.*", (F.col("at") + 1).alias("step"),
+            F.col("one.mean").alias("mean"), (F.col("one.unit_se") * F.sqrt("sigma2")).alias("se")))
 
 
 def scores(pred: DataFrame) -> DataFrame:
@@ -102,157 +273,10 @@ def scores(pred: DataFrame) -> DataFrame:
     g = pred.groupBy(*KEYS).agg(F.count(e).alias("n_test"), F.sqrt(F.avg(e * e)).alias("rmse"),
                                 F.avg(sm).alias("smape"), F.avg(F.abs(e)).alias("mae"),
                                 F.first("train_mean").alias("_tm"), F.max("aic").alias("aic"),
-                                F.max("fit_seconds").alias("cv_time"), F.max("status").alias("status"),
-                                F.max("error").alias("error"))
+                                F.max("status").alias("status"), F.max("error").alias("error"))
     return g.select(*KEYS, F.col("n_test").cast("bigint").alias("n_test"), "aic", "rmse",
                     F.try_divide(F.lit(100.0) * F.col("rmse"), F.col("_tm")).alias("rmse_pc"),
-                    "smape", "mae", "cv_time", "status", "error")
-
-
-# ------------------------------------------------------------------ Python side
-
-def _design(pdf: pd.DataFrame, spec: arima.Spec):
-    """Dates, values, roles and the pre-differencing regressors of every row."""
-    pdf = pdf.sort_values("ts", kind="mergesort").reset_index(drop=True)
-    ts = pd.to_datetime(pdf["ts"])
-    weekdays = ts.dt.weekday.to_numpy()
-    dom = ts.dt.day.to_numpy()
-    xs = [np.asarray(v, dtype=float) if v is not None else np.zeros(0) for v in pdf["x"]]
-    width = max((len(v) for v in xs), default=0)
-    extra = np.vstack([v if len(v) == width else np.full(width, np.nan) for v in xs]) if width \
-        else np.zeros((len(pdf), 0))
-    x_all, _ = arima.exog_matrix(len(pdf), spec, weekdays, dom, extra)
-    return pdf, weekdays, dom, extra, x_all
-
-
-def _bands(spec: arima.Spec, fit: arima.Fit, mean: np.ndarray, se: np.ndarray, z: float):
-    yhat = arima.inverse_transform(mean, spec, fit.lam)
-    lo = arima.inverse_transform(mean - z * se, spec, fit.lam)
-    hi = arima.inverse_transform(mean + z * se, spec, fit.lam)
-    return yhat, lo, hi
-
-
-def _fit(y, spec, weekdays, dom, extra, max_iter, init=None) -> arima.Fit:
-    return arima.fit_arima(y, spec, weekdays, dom, extra if extra.shape[1] else None, max_iter=max_iter,
-                           init=init)
-
-
-def _normal_two_sided_p(zs: np.ndarray) -> list:
-    return [float(math.erfc(abs(v) / math.sqrt(2.0))) if np.isfinite(v) else None for v in zs]
-
-
-def _model_row(sid, key, fit: arima.Fit | None, err: str = "") -> pd.DataFrame:
-    if fit is None:
-        return pd.DataFrame({"series_id": [sid], "spec_key": [key], "terms": [[]], "coef": [[]], "coef_se": [[]],
-                             "p_values": [[]], "sigma2": [None], "loglik": [None], "aic": [None], "bic": [None],
-                             "n_obs": [0], "boxcox_lambda": [None], "status": ["failed"], "error": [err[:500]]})
-    with np.errstate(divide="ignore", invalid="ignore"):
-        zs = np.where(fit.coef_se > 0, fit.coef / fit.coef_se, np.nan)
-    return pd.DataFrame({"series_id": [sid], "spec_key": [key], "terms": [list(fit.terms)],
-                         "coef": [[float(v) for v in fit.coef]],
-                         "coef_se": [[float(v) if np.isfinite(v) else None for v in fit.coef_se]],
-                         "p_values": [_normal_two_sided_p(zs)], "sigma2": [fit.sigma2], "loglik": [fit.loglik],
-                         "aic": [fit.aic], "bic": [fit.bic], "n_obs": [fit.n_obs],
-                         "boxcox_lambda": [fit.lam], "status": ["ok"], "error": [""]})
-
-
-def _pred_frame(sid, key, pdf, idx, step, y, yhat, se, lo, hi, train_mean, aic, secs) -> pd.DataFrame:
-    n = len(idx)
-    return pd.DataFrame({"series_id": [sid] * n, "spec_key": [key] * n, "ts": pdf["ts"].to_numpy()[idx],
-                         "role": pdf["role"].to_numpy()[idx], "step": np.asarray(step, dtype="int32"),
-                         "y": y, "yhat": yhat, "se": se, "lower": lo, "upper": hi,
-                         "train_mean": [train_mean] * n, "aic": [aic] * n, "fit_seconds": [secs] * n,
-                         "status": ["ok"] * n, "error": [""] * n})
-
-
-def _failed_pred(sid, key, err: str) -> pd.DataFrame:
-    return pd.DataFrame({"series_id": [sid], "spec_key": [key], "ts": [None], "role": [None], "step": [None],
-                         "y": [None], "yhat": [None], "se": [None], "lower": [None], "upper": [None],
-                         "train_mean": [None], "aic": [None], "fit_seconds": [None], "status": ["failed"],
-                         "error": [err[:500]]}).astype({"step": "Int32"})
-
-
-def _group_function(mode: str, *, h: int, refit_every: int, z: float, max_iter: int):
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        sid, key = pdf["series_id"].iloc[0], pdf["spec_key"].iloc[0]
-        try:
-            spec = parse_spec_key(key)
-            pdf, wd, dom, extra, x_all = _design(pdf, spec)
-            return _run_mode(mode, sid, key, spec, pdf, wd, dom, extra, x_all, h, refit_every, z, max_iter)
-        except (ValueError, np.linalg.LinAlgError, FloatingPointError) as exc:
-            return _model_row(sid, key, None, str(exc)) if mode == "fit" else _failed_pred(sid, key, str(exc))
-    return run
-
-
-def _run_mode(mode, sid, key, spec, pdf, wd, dom, extra, x_all, h, refit_every, z, max_iter):
-    role = pdf["role"].to_numpy()
-    y = pdf["y"].to_numpy(dtype=float)
-    tr = np.flatnonzero(role == "train")
-    te = np.flatnonzero(role == "test")
-    fu = np.flatnonzero(role == "future")
-    if len(tr) == 0:
-        raise ValueError("no training rows")
-    n_tr = len(tr)
-    train_mean = float(np.mean(y[:n_tr]))
-    start = time.perf_counter()
-    fit = _fit(y[:n_tr], spec, wd[:n_tr], dom[:n_tr], extra[:n_tr], max_iter)
-    if mode == "fit":
-        return _model_row(sid, key, fit)
-    if mode == "insample":
-        known = np.concatenate([tr, te])
-        mean, se = arima.one_step_path(fit, y[known], x_all[known], n_tr)
-        yhat, lo, hi = _bands(spec, fit, mean, se, z)
-        return _pred_frame(sid, key, pdf, known, np.zeros(len(known)), y[known], yhat, se, lo, hi,
-                           train_mean, fit.aic, time.perf_counter() - start)
-    if mode in ("holdout", "forecast"):
-        idx = te if mode == "holdout" else fu
-        if len(idx) == 0:
-            raise ValueError("nothing to forecast")
-        mean, se = arima.forecast(fit, y[:n_tr], x_all[:n_tr], x_all[idx], len(idx))
-        yhat, lo, hi = _bands(spec, fit, mean, se, z)
-        return _pred_frame(sid, key, pdf, idx, np.arange(1, len(idx) + 1), y[idx], yhat, se, lo, hi,
-                           train_mean, fit.aic, time.perf_counter() - start)
-    if mode in ("walkforward", "recursive"):
-        return _walk(mode, sid, key, spec, pdf, y, wd, dom, extra, x_all, n_tr, te, fit, refit_every, z,
-                     max_iter, train_mean, start)
-    raise ValueError(f"unknown mode {mode}")
-
-
-def _walk(mode, sid, key, spec, pdf, y, wd, dom, extra, x_all, n_tr, te, fit, refit_every, z, max_iter,
-          train_mean, start):
-    """Step through the test rows in blocks of ``refit_every``.
-
-    Walk-forward: each block is predicted one step at a time from the actual
-    values before it, with the coefficients refitted (warm-started) at the
-    block start on all rows seen so far.  Recursive: the model is fed its own
-    predictions instead of the actual values; a block is a multi-step
-    forecast, and ``refit_every = 0`` means one forecast over the whole test part.
-    """
-    n_all = n_tr + len(te)
-    block = refit_every if refit_every > 0 else max(len(te), 1)
-    feed = y[:n_all].copy()
-    out_se, yhat, lo, hi = (np.full(len(te), np.nan) for _ in range(4))
-    steps = np.zeros(len(te))
-    s = n_tr
-    while s < n_all:
-        e = min(s + block, n_all)
-        if s > n_tr:
-            fit = _fit(feed[:s], spec, wd[:s], dom[:s], extra[:s], 2, init=fit.coef)
-        if mode == "walkforward":
-            mean, se = arima.one_step_path(fit, feed[:e], x_all[:e], s)
-            mean, se = mean[s:e], se[s:e]
-            steps[s - n_tr:e - n_tr] = 1
-        else:
-            mean, se = arima.forecast(fit, feed[:s], x_all[:s], x_all[s:e], e - s)
-            steps[s - n_tr:e - n_tr] = np.arange(1, e - s + 1)
-            feed[s:e] = arima.inverse_transform(mean, spec, fit.lam)
-        # Each block returns to the series' scale by its own fit: a refit may change the transform.
-        at = slice(s - n_tr, e - n_tr)
-        out_se[at] = se
-        yhat[at], lo[at], hi[at] = _bands(spec, fit, mean, se, z)
-        s = e
-    return _pred_frame(sid, key, pdf, te, steps, y[te], yhat, out_se, lo, hi, train_mean, fit.aic,
-                       time.perf_counter() - start)
+                    "smape", "mae", "status", "error")
 
 
 def save_models(models: DataFrame, path: str, origin: str) -> None:
