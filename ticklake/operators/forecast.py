@@ -112,11 +112,12 @@ class SpecColumns:
 SPEC = SpecColumns()
 
 
-def _dot(a: Column, b: Column) -> Column:
+def dot(a: Column, b: Column) -> Column:
+    """Inner product of two arrays; null if one is longer."""
     return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda total, x: total + x)
 
 
-def _products(values: Column, width: int, window=None) -> Column:
+def products(values: Column, width: int, window=None) -> Column:
     """Sums of products of an array's elements, as ``least_squares`` takes them."""
     sums = [F.sum(F.get(values, F.lit(i)) * F.get(values, F.lit(j))) for i in range(width) for j in range(i, width)]
     return F.array(*[F.coalesce(s.over(window) if window else s, F.lit(0.0)) for s in sums])
@@ -137,10 +138,10 @@ def _with_errors(rows: DataFrame) -> DataFrame:
     whole = F.col("w").isNotNull() & (F.size("past") >= ERROR_LAGS)
     width = ERROR_LAGS + 2
     fitted = (rows.withColumn("v", F.when(whole, explained))
-              .withColumn("products", _products(F.col("v"), width, _by_time().rowsBetween(Window.unboundedPreceding, -1)))
+              .withColumn("products", products(F.col("v"), width, _by_time().rowsBetween(Window.unboundedPreceding, -1)))
               .withColumn("pairs", F.count("v").over(_by_time().rowsBetween(Window.unboundedPreceding, -1)))
               .withColumn("long", least_squares("products")))
-    error = F.when(F.col("v").isNotNull() & (F.col("pairs") > width), F.col("w") - _dot(F.slice("v", 2, width), F.col("long.coef")))
+    error = F.when(F.col("v").isNotNull() & (F.col("pairs") > width), F.col("w") - dot(F.slice("v", 2, width), F.col("long.coef")))
     return fitted.withColumn("error", error).withColumn("past_errors", _newest_first("error", MOST_LAGS)).drop(
         "v", "products", "pairs", "long")
 
@@ -188,7 +189,7 @@ class Panel:
         """One row per series and spec, fitted on its training rows."""
         train = F.col("role") == "train"
         sums = self.rows.where(train).groupBy(*KEYS).agg(
-            _products(F.col("v"), self.width).alias("products"), F.count("v").cast("int").alias("n_obs"),
+            products(F.col("v"), self.width).alias("products"), F.count("v").cast("int").alias("n_obs"),
             F.max("outside").alias("outside"), F.max("lambda").alias("boxcox_lambda"), F.avg("y").alias("train_mean"),
             F.count("*").alias("n"), F.count("z").alias("valid"),
             F.max_by(F.struct(F.concat(F.array("w"), "past").alias("recent"), F.array("z", "step_back").alias("levels"),
@@ -226,16 +227,16 @@ class Panel:
     def in_sample(self) -> DataFrame:
         """One-step fitted values of all known rows under the training coefficients; null where lags are missing."""
         rows = self._joined(self.rows.where("role <> 'future'"), "coef", "sigma2")
-        mean = F.col("base") + _dot(F.slice("v", F.lit(2), F.size("coef")), F.col("coef"))
+        mean = F.col("base") + dot(F.slice("v", F.lit(2), F.size("coef")), F.col("coef"))
         return self._predictions(rows.withColumns({"mean": mean, "se": F.sqrt("sigma2"), "step": F.lit(0)}))
 
     def walk_forward(self) -> DataFrame:
         """One-step predictions of the test rows, each by coefficients fitted on all rows before it."""
         earlier = _by_time().rowsBetween(Window.unboundedPreceding, -1)
         rows = (self.rows.where("role <> 'future'")
-                .withColumns({"products": _products(F.col("v"), self.width, earlier), "pairs": F.count("v").over(earlier)})
+                .withColumns({"products": products(F.col("v"), self.width, earlier), "pairs": F.count("v").over(earlier)})
                 .where("role = 'test'").withColumn("fit", least_squares("products")))
-        mean = F.col("base") + _dot(F.concat("lags", "fixed"), F.slice("fit.coef", F.lit(1), F.size("lags") + F.size("fixed")))
+        mean = F.col("base") + dot(F.concat("lags", "fixed"), F.slice("fit.coef", F.lit(1), F.size("lags") + F.size("fixed")))
         freedom = F.col("pairs") - F.col("fit.rank")
         return self._predictions(self._joined(rows).withColumns({
             "mean": F.when(freedom > 0, mean), "se": F.when(freedom > 0, F.sqrt(F.col("fit.sse") / freedom)), "step": F.lit(1)}))
@@ -248,7 +249,7 @@ class Panel:
         """
         rows = self._joined(self.rows.where(F.col("role") == role), "coef", "sigma2", "state")
         lagged = SPEC.p + SPEC.q
-        known = _dot(F.col("fixed"), F.slice("coef", lagged + 1, F.size("fixed")))
+        known = dot(F.col("fixed"), F.slice("coef", lagged + 1, F.size("fixed")))
         step = F.struct("ts", "role", "y", known.alias("known"))
         paths = rows.groupBy(*KEYS).agg(
             F.array_sort(F.collect_list(step)).alias("steps"),

@@ -9,24 +9,21 @@ fits, so the work is series x specs x rows and spreads over series and specs.
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from ticklake.functions import stepwise, structural
 from ticklake.operators import calendar as cal_ops
+from ticklake.operators import components
 from ticklake.operators import forecast as fc
 from ticklake.operators import selection as sel
 from ticklake.plans.common import HISTORY_START, HORIZON_END, clean_daily, equity_calendar, table
 from ticklake.plans.rates import EXOG_KINDS, rate_panel
-from ticklake.plans.ledgers import PENDING_GRID
+from ticklake.plans.ledgers import PENDING_GRID, normalized, record_scores, recorded_lines
 from ticklake.session import store_for_session, work_dir
 
 H = 20
 TRAIN_FRACTION = 0.8
-REFIT_EVERY = 1
 
 
 def _key(p, d, q, trend="n", date=False, fourier=(), boxcox=False, log=False) -> str:
@@ -50,6 +47,8 @@ FORECAST_SPEC = _key(1, 1, 0, "c")
 REGRESSOR_SPEC = _key(1, 1, 0, "c")
 # The region whose rates serve as regressors: at most three series, however many regions publish.
 RATE_REGION = "AA1"
+#: Share of a series' sessions that a regressor must cover to be used.
+LEAST_COVER = 0.8
 OHLC_FIELDS = ["open", "high", "low", "close"]
 
 
@@ -67,32 +66,32 @@ def _future_rows(spark: SparkSession, data_dir: str, rows: DataFrame, h: int) ->
     return fut.select("series_id", "ts", F.lit(None).cast("double").alias("y"), F.lit("future").alias("role"))
 
 
-def fitted_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = fc.attach_specs(fc.with_roles(close_rows(spark, data_dir), ["series_id"], "ts", None), FIT_SPECS)
-    return fc.run_grouped(rows, "fit")
+def _whole_history(spark: SparkSession, data_dir: str) -> fc.Panel:
+    return fc.Panel(fc.attach_specs(fc.with_roles(close_rows(spark, data_dir), ["series_id"], "ts", None), FIT_SPECS))
 
 
 def fit_arima(spark: SparkSession, data_dir: str) -> DataFrame:
     """One model row per symbol and spec fitted on the whole close history."""
-    return fitted_models(spark, data_dir)
+    return _whole_history(spark, data_dir).models.select(
+        "series_id", "spec_key", "terms", "coef", "coef_se", "sigma2", "loglik", "aic", "bic", "n_obs", "boxcox_lambda",
+        "status", "error")
 
 
 def model_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per model term: coefficient, standard error, z and p-value, with the model's fit statistics."""
-    m = fitted_models(spark, data_dir).where(F.col("status") == "ok")
-    terms = F.arrays_zip(F.col("terms").alias("term"), F.col("coef").alias("coef"),
-                         F.col("coef_se").alias("std_err"), F.col("p_values").alias("p_value"))
-    out = m.select("series_id", "spec_key", F.posexplode(terms).alias("pos", "_t"), "sigma2", "loglik", "aic",
-                   "bic", "n_obs")
-    return out.select("series_id", "spec_key", F.col("pos").cast("int").alias("term_no"), "_t.term", "_t.coef",
-                      "_t.std_err", F.try_divide(F.col("_t.coef"), F.col("_t.std_err")).alias("z"), "_t.p_value",
-                      "sigma2", "loglik", "aic", "bic", "n_obs")
+    """One row per model term: coefficient, standard error and z, with the model's fit statistics.
+
+    A model without terms, and one that could not be fitted, has one row; the latter says why.
+    """
+    terms = F.arrays_zip(F.col("terms").alias("term"), F.col("coef").alias("coef"), F.col("coef_se").alias("std_err"))
+    one = fit_arima(spark, data_dir).withColumn("_terms", F.when(F.col("status") == "ok", terms))
+    return one.select("*", F.posexplode_outer("_terms").alias("term_no", "_t")).select(
+        "series_id", "spec_key", "term_no", "_t.term", "_t.coef", "_t.std_err",
+        F.try_divide(F.col("_t.coef"), F.col("_t.std_err")).alias("z"), "sigma2", "loglik", "aic", "bic", "n_obs", "status", "error")
 
 
 def predict_in_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-step fitted values with 95% bands for every history row, coefficients fixed after one fit."""
-    rows = fc.attach_specs(fc.with_roles(close_rows(spark, data_dir), ["series_id"], "ts", None), FIT_SPECS)
-    return fc.run_grouped(rows, "insample").select(
+    return _whole_history(spark, data_dir).in_sample().select(
         "series_id", "spec_key", "ts", "y", "yhat", "se", "lower", "upper", "status", "error")
 
 
@@ -102,8 +101,7 @@ def _split_rows(spark: SparkSession, data_dir: str, specs: list[str]) -> DataFra
 
 def holdout_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit on the first 80% of each series, forecast the rest in one go, and score it per spec."""
-    pred = fc.run_grouped(_split_rows(spark, data_dir, FIT_SPECS), "holdout")
-    return fc.scores(pred)
+    return fc.scores(fc.Panel(_split_rows(spark, data_dir, FIT_SPECS)).ahead("test"))
 
 
 def arima_forecast(spark: SparkSession, data_dir: str, h: int = H) -> DataFrame:
@@ -113,14 +111,13 @@ def arima_forecast(spark: SparkSession, data_dir: str, h: int = H) -> DataFrame:
     """
     hist = close_rows(spark, data_dir).withColumn("role", F.lit("train"))
     rows = fc.attach_specs(hist.unionByName(_future_rows(spark, data_dir, hist, h)), [FORECAST_SPEC])
-    return fc.run_grouped(rows, "forecast", h=h).select(
+    return fc.Panel(rows).ahead("future").select(
         "series_id", "spec_key", "step", "ts", "yhat", "se", "lower", "upper", "status", "error")
 
 
-def recursive_forecast(spark: SparkSession, data_dir: str, refit_every: int = REFIT_EVERY) -> DataFrame:
-    """Walk over the test part feeding the model its own predictions, refitting every ``refit_every`` rows."""
-    rows = _split_rows(spark, data_dir, [FORECAST_SPEC])
-    return fc.run_grouped(rows, "recursive", refit_every=refit_every).select(
+def recursive_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Walk over the test part feeding the model its own predictions."""
+    return fc.Panel(_split_rows(spark, data_dir, [FORECAST_SPEC])).ahead("test").select(
         "series_id", "spec_key", "ts", "step", "y", "yhat", "lower", "upper", "status", "error")
 
 
@@ -152,83 +149,49 @@ def ledger_series(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("series_key", F.col("series_key").alias("series_id"), "ts", "y"))
 
 
-def _walk_forward_scores(spark: SparkSession, data_dir: str, refit_every: int = REFIT_EVERY) -> DataFrame:
-    """Walk-forward scores of every pending spec of every ledger, stored once as several results read them.
+def _pending(lines: DataFrame, grid: dict) -> DataFrame:
+    """``series_id, spec_key`` of the grid's specs without a score and of a ledger's own specs that wait for one."""
+    current = sel.current_ledger(lines)
+    fresh = sel.classify_pending(lines.select("series_key"), sel.spec_grid_rows(**grid), current).where("pending")
+    waiting = current.where(~F.col("scored")).select("series_key", "spec_key")
+    return fresh.select("series_key", "spec_key").unionByName(waiting).distinct().withColumnRenamed("series_key", "series_id")
 
-    Pending are the grid's specs without a score and the ledger's own specs that wait for one.
-    """
-    norm = sel.normalize_ledger_lines(table(spark, data_dir, "score_ledgers"))
-    current = sel.current_ledger(norm)
-    grid = sel.spec_grid_rows(**PENDING_GRID)
-    pending = (sel.classify_pending(norm.select("series_key"), grid, current).where("pending")
-               .select("series_key", "spec_key")
-               .unionByName(current.where(~F.col("scored")).select("series_key", "spec_key")).distinct()
-               .withColumnRenamed("series_key", "series_id"))
+
+def _walk_forward_scores(spark: SparkSession, data_dir: str, pending: DataFrame) -> DataFrame:
     series = fc.with_roles(ledger_series(spark, data_dir).drop("series_key"), ["series_id"], "ts", TRAIN_FRACTION)
-    rows = series.join(pending, "series_id")
-    scored = fc.scores(fc.run_grouped(rows, "walkforward", refit_every=refit_every))
-    return store_for_session(scored, "walk-forward"), norm, current
+    return fc.scores(fc.Panel(series.join(pending, "series_id")).walk_forward())
 
 
-def walk_forward_pending_scores(spark: SparkSession, data_dir: str, refit_every: int = REFIT_EVERY) -> DataFrame:
+def walk_forward_pending_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Walk-forward scores (or failures) of every pending spec of every ledger, one row per pair."""
-    return _walk_forward_scores(spark, data_dir, refit_every)[0]
+    return _walk_forward_scores(spark, data_dir, _pending(normalized(spark, data_dir), PENDING_GRID))
 
 
-def walk_forward_grid_search(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+def walk_forward_grid_search(spark: SparkSession, data_dir: str, k: int = 10, root: str | None = None,
+                             grid: dict | None = None, batches: int = 1) -> DataFrame:
     """Score pending specs by walk-forward validation, record them in the ledger and keep the k best.
 
-    New scores become ledger lines after the existing ones (scored specs are
-    never refitted or overwritten); the result is each ledger's k lowest-RMSE
-    specs after the merge, marking those scored in this run.
+    The ledger is the landed lines with all scores recorded under ``root`` (a
+    fresh work folder if not given).  Ledgers are searched in ``batches``,
+    each recorded when it is done, so a stopped search goes on where it was and
+    a second one fits nothing.  A spec that cannot be fitted is recorded
+    without scores.  ``grid`` holds the ranges of ``selection.spec_grid_rows``.
+    The result is each ledger's k lowest-RMSE specs, marking those of this run.
     """
-    new, norm, _ = _walk_forward_scores(spark, data_dir)
-    new = new.where(F.col("status") == "ok")
-    base = norm.groupBy("series_key").agg(F.max("line_no").alias("_max"))
-    w = Window.partitionBy("series_id").orderBy("spec_key")
-    lines = (new.withColumn("_r", F.row_number().over(w)).join(base, new["series_id"] == base["series_key"])
-             .select("series_key", (F.col("_max") + F.col("_r")).cast("int").alias("line_no"), "spec_key",
-                     F.lit(True).alias("scored"), "aic", "rmse", "rmse_pc", "smape", "cv_time"))
-    merged = sel.current_ledger(norm.unionByName(lines, allowMissingColumns=True))
-    first_new = lines.groupBy("series_key").agg(F.min("line_no").alias("_first_new"))
-    top = sel.top_models(merged.join(first_new, "series_key", "left")
-                         .withColumn("_new", F.col("kept_line") >= F.col("_first_new")), k)
-    flags = merged.join(first_new, "series_key", "left").select(
-        "series_key", "spec_key", F.coalesce(F.col("kept_line") >= F.col("_first_new"), F.lit(False))
-        .alias("new"), "rmse_pc", "smape")
-    return top.join(flags, ["series_key", "spec_key"], "left").select(
-        "series_key", "rank", "spec_key", "rmse", "rmse_pc", "smape", "aic", "new")
-
-
-def auto_arima_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stepwise AIC search of (p, d, q) and the constant per symbol, emitted as a ledger row."""
-    rows = close_rows(spark, data_dir)
-
-    def search(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("ts")
-        sid = pdf["series_id"].iloc[0]
-        try:
-            spec, fit, n_fits = stepwise.search(pdf["y"].to_numpy(dtype=float))
-        except (ValueError, np.linalg.LinAlgError) as exc:
-            return pd.DataFrame({"series_id": [sid], "p": [None], "d": [None], "q": [None], "trend": [None],
-                                 "aic": [None], "n_fits": [0], "status": ["failed"], "error": [str(exc)[:500]]})
-        return pd.DataFrame({"series_id": [sid], "p": [spec.p], "d": [spec.d], "q": [spec.q], "trend": [spec.trend],
-                             "aic": [fit.aic], "n_fits": [n_fits], "status": ["ok"], "error": [""]})
-
-    schema = ("series_id string, p int, d int, q int, trend string, aic double, n_fits int, status string, "
-              "error string")
-    n_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    found = rows.repartition(n_parts, "series_id").groupBy("series_id").applyInPandas(search, schema)
-    intercept = F.col("trend") != "n"
-    empty_terms = F.array().cast("array<struct<m:int,k:int>>")
-    return found.select(
-        "series_id", F.lit(1).alias("model"), F.format_string("(%d, %d, %d)", "p", "d", "q").alias("arima_order"),
-        "p", "d", "q", (F.col("p") + F.col("d") + F.col("q")).alias("mod_order"), "trend",
-        intercept.alias("intercept"), F.lit(False).alias("date_features"), F.lit(False).alias("fourier"),
-        F.lit(False).alias("boxcox"), F.lit(False).alias("log"), F.lit(False).alias("scored"),
-        sel.spec_key(F.col("p"), F.col("d"), F.col("q"), F.col("trend"), intercept, F.lit(False), empty_terms,
-                     F.lit(False), F.lit(False)).alias("spec_key"),
-        "aic", "n_fits", "status", "error")
+    path = f"{root or work_dir(spark, 'score-ledger')}/scores"
+    before = sel.current_ledger(recorded_lines(spark, data_dir, path)).where("scored").select(
+        "series_key", "spec_key", F.lit(False).alias("new"))
+    before = store_for_session(before, "scored-before")
+    for batch in range(batches):
+        lines = recorded_lines(spark, data_dir, path)
+        pending = _pending(lines, grid or PENDING_GRID).where(F.pmod(F.xxhash64("series_id"), F.lit(batches)) == batch)
+        pending = store_for_session(pending, "pending-specs")
+        if not pending.isEmpty():
+            record_scores(_walk_forward_scores(spark, data_dir, pending), lines, path)
+    current = sel.current_ledger(recorded_lines(spark, data_dir, path))
+    return (sel.top_models(current, k).join(current.select("series_key", "spec_key", "rmse_pc", "smape"), ["series_key", "spec_key"])
+            .join(before, ["series_key", "spec_key"], "left")
+            .select("series_key", "rank", "spec_key", "rmse", "rmse_pc", "smape", "aic", F.coalesce("new", F.lit(True)).alias("new")))
 
 
 # ------------------------------------------------------------------ multi-series forecasts
@@ -250,7 +213,7 @@ def _regressor_values(spark: SparkSession, data_dir: str, h: int, region: str) -
              .join(sessions, "ts"))
     hist = vol.unionByName(rates).withColumn("role", F.lit("train"))
     rows = fc.attach_specs(hist.unionByName(_future_rows(spark, data_dir, hist, h)), [REGRESSOR_SPEC])
-    pred = fc.run_grouped(rows, "forecast", h=h).where(F.col("status") == "ok")
+    pred = fc.Panel(rows).ahead("future").where(F.col("status") == "ok")
     return (hist.select(F.col("series_id").alias("reg_id"), "ts", F.col("y").alias("value"),
                         F.lit(False).alias("forecast"))
             .unionByName(pred.select(F.col("series_id").alias("reg_id"), "ts", F.col("yhat").alias("value"),
@@ -262,104 +225,93 @@ def two_stage_forecast(spark: SparkSession, data_dir: str, h: int = H, root: str
     """Forecast regressors, add option-expiry flags, then forecast each close with them.
 
     Stage one forecasts every regressor series h sessions ahead.  Stage two
-    fits a regression with ARIMA errors of the close on the regressors and
-    the Monday/Wednesday/Friday expiry flag over the shared history, and
-    forecasts with the stage-one forecasts and the known future flags.  The
-    bands ignore the regressors' own forecast error.  Stage one's output is
-    written to a fresh folder under the shared checkpoint root (or ``root``)
-    and stage two reads it back, so the regressor fits run once.
+    explains each close by the regressors and the Monday/Wednesday/Friday
+    expiry flag, and forecasts with the stage-one forecasts and the known
+    future flags.  The bands ignore the regressors' own forecast error.
+
+    All closes count.  A regressor that covers less than ``LEAST_COVER`` of a
+    series' sessions is left out for that series, and named in ``left_out``;
+    of the others, missing days take the value before (at the start, the
+    first one).  Stage one's output is stored under ``root`` (a fresh work
+    folder if not given), and stage two reads it back.
     """
     path = f"{root or work_dir(spark, 'two-stage')}/regressors"
     _regressor_values(spark, data_dir, h, region).write.mode("overwrite").parquet(path)
-    regs = spark.read.parquet(path)
+    regressors = spark.read.parquet(path)
     target = close_rows(spark, data_dir).withColumn("role", F.lit("train"))
-    target = target.unionByName(_future_rows(spark, data_dir, target, h))
-    rate_ids = regs.where(~F.col("reg_id").startswith("volume|"))
-    own = target.join(regs.withColumn("series_id", F.substring_index("reg_id", "|", -1))
-                      .where(F.col("reg_id").startswith("volume|")), ["series_id", "ts"])
-    shared = target.join(rate_ids, "ts")
-    long = own.unionByName(shared)
-    n_regs = F.max("_n").over(Window.partitionBy("series_id"))
-    wide = (long.groupBy("series_id", "ts", "y", "role")
-            .agg(F.sort_array(F.collect_list(F.struct("reg_id", "value"))).alias("_r"),
-                 F.count(F.lit(1)).alias("_n"))
-            .withColumn("_full", F.col("_n") == n_regs).where("_full"))
+    target = store_for_session(target.unionByName(_future_rows(spark, data_dir, target, h)), "two-stage-target")
+    filled, cover = covering_regressors(target, regressors)
     flags = cal_ops.option_expiry_flags(equity_calendar(spark, data_dir, end=HORIZON_END), HISTORY_START,
                                         HORIZON_END).select(F.col("date").alias("ts"), "flag")
-    wide = wide.join(F.broadcast(flags), "ts", "left")
-    x = F.concat(F.transform("_r", lambda s: s["value"]), F.array(F.coalesce("flag", F.lit(0)).cast("double")))
-    rows = fc.attach_specs(wide.select("series_id", "ts", "y", "role", x.alias("x"),
-                                       F.transform("_r", lambda s: s["reg_id"]).alias("_names")),
-                           [FORECAST_SPEC])
-    names = rows.where(F.col("role") == "train").groupBy("series_id").agg(
-        F.concat(F.first("_names"), F.array(F.lit("option_expiry"))).alias("regressors"))
-    p = fc.run_grouped(rows.drop("_names"), "forecast", h=h)
-    return (p.join(names, "series_id", "left")
-            .select("series_id", "step", "ts", "yhat", "lower", "upper", "regressors", "status", "error"))
+    x = F.concat(F.coalesce("values", F.array().cast("array<double>")), F.array(F.coalesce("flag", F.lit(0)).cast("double")))
+    rows = target.join(filled, ["series_id", "ts"], "left").join(F.broadcast(flags), "ts", "left")
+    found = fc.Panel(fc.attach_specs(rows.select("series_id", "ts", "y", "role", x.alias("x")), [FORECAST_SPEC])).ahead("future")
+    return (found.join(cover, "series_id", "left")
+            .select("series_id", "step", "ts", "yhat", "lower", "upper",
+                    F.concat(F.coalesce("used", F.array().cast("array<string>")), F.array(F.lit("option_expiry"))).alias("regressors"),
+                    F.coalesce("left_out", F.array().cast("array<string>")).alias("left_out"), "status", "error"))
+
+
+def covering_regressors(target: DataFrame, regressors: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Regressor ``values`` for every row of ``target``, and which were ``used`` or ``left_out`` by series.
+
+    A regressor named ``kind|series`` belongs to that series alone, others to all.
+    """
+    count = target.groupBy("series_id").agg(F.count("*").alias("n"))
+    own = F.col("reg_id").contains("|")
+    known = regressors.select("reg_id", "ts", "value")
+    of_series = known.where(own).withColumn("series_id", F.substring_index("reg_id", "|", -1))
+    met = target.select("series_id", "ts").join(of_series, ["series_id", "ts"]).unionByName(
+        target.select("series_id", "ts").join(known.where(~own), "ts"), allowMissingColumns=True)
+    met = store_for_session(met, "met-regressors")
+    cover = met.groupBy("series_id", "reg_id").agg(F.count("*").alias("covered")).join(count, "series_id").withColumn(
+        "enough", F.col("covered") >= LEAST_COVER * F.col("n"))
+    chosen = cover.where("enough").select("series_id", "reg_id")
+    by_time = Window.partitionBy("series_id", "reg_id").orderBy("ts")
+    before = F.last("value", ignorenulls=True).over(by_time.rowsBetween(Window.unboundedPreceding, 0))
+    first = F.first("value", ignorenulls=True).over(by_time.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    filled = (target.select("series_id", "ts").join(chosen, "series_id").join(met, ["series_id", "reg_id", "ts"], "left")
+              .withColumn("value", F.coalesce(before, first)).groupBy("series_id", "ts")
+              .agg(F.transform(F.array_sort(F.collect_list(F.struct("reg_id", "value"))), lambda r: r["value"]).alias("values")))
+    names = lambda kept: F.array_sort(F.collect_list(F.when(F.col("enough") == kept, F.col("reg_id"))))
+    return filled, cover.groupBy("series_id").agg(names(True).alias("used"), names(False).alias("left_out"))
 
 
 def forecast_ohlc(spark: SparkSession, data_dir: str, h: int = H) -> DataFrame:
-    """One spec applied to open, high, low and close; the forecasts assembled into future bars."""
+    """One spec applied to open, high, low and close; the forecasts assembled into future bars.
+
+    A symbol without any forecast has one row; ``error`` says which fields could not be fitted.
+    """
     clean = clean_daily(spark, data_dir)
     long = clean.select("symbol", F.col("trade_date").alias("ts"), F.explode(F.array(
         *[F.struct(F.lit(c).alias("field"), F.col(c).alias("y")) for c in OHLC_FIELDS])).alias("_f"))
     hist = (long.select(F.concat_ws("|", "symbol", "_f.field").alias("series_id"), "ts", "_f.y")
             .where(F.col("y").isNotNull()).withColumn("role", F.lit("train")))
     rows = fc.attach_specs(hist.unionByName(_future_rows(spark, data_dir, hist, h)), [FORECAST_SPEC])
-    p = fc.run_grouped(rows, "forecast", h=h).where(F.col("status") == "ok")
-    p = (p.withColumn("symbol", F.substring_index("series_id", "|", 1))
+    p = (fc.Panel(rows).ahead("future").withColumn("symbol", F.substring_index("series_id", "|", 1))
          .withColumn("field", F.substring_index("series_id", "|", -1)))
-    bars = p.groupBy("symbol", "step", "ts").agg(
+    ok = F.col("status") == "ok"
+    failed = p.where(~ok).groupBy("symbol").agg(F.array_join(F.array_sort(F.collect_list(F.concat_ws(": ", "field", "error"))), "; ").alias("error"))
+    bars = p.where(ok).groupBy("symbol", "step", "ts").agg(
         *[F.max(F.when(F.col("field") == c, F.col("yhat"))).alias(c) for c in OHLC_FIELDS],
         F.max(F.when(F.col("field") == "close", F.col("lower"))).alias("close_lower"),
         F.max(F.when(F.col("field") == "close", F.col("upper"))).alias("close_upper"))
-    return bars.select("symbol", F.col("step").cast("int").alias("step"), "ts", *OHLC_FIELDS, "close_lower",
-                       "close_upper")
-
-
-def _component_job(spark: SparkSession, data_dir: str, h: int, kind: str) -> DataFrame:
-    hist = close_rows(spark, data_dir).withColumn("role", F.lit("history"))
-    rows = hist.unionByName(_future_rows(spark, data_dir, hist, h))
-
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("ts", kind="mergesort").reset_index(drop=True)
-        sid = pdf["series_id"].iloc[0]
-        known = (pdf["role"] == "history").to_numpy()
-        y = pdf.loc[known, "y"].to_numpy(dtype=float)
-        n_future = int((~known).sum())
-        n = len(pdf)
-        out = {"series_id": [sid] * n, "ts": pdf["ts"].to_numpy(), "role": pdf["role"].to_numpy(),
-               "y": pdf["y"].to_numpy(dtype=float)}
-        try:
-            if kind == "additive":
-                trend, seas, yhat, sd = structural.additive_fit_predict(y, n_future)
-                out.update(trend=trend, seasonal=seas, yhat=yhat,
-                           lower=yhat - fc.Z95 * sd, upper=yhat + fc.Z95 * sd)
-            else:
-                point, lo, hi, _, _, _, _ = structural.multiseasonal_fit_predict(y, n_future)
-                nan = np.full(len(y), np.nan)
-                out.update(yhat=np.concatenate([nan, point]), lower=np.concatenate([nan, lo]),
-                           upper=np.concatenate([nan, hi]))
-        except (ValueError, np.linalg.LinAlgError):
-            return pd.DataFrame(columns=list(out) + (["trend", "seasonal"] if kind == "additive" else [])
-                                + ["yhat", "lower", "upper"])
-        return pd.DataFrame(out)
-
-    cols = "series_id string, ts date, role string, y double"
-    schema = cols + (", trend double, seasonal double" if kind == "additive" else "") + \
-        ", yhat double, lower double, upper double"
-    n_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    res = rows.repartition(n_parts, "series_id").groupBy("series_id").applyInPandas(run, schema)
-    if kind != "additive":
-        res = res.where(F.col("role") == "future")
-    return res
+    return bars.join(failed, "symbol", "full").select(
+        "symbol", F.col("step").cast("int").alias("step"), "ts", *OHLC_FIELDS, "close_lower", "close_upper",
+        F.when(F.col("error").isNull(), "ok").when(F.col("step").isNull(), "failed").otherwise("partial").alias("status"),
+        F.coalesce("error", F.lit("")).alias("error"))
+
+
+def _component_rows(spark: SparkSession, data_dir: str, h: int) -> DataFrame:
+    history = close_rows(spark, data_dir).withColumn("role", F.lit("history"))
+    return store_for_session(history.unionByName(_future_rows(spark, data_dir, history, h)), "component-rows")
 
 
 def additive_forecast(spark: SparkSession, data_dir: str, h: int = H) -> DataFrame:
     """Piecewise-linear trend plus weekly and yearly terms; fitted and future rows with components and bands."""
-    return _component_job(spark, data_dir, h, "additive")
+    return components.additive(_component_rows(spark, data_dir, h))
 
 
 def multiseasonal_forecast(spark: SparkSession, data_dir: str, h: int = H) -> DataFrame:
-    """Weekly, monthly and yearly non-integer periods with Holt smoothing; h future sessions with 95% bands."""
-    return _component_job(spark, data_dir, h, "multiseasonal")
+    """Weekly, monthly and yearly non-integer periods around a smoothed trend; h future sessions with 95% bands."""
+    return components.multiseasonal(_component_rows(spark, data_dir, h))

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from ticklake.operators import selection as sel
 from ticklake.plans.common import table
-from ticklake.session import work_dir
+from ticklake.session import path_exists, work_dir
 
 
 def normalized(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,6 +41,24 @@ def write_ledger_snapshot(spark: SparkSession, new_lines: DataFrame, previous_li
     return sel.current_ledger(spark.read.parquet(out_path))
 
 
+def recorded_lines(spark: SparkSession, data_dir: str, path: str) -> DataFrame:
+    """The landed ledger lines with those that ``record_scores`` added under ``path``."""
+    lines = normalized(spark, data_dir)
+    if not path_exists(spark, f"{path}/_SUCCESS"):
+        return lines
+    return lines.unionByName(spark.read.schema(lines.schema).parquet(path))
+
+
+def record_scores(scores: DataFrame, lines: DataFrame, path: str) -> None:
+    """Append walk-forward scores to each ledger after its last line; Spark commits them together or not at all."""
+    last = lines.groupBy("series_key").agg(F.max("line_no").alias("_last"))
+    place = F.row_number().over(Window.partitionBy("series_key").orderBy("spec_key"))
+    added = (scores.withColumnRenamed("series_id", "series_key").join(last, "series_key")
+             .select("series_key", (F.col("_last") + place).cast("int").alias("line_no"), "spec_key", F.lit(True).alias("scored"),
+                     "aic", "rmse", "rmse_pc", "smape"))
+    lines.limit(0).unionByName(added, allowMissingColumns=True).select(lines.columns).write.mode("append").parquet(path)
+
+
 def spec_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return sel.spec_label(normalized(spark, data_dir))
 
