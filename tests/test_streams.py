@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ticklake.operators.calendar import trading_calendar
+from ticklake.plans.streams import stream_latest_rates
 from ticklake.sources.tables import expected_schema
 from ticklake.streaming.intraday import run_hourly_stream
 from ticklake.streaming.rates import run_rates_stream
@@ -88,3 +89,27 @@ def test_hourly_stream_matches_brute_force(spark, tmp_path):
     assert a2.open is None and a2.close == 10.0 and a2.volume is None
     bb = got[("BBB", b)]
     assert (bb.open, bb.high, bb.low, bb.volume, bb.n_venues) == (5.0, 6.0, 4.0, None, 1)
+
+
+def test_key_texts_come_back_letter_for_letter(spark, tmp_path):
+    src = tmp_path / "rate_observations.parquet"
+    src.mkdir()
+    codes = ["007", "12", "", "2021-03-01", "true", "a=b/c", "__HIVE_DEFAULT_PARTITION__"]
+    day = dt.date(2021, 3, 1)
+    for late in (0, 1):
+        _write(spark, [(c, day, 1.0 + late, T0 + dt.timedelta(days=late)) for c in codes], "rate_observations", str(src), f"part-{late}")
+        rows = stream_latest_rates(spark, str(tmp_path), str(tmp_path / "out")).collect()
+        assert sorted((r.series_code, r.value, r.versions) for r in rows) == sorted((c, 1.0 + late, 1 + late) for c in codes)
+    source = tmp_path / "bars"
+    source.mkdir()
+    _write(spark, [_bar("007", "A", 60, dt.datetime(2021, 3, 1, 10), 1.0, 2.0, 0.5, 1.5, 7, T0)], "intraday_quotes", str(source), "bars")
+    cal = trading_calendar(spark, spark.createDataFrame([], expected_schema("exchange_closures")), "EQ", "2021-01-01", "2021-12-31")
+    bars = run_hourly_stream(spark, str(source), "*.parquet", cal, *[str(tmp_path / n) for n in ("hourly", "state", "ck")])
+    assert [r.symbol for r in bars.collect()] == ["007"]
+
+
+def test_empty_table_gives_an_empty_result(spark, tmp_path):
+    src = tmp_path / "landing"
+    src.mkdir()
+    _write(spark, [], "rate_observations", str(src), "rate_observations")
+    assert stream_latest_rates(spark, str(src), str(tmp_path / "out")).count() == 0

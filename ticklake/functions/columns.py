@@ -44,14 +44,3 @@ def round_sig_figs(c: str | Column, p: int) -> Column:
 def normal_two_sided_alpha(z: float) -> float:
     """alpha = 2 - 2*Phi(z) for a band of z standard errors."""
     return math.erfc(z / math.sqrt(2.0))
-
-
-def safe_corr(sxy: Column, sxx: Column, syy: Column) -> Column:
-    """Pearson correlation from centred sums; null when a side is constant."""
-    return F.when((sxx > 0) & (syy > 0), sxy / F.sqrt(sxx * syy))
-
-
-def fmt_number(c: str | Column) -> Column:
-    """Render a double without a trailing '.0' for whole numbers (252.0 -> '252')."""
-    x = col_(c)
-    return F.when(x == F.floor(x), x.cast("bigint").cast("string")).otherwise(x.cast("string"))

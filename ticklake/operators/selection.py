@@ -110,17 +110,6 @@ def promote_best(norm: DataFrame) -> DataFrame:
                        F.col("_b.line_no").alias("line_no"), F.col("changes").cast("int").alias("changes"))
 
 
-def promote_against_incumbent(incumbent: DataFrame, candidates: DataFrame) -> DataFrame:
-    """Keep the stored best per series unless a candidate has a strictly lower RMSE.
-
-    Both tables carry ``series_key, spec_key, rmse``; the incumbent wins ties.
-    """
-    u = (incumbent.select("series_key", "spec_key", "rmse", F.lit(0).alias("_src"))
-         .unionByName(candidates.select("series_key", "spec_key", "rmse", F.lit(1).alias("_src"))))
-    w = Window.partitionBy("series_key").orderBy(F.col("rmse").asc_nulls_last(), F.col("_src"), F.col("spec_key"))
-    return u.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn", "_src")
-
-
 def spec_key_text(p: int, d: int, q: int, trend: str, intercept: bool, date_features: bool,
                   fourier_terms, boxcox: bool, log: bool) -> str:
     """The same canonical key as ``spec_key``, for specs given as parameters."""

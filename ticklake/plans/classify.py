@@ -11,8 +11,9 @@ from pyspark.sql.window import Window
 from ticklake.functions import logistic
 from ticklake.operators import classify as clf
 from ticklake.plans.common import clean_daily, equity_calendar, table
-from ticklake.session import work_dir
+from ticklake.session import store_for_session, work_dir
 from ticklake.sources.daily import FUTURES_VALUE_COLS, futures_with_next_session
+from ticklake.sources.writers import store_by
 
 GROUP = ["underlying"]
 FEATURES = FUTURES_VALUE_COLS
@@ -72,7 +73,8 @@ def stored_scaled_rows(spark: SparkSession, data_dir: str, name: str) -> DataFra
 def test_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     s = stored_scaled_rows(spark, data_dir, "direction-predictions")
     models = clf.fit_models(s.where(F.col("part") == "train"), GROUP, SCALED)
-    return clf.score(s.where(F.col("part") == "test"), models, GROUP, SCALED)
+    # Reports read the predictions more than once, which must not fit the models again.
+    return store_for_session(clf.score(s.where(F.col("part") == "test"), models, GROUP, SCALED), "direction-predictions")
 
 
 def direction_classifier(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -114,10 +116,9 @@ def train_and_store(spark: SparkSession, data_dir: str, model_path: str, predict
     clf.fit_models(s.where(F.col("part") == "train"), GROUP, SCALED) \
         .write.mode("overwrite").parquet(model_path)
     models = spark.read.parquet(model_path)
-    clf.score(s.where(F.col("part") == "test"), models, GROUP, SCALED) \
-        .select("underlying", "trade_date", "label", "prob", "prediction") \
-        .write.mode("overwrite").partitionBy("underlying").parquet(predictions_path)
-    return _summary(spark.read.parquet(predictions_path), models)
+    found = clf.score(s.where(F.col("part") == "test"), models, GROUP, SCALED)
+    found = store_by(found.select("underlying", "trade_date", "label", "prob", "prediction"), predictions_path, GROUP)
+    return _summary(found, models)
 
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

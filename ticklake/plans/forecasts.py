@@ -172,7 +172,7 @@ def walk_forward_grid_search(spark: SparkSession, data_dir: str, k: int = 10, ro
     """Score pending specs by walk-forward validation, record them in the ledger and keep the k best.
 
     The ledger is the landed lines with all scores recorded under ``root`` (a
-    fresh work folder if not given).  Ledgers are searched in ``batches``,
+    fresh work folder if not given).  Specs are scored in ``batches``,
     each recorded when it is done, so a stopped search goes on where it was and
     a second one fits nothing.  A spec that cannot be fitted is recorded
     without scores.  ``grid`` holds the ranges of ``selection.spec_grid_rows``.
@@ -184,7 +184,7 @@ def walk_forward_grid_search(spark: SparkSession, data_dir: str, k: int = 10, ro
     before = store_for_session(before, "scored-before")
     for batch in range(batches):
         lines = recorded_lines(spark, data_dir, path)
-        pending = _pending(lines, grid or PENDING_GRID).where(F.pmod(F.xxhash64("series_id"), F.lit(batches)) == batch)
+        pending = _pending(lines, grid or PENDING_GRID).where(F.pmod(F.xxhash64("series_id", "spec_key"), F.lit(batches)) == batch)
         pending = store_for_session(pending, "pending-specs")
         if not pending.isEmpty():
             record_scores(_walk_forward_scores(spark, data_dir, pending), lines, path)

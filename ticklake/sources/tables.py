@@ -36,6 +36,10 @@ LANDED_SCHEMAS: dict[str, str] = {
 }
 
 
+#: Landed files that a stream folds into its tables at once, so that a backlog comes in steps.
+FILES_PER_BATCH = 500
+
+
 class SchemaMismatch(ValueError):
     """A landed table lacks an expected column or has it with another type."""
 

@@ -23,10 +23,14 @@ from pyspark.sql import functions as F
 from ticklake.operators.prepare import latest_version
 from ticklake.session import path_exists, remove_own_folder
 from ticklake.sources.intraday import BAR_KEY, VALUE_COLS, with_validity
-from ticklake.sources.tables import expected_schema
-from ticklake.sources.writers import write_partitions
-
-PART = ["symbol", "month"]
+from ticklake.sources.tables import FILES_PER_BATCH, expected_schema
+from ticklake.sources.writers import folder_name, read_parts, write_partitions
+
+PART = ["part", "month"]
+BARS = ("symbol string, venue string, interval_min int, bar_time timestamp_ntz, open double, high double, low double, close double, "
+        "volume bigint, landed_at timestamp, part string, month date")
+HOURLY = ("symbol string, hour timestamp_ntz, open double, high double, low double, close double, volume bigint, n_venues int, "
+          "part string, month date")
 HOURLY_COLS = ["symbol", "hour", "open", "high", "low", "close", "volume", "n_venues"]
 
 
@@ -57,30 +61,29 @@ def merge_batch(batch: DataFrame, batch_id: int, cal: DataFrame, bars_path: str,
     """Fold one micro-batch into the bar table and refresh the hourly partitions it touched."""
     spark = batch.sparkSession
     valid = (with_validity(batch, cal).where(F.col("invalid_reason").isNull())
-             .select(*BAR_KEY, *VALUE_COLS, "landed_at", F.trunc(F.to_date("bar_time"), "month").alias("month")))
+             .select(*BAR_KEY, *VALUE_COLS, "landed_at", folder_name("symbol").alias("part"),
+                     F.trunc(F.to_date("bar_time"), "month").alias("month")))
     touched = valid.select(*PART).distinct()
     incoming = valid
     if path_exists(spark, bars_path):
-        old = spark.read.parquet(bars_path).join(touched, PART, "left_semi")
+        old = read_parts(spark, bars_path, BARS).join(touched, PART, "left_semi")
         incoming = valid.unionByName(old.select(*valid.columns))
-    merged = latest_version(incoming, BAR_KEY, "landed_at", VALUE_COLS + ["month"])
+    merged = latest_version(incoming, BAR_KEY, "landed_at", VALUE_COLS + PART)
     # The bar partitions are read above; stage the merge before replacing them.
     staging = f"{staging_root}/batch-{batch_id}"
     merged.write.mode("overwrite").parquet(staging)
     staged = spark.read.parquet(staging)
     write_partitions(staged, bars_path, PART)
-    hourly = hourly_bars(staged).withColumn("month", F.trunc(F.to_date("hour"), "month"))
+    hourly = hourly_bars(staged).withColumns({"part": folder_name("symbol"), "month": F.trunc(F.to_date("hour"), "month")})
     write_partitions(hourly, out_path, PART)
     remove_own_folder(spark, staging)
 
 
 def run_hourly_stream(spark: SparkSession, source_dir: str, file_glob: str, cal: DataFrame, out_path: str, state_path: str,
-                      checkpoint_path: str, files_per_trigger: int | None = None) -> DataFrame:
+                      checkpoint_path: str, files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
     """Process every landed file available now, then return the hourly table."""
-    reader = spark.readStream.schema(expected_schema("intraday_quotes"))
-    if files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    stream = reader.option("pathGlobFilter", file_glob).parquet(source_dir)
+    stream = (spark.readStream.schema(expected_schema("intraday_quotes")).option("maxFilesPerTrigger", files_per_trigger)
+              .option("pathGlobFilter", file_glob).parquet(source_dir))
     bars_path = f"{state_path}/bars"
     staging_root = f"{state_path}/staging"
 
@@ -90,4 +93,4 @@ def run_hourly_stream(spark: SparkSession, source_dir: str, file_glob: str, cal:
     query = (stream.writeStream.outputMode("update").foreachBatch(each)
              .option("checkpointLocation", checkpoint_path).trigger(availableNow=True).start())
     query.awaitTermination()
-    return spark.read.parquet(out_path).select(*HOURLY_COLS)
+    return read_parts(spark, out_path, HOURLY).select(*HOURLY_COLS)

@@ -1,7 +1,7 @@
 """Current rate values maintained from a stream of rate publications.
 
 Each micro-batch adds its distinct rows to a versions table (one row per
-distinct publication, partitioned by series) and then recomputes, for the
+distinct publication, one folder for each series) and then recomputes, for the
 series it touched, one current row per (series, date): the value and
 publication time of the latest publication, the number of distinct
 publications, and whether their values differ.  Current rows replace the
@@ -15,9 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticklake.session import path_exists, remove_own_folder
-from ticklake.sources.tables import expected_schema
-from ticklake.sources.writers import write_partitions
+from ticklake.sources.tables import FILES_PER_BATCH, expected_schema
+from ticklake.sources.writers import folder_name, read_parts, write_partitions
 
+VERSIONS = "series_code string, obs_date date, value double, published_at timestamp, part string"
+CURRENT = "series_code string, obs_date date, value double, published_at timestamp, versions int, revised boolean, part string"
 KEY = ["series_code", "obs_date"]
 ROW = ["series_code", "obs_date", "value", "published_at"]
 CURRENT_COLS = ["series_code", "obs_date", "value", "published_at", "versions", "revised"]
@@ -35,27 +37,24 @@ def current_rates(versions: DataFrame) -> DataFrame:
 
 def merge_batch(batch: DataFrame, batch_id: int, versions_path: str, out_path: str, staging_root: str) -> None:
     spark = batch.sparkSession
-    rows = batch.select(*ROW).distinct()
-    touched = rows.select("series_code").distinct()
+    rows = batch.select(*ROW).distinct().withColumn("part", folder_name("series_code"))
+    touched = rows.select("part").distinct()
     incoming = rows
     if path_exists(spark, versions_path):
-        old = spark.read.parquet(versions_path).join(touched, "series_code", "left_semi")
-        incoming = rows.unionByName(old.select(*ROW))
+        incoming = rows.unionByName(read_parts(spark, versions_path, VERSIONS).join(touched, "part", "left_semi"))
     staging = f"{staging_root}/batch-{batch_id}"
     incoming.distinct().write.mode("overwrite").parquet(staging)
     staged = spark.read.parquet(staging)
-    write_partitions(staged, versions_path, ["series_code"])
-    write_partitions(current_rates(staged), out_path, ["series_code"])
+    write_partitions(staged, versions_path, ["part"])
+    write_partitions(current_rates(staged).withColumn("part", folder_name("series_code")), out_path, ["part"])
     remove_own_folder(spark, staging)
 
 
 def run_rates_stream(spark: SparkSession, source_dir: str, file_glob: str, out_path: str, state_path: str, checkpoint_path: str,
-                     files_per_trigger: int | None = None) -> DataFrame:
+                     files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
     """Consume every publication file available now, then return the current-rates table."""
-    reader = spark.readStream.schema(expected_schema("rate_observations"))
-    if files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    stream = reader.option("pathGlobFilter", file_glob).parquet(source_dir)
+    stream = (spark.readStream.schema(expected_schema("rate_observations")).option("maxFilesPerTrigger", files_per_trigger)
+              .option("pathGlobFilter", file_glob).parquet(source_dir))
     versions_path = f"{state_path}/versions"
     staging_root = f"{state_path}/staging"
 
@@ -65,4 +64,4 @@ def run_rates_stream(spark: SparkSession, source_dir: str, file_glob: str, out_p
     query = (stream.writeStream.outputMode("update").foreachBatch(each)
              .option("checkpointLocation", checkpoint_path).trigger(availableNow=True).start())
     query.awaitTermination()
-    return spark.read.parquet(out_path).select(*CURRENT_COLS)
+    return read_parts(spark, out_path, CURRENT).select(*CURRENT_COLS)
