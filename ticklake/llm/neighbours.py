@@ -28,7 +28,6 @@ PART = 4096
 #: Lists that store a vector, and how much further than the nearest centroid theirs may be (squared distances).
 COPIES, COPY_RATIO = 4, 1.3
 #: Lists that a query reads at most and, whatever their distance, at least; and the ratio for those between.
-#: While there are no more lists than the first number, a query reads them all, so small tables are searched exactly.
 PROBES, LEAST_PROBES, PROBE_RATIO = 96, 24, 2.0
 _NEAR, _BEAM, _STEPS = 24, 160, 3
 
@@ -145,13 +144,14 @@ def _best(queries: pa.Table, stored: pa.Table, k: int) -> pa.Table:
     return pa.table([pa.array(c, t) for c, t in zip(zip(*found) if found else ([], [], []), kinds)], names=names)
 
 
-def nearest(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFrame:
+def nearest(vectors: DataFrame, is_query: Column, k: int = 20, exact: bool = False) -> DataFrame:
     """The ``k`` nearest other vectors found for each query: ``query_id, rank, vec_id, score``.
 
     ``vectors`` has ``vec_id`` and ``vector``.  Nearest is the largest inner
     product in double precision, ties to the smaller id.  Vectors that are
     null, zero or hold a null or non-finite number take no part, nor do rows
-    without an id; of rows that repeat an id one counts.
+    without an id; of rows that repeat an id one counts.  With ``exact`` every
+    query reads all lists and so finds its true neighbours.
     """
     vectors = (vectors.select("vec_id", F.col("vector").cast("array<double>").alias("vector"))
                .where(F.col("vec_id").isNotNull() & _usable(F.col("vector"))).dropDuplicates(["vec_id"]))
@@ -162,8 +162,8 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFrame:
         return vectors.sparkSession.createDataFrame([], schema)
     graph = fit_centroids(vectors, n)
     stored = store_for_session(_to_lists(vectors, graph, COPIES, 1, COPY_RATIO, False), "posting-lists")
-    least = LEAST_PROBES if len(graph.centroids) > PROBES else PROBES
-    asked = store_for_session(_to_lists(vectors.where(is_query), graph, PROBES, least, PROBE_RATIO, True), "list-queries")
+    most, least = (len(graph.centroids),) * 2 if exact else (PROBES, LEAST_PROBES)
+    asked = store_for_session(_to_lists(vectors.where(is_query), graph, most, least, PROBE_RATIO, True), "list-queries")
 
     # Crowded lists are searched in parts: stored vectors in one direction, queries in the other.
     parts = lambda df, name: df.groupBy("list").agg(F.ceil(F.count("*") / PART).cast("int").alias(name))

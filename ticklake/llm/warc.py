@@ -13,6 +13,7 @@ import gzip
 import html
 import re
 import uuid
+import zlib
 from collections.abc import Iterator
 from hashlib import sha1
 
@@ -24,12 +25,12 @@ _HIDDEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template)\b.*?(
 _BREAK = re.compile(r"<(?:/?(?:p|div|h[1-6]|li|ul|ol|tr|table|article|section|header|footer|nav|title|head|body|blockquote|pre)"
                     r"|br|hr)\b[^>]*>", re.I)
 _TAG = re.compile(r"<[/!?a-z][^>]*>", re.I)
-_TITLE = re.compile(r"<title\b[^>]*>(.*?)</title", re.S | re.I)
-_LINK = re.compile(r"""<a\b[^>]*?\bhref\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"']+))""", re.I)
-_LANGUAGE = re.compile(r"""<html\b[^>]*?\blang\s*=\s*["']?([\w-]+)""", re.I)
+_ATTRIBUTE = r"""[\s"'/]{}\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"']+))"""
+_HREF, _LANG = (re.compile(_ATTRIBUTE.format(name), re.I) for name in ("href", "lang"))
 _CHARSET = re.compile(r"""charset\s*=\s*["']?([\w-]+)""", re.I)
-#: WARC headers of a response that its derived records repeat.
-SOURCE_HEADERS = ("WARC-IP-Address", "WARC-Warcinfo-ID", "WARC-Payload-Digest", "WARC-Identified-Payload-Type")
+#: WARC headers that describe the response record itself; its derived records repeat all others.
+OWN_HEADERS = {"warc-type", "warc-record-id", "warc-refers-to", "warc-target-uri", "warc-date", "warc-block-digest", "content-type",
+               "content-length"}
 
 SCHEMA = ("source_id {kind}, record_type string, record_id string, refers_to string, target_uri string, date string, "
           "content_type string, headers map<string,string>, block_digest string, block binary")
@@ -40,9 +41,17 @@ def digest(data: bytes) -> str:
     return "sha1:" + base64.b32encode(sha1(data).digest()).decode()
 
 
+def _visible(page: str) -> tuple[str, str]:
+    """The page without comments and scripts, cut after its last tag, so that no search runs on to the end in vain."""
+    bare = _HIDDEN.sub(" ", page)
+    end = bare.rfind(">") + 1
+    return bare[:end], bare[end:]
+
+
 def page_text(page: str) -> str:
     """What a reader sees: no markup, scripts or styles; one line per block, without empty lines."""
-    bare = html.unescape(_TAG.sub("", _BREAK.sub("\n", _HIDDEN.sub(" ", page))))
+    tagged, rest = _visible(page)
+    bare = html.unescape(_TAG.sub(lambda tag: "\n" if _BREAK.match(tag[0]) else "", tagged) + rest)
     lines = (" ".join(line.split()) for line in bare.split("\n"))
     return "\n".join(line for line in lines if line)
 
@@ -55,6 +64,22 @@ def parse_http(message: bytes) -> tuple[str, dict[str, str], bytes]:
     return status, {name.strip().lower(): value.strip() for name, _, value in pairs}, body
 
 
+def _unpacked(body: bytes, http: dict[str, str]) -> bytes:
+    """The body without chunks and compression; as it stands where these are broken or unknown."""
+    try:
+        if http.get("transfer-encoding", "").lower() == "chunked":
+            parts, at = [], 0
+            while size := int(body[at : (line := body.index(b"\r\n", at))].split(b";")[0], 16):
+                parts.append(body[line + 2 : line + 2 + size])
+                at = line + size + 4
+            body = b"".join(parts)
+        if http.get("content-encoding", "").lower() in ("gzip", "x-gzip", "deflate"):
+            body = zlib.decompress(body, zlib.MAX_WBITS | 32)
+    except (ValueError, zlib.error):
+        pass
+    return body
+
+
 def _decoded(body: bytes, content_type: str) -> str:
     named = _CHARSET.search(content_type) or _CHARSET.search(body[:2048].decode("latin-1"))
     try:
@@ -65,21 +90,27 @@ def _decoded(body: bytes, content_type: str) -> str:
 
 def _fields(page: str, status: str, content_type: str) -> bytes:
     """The metadata block: one ``name: value`` line for each fact."""
-    visible = _HIDDEN.sub(" ", page)
+    tagged, _ = _visible(page)
     one_line = lambda text: " ".join(html.unescape(text).split())
-    found = [("status", status), ("content-type", content_type)]
-    found += [("language", m[1]) for m in [_LANGUAGE.search(visible)] if m]
-    found += [("title", one_line(m[1])) for m in [_TITLE.search(visible)] if m]
-    found += [("outlink", one_line(next(filter(None, m.groups()), ""))) for m in _LINK.finditer(visible)]
+    language, title, links = [], [], []
+    for tag in _TAG.finditer(tagged):
+        name = tag[0][1:6].lower()
+        if name.startswith("a") and (m := _HREF.search(tag[0])) and not name[1:2].isalnum():
+            links.append(("outlink", one_line(next(filter(None, m.groups()), ""))))
+        elif name.startswith("html") and not language and (m := _LANG.search(tag[0])):
+            language.append(("language", one_line(next(filter(None, m.groups()), ""))))
+        elif name == "title" and not title:
+            title.append(("title", one_line(tagged[tag.end() :].partition("</")[0])))
+    found = [("status", status), ("content-type", content_type), *language, *title, *links]
     return "".join(f"{name}: {value}\r\n" for name, value in found).encode()
 
 
-def derive(record_id: str | None, headers: dict[str, str], message: bytes) -> list[tuple]:
+def derive(record_id: str, headers: dict[str, str], message: bytes) -> list[tuple]:
     """Type, id, content type, headers and block of the two records that a response gives."""
     status, http, body = parse_http(message)
-    kept = {name: headers[name] for name in SOURCE_HEADERS if headers.get(name)}
+    kept = {name: value for name, value in headers.items() if value and name.lower() not in OWN_HEADERS}
     kept.setdefault("WARC-Payload-Digest", digest(body))
-    page = _decoded(body, http.get("content-type", ""))
+    page = _decoded(_unpacked(body, http), http.get("content-type", ""))
     blocks = [("metadata", "application/warc-fields", _fields(page, status, http.get("content-type", ""))),
               ("conversion", "text/plain", page_text(page).encode())]
     return [(kind, f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{record_id} {kind}')}>", content, kept, block)
@@ -91,14 +122,16 @@ def derived_records(responses: DataFrame) -> DataFrame:
 
     ``responses`` has ``source_id`` and the columns named above.  Record ids
     follow from the response's id, so a rerun gives the same records, and
-    responses that repeat give records that repeat.  A null message counts as
-    empty; null ids, addresses and dates stay null.
+    responses that repeat give records that repeat; without an id they follow
+    from its address, date and message.  A null message counts as empty; null
+    ids, addresses and dates stay null.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, headers, messages = (batch.column(c).to_pylist() for c in ("record_id", "headers", "http"))
-            rows = [(i, r) for i, (n, h, m) in enumerate(zip(ids, headers, messages)) for r in derive(n, dict(h or ()), m or b"")]
+            responses = zip(*[batch.column(c).to_pylist() for c in ("record_id", "target_uri", "date", "headers", "http")])
+            rows = [(i, r) for i, (own, uri, date, headers, message) in enumerate(responses)
+                    for r in derive(own or f"{uri} {date} {digest(message or b'')}", dict(headers or ()), message or b"")]
             at = pa.array([i for i, _ in rows], pa.int64())
             kind, own, content, kept, block = ([r[k] for _, r in rows] for k in range(5))
             take = lambda name: batch.column(name).take(at)
