@@ -39,7 +39,7 @@ class WordIds(dict):
     The table is emptied when it holds ``limit`` words, which bounds a worker's memory.
     """
 
-    def __init__(self, path: str, limit: int = 800_000):
+    def __init__(self, path: str, limit: int = 300_000):
         self.tokenizer = Tokenizer.from_file(path)
         self.limit = limit
         self._pieces: dict[str, bytes] = {}
