@@ -1,112 +1,99 @@
-"""Penalised logistic regression for one group's rows, held as NumPy arrays.
+"""The small dense step of penalised logistic regression, on Arrow batches of sums.
 
-Used inside grouped-map tasks, one model per underlying (or per underlying,
-fold and setting).  The objective follows the usual convention
-``C * sum(w_i * logloss_i) + penalty(beta)``, intercept unpenalised:
-
-- ``l2``: 0.5*||beta||^2, solved by Newton's method (iteratively reweighted
-  least squares);
-- ``l1``: ||beta||_1, solved by accelerated proximal gradient
-  descent (FISTA) with a fixed step from the Lipschitz bound.
-
-``class_weight='balanced'`` weights class c by n / (classes * n_c).
+Spark adds up the loss, its gradient and its curvature over the rows of each
+model; what is left per model is a system of a few equations.
 """
 
 from __future__ import annotations
 
 import numpy as np
-
-
-def _sigmoid(z):
-    return 1.0 / (1.0 + np.exp(-np.clip(z, -500, 500)))
-
-
-def sample_weights(y: np.ndarray, class_weight: str | None) -> np.ndarray:
-    w = np.ones(len(y))
-    if class_weight == "balanced":
-        classes, counts = np.unique(y, return_counts=True)
-        for c, n_c in zip(classes, counts):
-            w[y == c] = len(y) / (len(classes) * n_c)
-    return w
-
-
-def fit_binary(x: np.ndarray, y: np.ndarray, c: float = 1.0, penalty: str = "l2",
-               class_weight: str | None = None, max_iter: int = 500, tol: float = 1e-8) -> np.ndarray:
-    """Coefficients ``[intercept, beta...]`` of a penalised logistic fit."""
-    n, k = x.shape
-    xa = np.column_stack([np.ones(n), x])
-    sw = sample_weights(y, class_weight) * c
-    theta = np.zeros(k + 1)
-    if len(np.unique(y)) < 2:
-        p = np.clip(y.mean(), 1e-12, 1 - 1e-12)
-        theta[0] = np.log(p / (1 - p))
-        return theta
-    reg = np.ones(k + 1)
-    reg[0] = 0.0
-    if penalty in ("l2", "none"):
-        lam = reg if penalty == "l2" else np.zeros(k + 1)
-        for _ in range(max_iter):
-            p = _sigmoid(xa @ theta)
-            grad = xa.T @ (sw * (p - y)) + lam * theta
-            hess = (xa * (sw * p * (1 - p))[:, None]).T @ xa + np.diag(lam) + 1e-10 * np.eye(k + 1)
-            step = np.linalg.solve(hess, grad)
-            theta -= step
-            if np.max(np.abs(step)) < tol:
-                break
-        return theta
-    if penalty != "l1":
-        raise ValueError("penalty must be 'l1', 'l2' or 'none'")
-
-    def grad_s(t):
-        return xa.T @ (sw * (_sigmoid(xa @ t) - y))
-
-    def prox(t, step):
-        out = t.copy()
-        out[1:] = np.sign(t[1:]) * np.maximum(np.abs(t[1:]) - step, 0.0)
-        return out
-
-    step = 1.0 / max(1e-12, 0.25 * np.sum(sw) * np.max(np.sum(xa * xa, axis=1)))
-    t_prev, z_k, mom = theta.copy(), theta.copy(), 1.0
-    for _ in range(max_iter * 4):
-        g = grad_s(z_k)
-        new = prox(z_k - step * g, step)
-        mom_next = (1 + np.sqrt(1 + 4 * mom * mom)) / 2
-        z_k = new + (mom - 1) / mom_next * (new - t_prev)
-        if np.max(np.abs(new - t_prev)) < tol:
-            t_prev = new
+import pandas as pd
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+#: A step smaller than this in every coefficient is the last one.
+_SMALLEST_STEP = 1e-6
+#: Share of the loss that counts as no change.
+_SAME = 1e-10
+
+STATE = "coef array<double>, objective double, trial array<double>, done boolean"
+
+
+def _with_absolute_penalty(curvature: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Minimise ``t @ curvature @ t / 2 - right @ t`` plus the sizes of all but the first coefficient, exactly.
+
+    Coefficients enter one at a time, the most wanted first, and leave when
+    they would change sign.
+    """
+    width = len(right)
+    found, sign, free = np.zeros(width), np.zeros(width), np.zeros(width, bool)
+    free[0] = True
+    for _ in range(20 * width):
+        solved = np.zeros(width)
+        solved[free] = np.linalg.solve(curvature[np.ix_(free, free)], (right - sign)[free])
+        crossing = np.flatnonzero(free & (sign * solved < 0))
+        if len(crossing):
+            reach = found[crossing] / (found[crossing] - solved[crossing])
+            found = found + reach.min() * (solved - found)
+            leaving = crossing[reach.argmin()]
+            found[leaving], sign[leaving], free[leaving] = 0.0, 0.0, False
+            continue
+        found = solved
+        pull = np.where(free, 0.0, right - curvature @ found)
+        entering = np.abs(pull).argmax()
+        if abs(pull[entering]) <= 1 + 1e-9:
             break
-        t_prev, mom = new, mom_next
-    return t_prev
-
-
-def predict_proba(theta: np.ndarray, x: np.ndarray) -> np.ndarray:
-    return _sigmoid(theta[0] + x @ theta[1:])
-
-
-def fit_softmax(x: np.ndarray, y: np.ndarray, n_classes: int, c: float = 1.0, max_iter: int = 500,
-                lr: float = 0.5, tol: float = 1e-9) -> np.ndarray:
-    """Multinomial logistic coefficients, shape (classes, 1 + features), L2 on the slopes."""
-    n, k = x.shape
-    xa = np.column_stack([np.ones(n), x])
-    onehot = np.eye(n_classes)[y.astype(int)]
-    w = np.zeros((n_classes, k + 1))
-    reg = np.ones(k + 1)
-    reg[0] = 0.0
-    for _ in range(max_iter):
-        z = xa @ w.T
-        z -= z.max(axis=1, keepdims=True)
-        p = np.exp(z)
-        p /= p.sum(axis=1, keepdims=True)
-        grad = (p - onehot).T @ xa / n + (w * reg) / (c * n)
-        w -= lr * grad
-        if np.max(np.abs(grad)) < tol:
-            break
-    return w
-
-
-def softmax_proba(w: np.ndarray, x: np.ndarray) -> np.ndarray:
-    xa = np.column_stack([np.ones(len(x)), x])
-    z = xa @ w.T
-    z -= z.max(axis=1, keepdims=True)
-    p = np.exp(z)
-    return p / p.sum(axis=1, keepdims=True)
+        sign[entering], free[entering] = np.sign(pull[entering]), True
+    return found
+
+
+def _minimum(curvature: np.ndarray, gradient: np.ndarray, at: np.ndarray, absolute: np.ndarray) -> np.ndarray:
+    """Minimise each model's quadratic approximation around ``at`` plus its penalty."""
+    width = at.shape[1]
+    curvature = curvature + 1e-10 * np.eye(width)
+    right = np.einsum("nij,nj->ni", curvature, at) - gradient
+    ridge = np.diag([0.0] + [1.0] * (width - 1))
+    found = np.linalg.solve(curvature + ridge, right[:, :, None])[:, :, 0]
+    for k in np.flatnonzero(absolute):
+        found[k] = _with_absolute_penalty(curvature[k], right[k])
+    return found
+
+
+def newton_step(sums: np.ndarray, trial: np.ndarray, coef: np.ndarray, objective: np.ndarray, absolute: np.ndarray,
+                strength: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Judge each model's trial coefficients and propose the next ones.
+
+    ``sums`` holds the loss at ``trial``, its gradient and the upper triangle
+    of its curvature, row by row; ``strength`` multiplies all of them.  A
+    trial that raises the objective is halved towards the best coefficients so
+    far.  Returns those, their objective, the next trial, and whether to stop.
+    """
+    width = trial.shape[1]
+    sums = sums * strength[:, None]
+    gradient = sums[:, 1 : width + 1]
+    curvature = np.empty((len(sums), width, width))
+    i, j = np.triu_indices(width)
+    curvature[:, i, j] = curvature[:, j, i] = sums[:, width + 1 :]
+    slopes = trial[:, 1:]
+    reached = sums[:, 0] + np.where(absolute, np.abs(slopes).sum(axis=1), 0.5 * (slopes**2).sum(axis=1))
+    slack = _SAME * (1.0 + np.abs(reached))
+    better = reached <= objective + slack
+    following = np.where(better[:, None], _minimum(curvature, gradient, trial, absolute), (trial + coef) / 2)
+    small = np.abs(following - trial).max(axis=1) < _SMALLEST_STEP
+    done = small | (better & (objective - reached <= slack))
+    coef = np.where(better[:, None], np.where(small[:, None], following, trial), coef)
+    return coef, np.where(better, reached, objective), following, done
+
+
+def _stepped(sums: pd.Series, trial: pd.Series, coef: pd.Series, objective: pd.Series, penalty: pd.Series,
+             strength: pd.Series) -> pd.DataFrame:
+    if not len(sums):
+        return pd.DataFrame({"coef": [], "objective": [], "trial": [], "done": []})
+    state = newton_step(*(np.stack(s.to_numpy()).astype(float) for s in (sums, trial, coef)), objective.to_numpy(float),
+                        (penalty == "l1").to_numpy(), strength.to_numpy(float))
+    return pd.DataFrame({"coef": list(state[0]), "objective": state[1], "trial": list(state[2]), "done": state[3]})
+
+
+def next_step(*model: Column | str) -> Column:
+    """``newton_step`` for columns ``sums, trial, coef, objective, penalty, strength``."""
+    return F.pandas_udf(_stepped, STATE)(*model)

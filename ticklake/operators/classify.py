@@ -1,21 +1,19 @@
 """Direction classification: datasets, splits, scaling, per-group fits and metrics.
 
-Models are fitted per group (an underlying, or an underlying with a fold
-and a setting) by a grouped map over that group's rows, which are bounded
-by the group's history.  Coefficients come back as one row per model;
-scoring, confusion counts, reports and ROC curves are Spark expressions and
-aggregates over the rows, so no prediction passes through Python.
+Models are fitted from sums that Spark adds up over the rows, for all groups,
+folds and settings in the same pass.  Coefficients come back as one row per
+model; scoring, confusion counts, reports and ROC curves are Spark expressions
+and aggregates over the rows, so no row passes through Python.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from ticklake.functions import logistic
+from ticklake.functions.logistic import next_step
+from ticklake.session import ship_package, store_for_session
 
 
 def hash_part(keys: list[Column], seed: int = 729, train_pct: int = 80) -> Column:
@@ -41,37 +39,91 @@ def robust_scale(df: DataFrame, keys: list[str], features: list[str], part_col:
     return out.drop(*[f"_q_{f}" for f in features])
 
 
-def fit_models(df: DataFrame, group: list[str], features: list[str], label: str = "label",
-               c: float = 1.0, penalty: str = "l2", class_weight: str | None = None,
-               max_iter: int = 500) -> DataFrame:
-    """One logistic model per group: ``group + (n_train, coef)`` with ``coef[0]`` the intercept.
-
-    Missing scaled features are imputed as 0 (the training median).
-    """
-    schema = ", ".join([f"{g} {t}" for g, t in _types(df, group)] + ["n_train long", "coef array<double>"])
-
-    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
-        x = pdf[features].to_numpy(dtype=float)
-        x = np.nan_to_num(x, nan=0.0)
-        y = pdf[label].to_numpy(dtype=float)
-        theta = logistic.fit_binary(x, y, c=c, penalty=penalty, class_weight=class_weight, max_iter=max_iter)
-        row = {g: [pdf[g].iloc[0]] for g in group}
-        row.update(n_train=[len(pdf)], coef=[theta.tolist()])
-        return pd.DataFrame(row)
+#: Number in ``held_out`` of the models that learn from every row.
+ALL_ROWS = -1
+
+
+def _starts(rows: DataFrame, group: list[str], width: int, folds: int, settings: list[tuple[str, str, float]]) -> DataFrame:
+    """One row per model with its class weights and zero coefficients, from counts of rows by group and fold."""
+    held_out = F.array(*[F.lit(k) for k in (ALL_ROWS, *range(folds))])
+    by_fold = rows.groupBy(*group, "_fold").agg(F.count("*").alias("_n"), F.sum("_y").alias("_ones"))
+    counts = (by_fold.withColumn("held_out", F.explode(F.filter(held_out, lambda k: k != F.col("_fold"))))
+              .groupBy(*group, "held_out").agg(F.sum("_n").alias("n_train"), F.sum("_ones").alias("_ones")))
+    choices = F.array(*[F.struct(F.lit(penalty).alias("penalty"), F.lit(weight).alias("class_weight"), F.lit(float(c)).alias("c"))
+                        for penalty, weight, c in settings])
+    balanced = F.col("class_weight") == "balanced"
+    share = F.least(F.greatest(F.col("_ones") / F.col("n_train"), F.lit(1e-12)), F.lit(1 - 1e-12))
+    one_class = F.col("_ones").isin(0.0) | (F.col("_ones") == F.col("n_train"))
+    flat = [F.lit(0.0)] * (width - 1)
+    return (counts.withColumn("_s", F.explode(choices)).select("*", "_s.*").drop("_s")
+            .withColumn("_w1", F.when(balanced & ~one_class, F.col("n_train") / (2 * F.col("_ones"))).otherwise(1.0))
+            .withColumn("_w0", F.when(balanced & ~one_class, F.col("n_train") / (2 * (F.col("n_train") - F.col("_ones")))).otherwise(1.0))
+            .withColumn("coef", F.array(F.when(one_class, F.log(share / (1 - share))).otherwise(0.0), *flat))
+            .withColumn("objective", F.lit(float("inf"))).withColumn("trial", F.col("coef")).withColumn("done", one_class)
+            .drop("_ones"))
+
+
+def _sums_at_trial(rows: DataFrame, models: DataFrame, group: list[str], width: int) -> DataFrame:
+    """Loss, gradient and curvature of each model at its trial coefficients, in one array."""
+    x = [F.col(f"_x{i}") for i in range(width)]
+    z = sum((F.col("trial")[i] * x[i] for i in range(1, width)), F.col("trial")[0])
+    weight = F.when(F.col("_y") == 1, F.col("_w1")).otherwise(F.col("_w0"))
+    met = (rows.join(models.select(*group, "held_out", "_model", "trial", "_w0", "_w1"), group).where("_fold != held_out")
+           .select("_model", "_y", *x, z.alias("_z"), weight.alias("_w"))
+           .withColumn("_p", 1 / (1 + F.exp(-F.col("_z")))))
+    loss = F.greatest("_z", F.lit(0.0)) + F.log1p(F.exp(-F.abs("_z"))) - F.col("_y") * F.col("_z")
+    slope, bend = F.col("_w") * (F.col("_p") - F.col("_y")), F.col("_w") * F.col("_p") * (1 - F.col("_p"))
+    sums = [F.sum(F.col("_w") * loss), *[F.sum(slope * a) for a in x],
+            *[F.sum(bend * x[i] * x[j]) for i in range(width) for j in range(i, width)]]
+    return met.groupBy("_model").agg(F.array(*sums).alias("_sums"))
 
-    n_parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return (df.select(*group, *features, label).repartition(n_parts, *group)
-            .groupBy(*group).applyInPandas(fit, schema))
 
-
-def _types(df: DataFrame, cols: list[str]):
-    return [(c, df.schema[c].dataType.simpleString()) for c in cols]
+def fit_models(df: DataFrame, group: list[str], features: list[str], label: str = "label",
+               settings: list[tuple[str, str, float]] = (("l2", "none", 1.0),), fold: str | None = None, folds: int = 0,
+               max_steps: int = 40) -> DataFrame:
+    """Penalised logistic models of every group, setting and held-out fold, all fitted at once.
+
+    A setting is a penalty (``l2``: half the sum of squared slopes, ``l1``:
+    the sum of their sizes), a class weight (``none`` or ``balanced``) and the
+    strength ``c`` that multiplies the summed loss.  With ``folds``, column
+    ``fold`` numbers each row's fold from 0; there is then a model without each
+    fold, besides the one that learns from all rows (``held_out`` -1).
+
+    Every step of Newton's method is one aggregate over ``df``: each row meets
+    its group's unfinished models and only partial sums are shuffled.  The
+    models of a step are stored, so Spark knows their size when it chooses
+    how to join them.  Pass stored rows: they are read once per step.
+
+    Missing features count as 0 (the training median of scaled ones) and rows
+    without a label are left out.  A group with one class gets an intercept only.
+    Returns ``group``, ``held_out``, ``penalty``, ``class_weight``, ``c``,
+    ``n_train`` and ``coef`` with the intercept first.
+    """
+    ship_package(df.sparkSession)
+    width = len(features) + 1
+    known = [F.coalesce(F.nanvl(F.col(f).cast("double"), F.lit(0.0)), F.lit(0.0)).alias(f"_x{i}")
+             for i, f in enumerate(features, start=1)]
+    rows = df.where(F.col(label).isNotNull()).select(
+        *group, F.col(label).cast("double").alias("_y"), (F.col(fold) if folds else F.lit(0)).alias("_fold"),
+        F.lit(1.0).alias("_x0"), *known)
+    name = F.concat_ws("|", "held_out", "penalty", "class_weight", "c")
+    models = store_for_session(_starts(rows, group, width, folds, list(settings))
+                               .withColumn("_model", F.struct(*group, name.alias("_name"))), "logistic-models")
+    for _ in range(max_steps):
+        moving = models.where("not done")
+        if moving.isEmpty():
+            break
+        step = next_step("_sums", "trial", "coef", "objective", "penalty", "c")
+        moved = (moving.join(_sums_at_trial(rows, moving, group, width), "_model").withColumn("_next", step)
+                 .drop("_sums", "coef", "objective", "trial", "done").select("*", "_next.*").select(*models.columns))
+        models = store_for_session(moved.unionByName(models.where("done")), "logistic-models")
+    return models.select(*group, "held_out", "penalty", "class_weight", "c", "n_train", "coef")
 
 
 def score(df: DataFrame, models: DataFrame, group: list[str], features: list[str],
           threshold: float = 0.5) -> DataFrame:
-    """Probability of class 1 and the predicted class, evaluated in Spark."""
-    j = df.join(models.select(*group, "coef"), group)
+    """Probability of class 1 and the predicted class of each row, by every model of its ``group``."""
+    j = df.join(models.drop("n_train"), group)
     z = F.col("coef")[0]
     for i, f in enumerate(features, start=1):
         z = z + F.col("coef")[i] * F.coalesce(F.col(f), F.lit(0.0))

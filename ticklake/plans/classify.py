@@ -2,13 +2,10 @@
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from ticklake.functions import logistic
 from ticklake.operators import classify as clf
 from ticklake.plans.common import clean_daily, equity_calendar, table
 from ticklake.session import store_for_session, work_dir
@@ -140,65 +137,53 @@ def _stratified_folds(df: DataFrame) -> DataFrame:
     return df.withColumn("fold", ((F.row_number().over(w) - 1) % FOLDS).cast("int"))
 
 
-def _fold_accuracy(rows: DataFrame, group: list[str]) -> DataFrame:
-    """Grouped fit on role 'fit' rows and accuracy on role 'eval' rows, one result per group."""
-    schema = ", ".join([f"{g} {t}" for g, t in clf._types(rows, group)] +
-                       ["n_train long", "n_test long", "accuracy double"])
+SETTING = ["penalty", "class_weight", "c"]
 
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        fit = pdf[pdf["_role"] == "fit"]
-        ev = pdf[pdf["_role"] == "eval"]
-        x = np.nan_to_num(fit[SCALED].to_numpy(dtype=float), nan=0.0)
-        pen = pdf["_penalty"].iloc[0]
-        cw = pdf["_cw"].iloc[0]
-        theta = logistic.fit_binary(x, fit["label"].to_numpy(dtype=float), c=float(pdf["_c"].iloc[0]),
-                                    penalty=pen, class_weight=None if cw == "none" else cw)
-        p = logistic.predict_proba(theta, np.nan_to_num(ev[SCALED].to_numpy(dtype=float), nan=0.0))
-        acc = float(np.mean((p >= 0.5).astype(int) == ev["label"].to_numpy())) if len(ev) else None
-        row = {g: [pdf[g].iloc[0]] for g in group}
-        row.update(n_train=[len(fit)], n_test=[len(ev)], accuracy=[acc])
-        return pd.DataFrame(row)
 
-    n_parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(n_parts, *group).groupBy(*group).applyInPandas(run, schema)
+def fold_accuracy(train: DataFrame, models: DataFrame, features: list[str] = SCALED) -> DataFrame:
+    """Accuracy of every model on the fold that it did not see."""
+    seen = clf.score(train, models.withColumnRenamed("held_out", "fold"), [*GROUP, "fold"], features)
+    tested = seen.groupBy(*GROUP, "fold", *SETTING).agg(
+        F.count("*").alias("n_test"), F.avg((F.col("label") == F.col("prediction")).cast("double")).alias("accuracy"))
+    sizes = models.select(*GROUP, F.col("held_out").alias("fold"), *SETTING, "n_train")
+    return tested.join(sizes, [*GROUP, "fold", *SETTING])
 
 
-def _fold_rows(train: DataFrame, settings: list[tuple]) -> DataFrame:
-    """Each training row once per (setting, fold), as a fitting row or the held-out fold."""
-    combos = F.array(*[F.struct(F.lit(p).alias("_penalty"), F.lit(cw).alias("_cw"), F.lit(float(c)).alias("_c"),
-                                F.lit(k).alias("_k"))
-                       for p, cw, c in settings for k in range(FOLDS)])
-    x = train.withColumn("_s", F.explode(combos)).select("*", "_s.*").drop("_s")
-    return x.withColumn("_role", F.when(F.col("fold") == F.col("_k"), F.lit("eval")).otherwise(F.lit("fit")))
+def _stored_folds(scaled: DataFrame) -> DataFrame:
+    return store_for_session(_stratified_folds(scaled.where(F.col("part") == "train")), "direction-folds")
 
 
 def cross_val_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accuracy of the default L2 model on each of five stratified folds of the training rows."""
-    train = _stratified_folds(stored_scaled_rows(spark, data_dir, "cross-val").where(F.col("part") == "train"))
-    res = _fold_accuracy(_fold_rows(train, [("l2", "none", 1.0)]), ["underlying", "_k", "_penalty", "_cw", "_c"])
-    return res.select("underlying", F.col("_k").alias("fold"), "n_train", "n_test", "accuracy")
+    train = _stored_folds(scaled_rows(spark, data_dir))
+    models = clf.fit_models(train, GROUP, SCALED, fold="fold", folds=FOLDS)
+    return fold_accuracy(train, models).select("underlying", "fold", "n_train", "n_test", "accuracy")
 
 
 def tune_direction_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five-fold search over penalty, class weight and C, then a refit on all training rows."""
+    """Five-fold search over penalty, class weight and C; the best setting's model of all training rows is then tested.
+
+    Equal accuracies go to the setting that comes first in ``TUNE_GRID``.
+    """
     s = stored_scaled_rows(spark, data_dir, "tune-direction")
-    train = _stratified_folds(s.where(F.col("part") == "train"))
-    cv = _fold_accuracy(_fold_rows(train, TUNE_GRID), ["underlying", "_k", "_penalty", "_cw", "_c"])
-    mean = cv.groupBy("underlying", "_penalty", "_cw", "_c").agg(F.avg("accuracy").alias("cv_accuracy"))
-    order = F.create_map(*[x for i, (p, cw, c) in enumerate(TUNE_GRID)
-                           for x in (F.lit(f"{p}|{cw}|{float(c)}"), F.lit(i))])
-    key = F.concat_ws("|", "_penalty", "_cw", F.col("_c").cast("string"))
-    w = Window.partitionBy("underlying").orderBy(F.col("cv_accuracy").desc_nulls_last(), order[key])
-    best = mean.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
-    # Refit on all training rows with the chosen setting: train rows as 'fit', test rows as 'eval'.
-    rows = (s.join(best.select("underlying", "_penalty", "_cw", "_c"), "underlying")
-            .withColumn("_k", F.lit(-1))
-            .withColumn("_role", F.when(F.col("part") == "train", F.lit("fit")).otherwise(F.lit("eval"))))
-    refit = _fold_accuracy(rows, ["underlying", "_k", "_penalty", "_cw", "_c"])
-    return (refit.join(best, ["underlying", "_penalty", "_cw", "_c"])
-            .select("underlying", F.col("_penalty").alias("penalty"), F.col("_cw").alias("class_weight"),
-                    F.col("_c").alias("C"), "cv_accuracy", F.col("accuracy").alias("test_accuracy"),
-                    "n_train", "n_test"))
+    train = _stored_folds(s)
+    models = clf.fit_models(train, GROUP, SCALED, settings=TUNE_GRID, fold="fold", folds=FOLDS)
+    return tuned(s.where(F.col("part") == "test"), train, models)
+
+
+def tuned(test: DataFrame, train: DataFrame, models: DataFrame, features: list[str] = SCALED) -> DataFrame:
+    """The setting with the best mean accuracy over the folds, and how its model of all rows does on ``test``."""
+    mean = fold_accuracy(train, models, features).groupBy(*GROUP, *SETTING).agg(F.avg("accuracy").alias("cv_accuracy"))
+    place = F.array_position(F.array(*[F.lit(f"{p}|{w}|{float(c)}") for p, w, c in TUNE_GRID]), F.concat_ws("|", *SETTING))
+    # Means of the same accuracies may differ in their last digits, which must not decide between settings.
+    rank = F.struct(F.round("cv_accuracy", 12), -place)
+    best = mean.groupBy(*GROUP).agg(F.max_by(F.struct(*SETTING, "cv_accuracy"), rank).alias("_b")).select(*GROUP, "_b.*")
+    chosen = models.where(F.col("held_out") == clf.ALL_ROWS).join(best, [*GROUP, *SETTING])
+    found = clf.score(test, chosen, GROUP, features).groupBy(*GROUP).agg(
+        F.count("*").alias("n_test"), F.avg((F.col("label") == F.col("prediction")).cast("double")).alias("test_accuracy"))
+    return (chosen.join(found, GROUP, "left")
+            .select("underlying", "penalty", "class_weight", F.col("c").alias("C"), "cv_accuracy", "test_accuracy",
+                    "n_train", F.coalesce("n_test", F.lit(0)).alias("n_test")))
 
 
 MULTI_CLASSES = 3
@@ -208,8 +193,8 @@ def multiclass_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-vs-rest and one-vs-one AUC (macro and weighted) of a three-class direction model.
 
     Classes are the training terciles of the next-session return per
-    underlying (down, flat, up); a multinomial logistic model is fitted per
-    underlying and its test probabilities are scored in Spark.
+    underlying (down, flat, up).  One logistic model per class tells it from the
+    rest, and the three probabilities of a test row are scaled to add up to 1.
     """
     s = stored_scaled_rows(spark, data_dir, "multiclass").where(F.col("next_return").isNotNull())
     cuts = s.where(F.col("part") == "train").groupBy("underlying").agg(
@@ -217,14 +202,14 @@ def multiclass_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     s = s.join(cuts, "underlying").withColumn(
         "cls", F.when(F.col("next_return") < F.col("_cut")[0], 0)
         .when(F.col("next_return") < F.col("_cut")[1], 1).otherwise(2).cast("int"))
-
-    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
-        x = np.nan_to_num(pdf[SCALED].to_numpy(dtype=float), nan=0.0)
-        w = logistic.fit_softmax(x, pdf["cls"].to_numpy(), MULTI_CLASSES)
-        return pd.DataFrame({"underlying": [pdf["underlying"].iloc[0]], "w": [w.ravel().tolist()]})
-
-    models = (s.where(F.col("part") == "train").select("underlying", "cls", *SCALED)
-              .groupBy("underlying").applyInPandas(fit, "underlying string, w array<double>"))
+    s = store_for_session(s, "multiclass")
+
+    each_class = F.explode(F.array(*[F.lit(c) for c in range(MULTI_CLASSES)]))
+    against_rest = (s.where(F.col("part") == "train").select("*", each_class.alias("target"))
+                    .withColumn("is_target", (F.col("cls") == F.col("target")).cast("int")))
+    models = clf.fit_models(against_rest, ["underlying", "target"], SCALED, label="is_target")
+    in_order = F.sort_array(F.collect_list(F.struct("target", "coef")))
+    models = models.groupBy("underlying").agg(F.flatten(F.transform(in_order, lambda m: m["coef"])).alias("w"))
     t = s.where(F.col("part") == "test").join(models, "underlying")
     k = len(SCALED) + 1
     zs = []
@@ -234,8 +219,7 @@ def multiclass_auc(spark: SparkSession, data_dir: str) -> DataFrame:
             z = z + F.col("w")[c * k + i] * F.coalesce(F.col(f), F.lit(0.0))
         zs.append(z)
     t = t.withColumns({f"_z{c}": zs[c] for c in range(MULTI_CLASSES)})
-    zmax = F.greatest(*[F.col(f"_z{c}") for c in range(MULTI_CLASSES)])
-    t = t.withColumns({f"_e{c}": F.exp(F.col(f"_z{c}") - zmax) for c in range(MULTI_CLASSES)})
+    t = t.withColumns({f"_e{c}": 1 / (1 + F.exp(-F.col(f"_z{c}"))) for c in range(MULTI_CLASSES)})
     tot = sum((F.col(f"_e{c}") for c in range(1, MULTI_CLASSES)), F.col("_e0"))
     t = t.withColumns({f"p{c}": F.col(f"_e{c}") / tot for c in range(MULTI_CLASSES)})
     # One pass: each test row enters every one-vs-rest task and the ordered
