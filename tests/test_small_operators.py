@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -85,3 +86,36 @@ def test_model_storage_round_trip(spark, tmp_path):
     fc.save_models(models.where(F.col("series_id") == "b"), path, "auto")
     assert [r.series_id for r in fc.load_models(spark, path, "auto").collect()] == ["b"]
     assert fc.load_models(spark, path, "grid").count() == 2
+
+
+@pytest.mark.parametrize("block", [2, 128])
+def test_series_correlate_over_their_shared_dates(spark, block):
+    rng = np.random.default_rng(6)
+
+    def side(names, first):
+        # Made-up values with gaps; the first series is constant, the last has one date only.
+        rows = [(n, D(2021, 1, 1) + dt.timedelta(d), 0.1 if k == 0 else float(rng.normal(1000)))
+                for k, n in enumerate(names[:-1]) for d in range(first, first + 40) if rng.random() < 0.8]
+        return [*rows, (names[-1], D(2021, 1, 25), 1.0), (names[1], D(2022, 1, 1), None)]
+
+    left, right = side("abcde", 0), side("vwxyz", 20)
+    schema = "series string, at date, value double"
+    got = stats.correlate_series(spark.createDataFrame(left, schema), spark.createDataFrame(right, schema), block).collect()
+    expected = {}
+    for a in "abcde":
+        for b in "vwxyz":
+            other = {r[1]: r[2] for r in right if r[0] == b and r[2] is not None}
+            pairs = np.array([(r[2], other[r[1]]) for r in left if r[0] == a and r[1] in other and r[2] is not None])
+            if len(pairs):
+                varied = len(set(pairs[:, 0])) > 1 and len(set(pairs[:, 1])) > 1
+                expected[a, b] = len(pairs), np.corrcoef(pairs.T)[0, 1] if varied else None
+    assert len(got) == len(expected)
+    for r in got:
+        n, corr = expected[r.left, r.right]
+        assert r.n == n and (r.corr is None if corr is None else r.corr == pytest.approx(corr, abs=1e-12))
+
+
+def test_nothing_correlates_with_an_empty_table(spark):
+    none = spark.createDataFrame([], "series string, at date, value double")
+    one = spark.createDataFrame([("a", D(2021, 1, 1), 1.0)], none.schema)
+    assert stats.correlate_series(one, none).count() == stats.correlate_series(none, one).count() == 0
