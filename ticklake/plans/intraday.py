@@ -42,17 +42,17 @@ def audit_intraday_slices(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum("_c").alias("_rows"), F.count(F.lit(1)).alias("_distinct"),
         F.sum(F.when(F.col("invalid_reason").isNotNull(), F.col("_c")).otherwise(0)).alias("_invalid"),
         F.max(F.col("invalid_reason").isNull()).alias("_valid"))
-    # Series bounds as a window over the same rows, so the landed table is read once.
-    series = Window.partitionBy(*SERIES)
-    per_key = (per_key.withColumn("_first", F.min(F.when(F.col("_valid"), F.col("bar_time"))).over(series))
-               .withColumn("_last", F.max(F.when(F.col("_valid"), F.col("bar_time"))).over(series)))
+    valid_time = F.when(F.col("_valid"), F.col("bar_time"))
     stats = per_key.groupBy(*slice_key).agg(
         F.sum("_rows").cast("bigint").alias("rows"),
         (F.sum("_rows") - F.sum("_distinct")).cast("bigint").alias("repeats"),
         F.count_if(F.col("_distinct") >= 2).cast("bigint").alias("restated"),
         F.sum("_invalid").cast("bigint").alias("invalid"),
         F.count_if(F.col("_valid")).cast("bigint").alias("_valid_times"),
-        F.first("_first").alias("_first"), F.first("_last").alias("_last"))
+        F.min(valid_time).alias("_first"), F.max(valid_time).alias("_last"))
+    # The bounds of a series come from those of its slices, a few rows each.
+    series = Window.partitionBy(*SERIES)
+    stats = stats.withColumns({"_first": F.min("_first").over(series), "_last": F.max("_last").over(series)})
     # Expected grid bars: each slice row meets the broadcast sessions of its month inside the bounds.
     sc = F.broadcast(src.session_closes(cal, closures)
                      .withColumn("_slice", src.slice_name_of("date", INTRADAY_FIRST_YEAR)))
