@@ -149,7 +149,9 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     """
     rows = whole_rows(docs).withColumn("key", F.xxhash64("row.doc_id", "row.text"))
     found = _block_rows(rows)
-    several = found.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
+    # Stored, so that Spark may divide the blocks of a very common anchor among several tasks of the join.
+    several = store_for_session(
+        found.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor"), "shared-anchors")
     shared = store_for_session(found.join(several, "anchor"), "shared-blocks")
 
     index = shared.groupBy("anchor", "content").agg(
