@@ -166,7 +166,9 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
              .agg(F.bit_or(F.expr("shiftleft(1L, int(place))")).alias("mask")))
 
     whole = index.where("seen > 1").select("anchor", "content", F.lit(None).cast("long").alias("mask"))
-    spans = (shared.join(whole.unionByName(masks), ["anchor", "content"])
+    # Stored for the same reason as the anchors: many documents may share one block.
+    repeats = store_for_session(whole.unionByName(masks), "repeated-blocks")
+    spans = (shared.join(repeats, ["anchor", "content"])
              .select("key", "first", F.coalesce("mask", F.expr("shiftleft(1L, int(windows)) - 1")).alias("mask"))
              .groupBy("key").agg(F.collect_set(F.struct("first", "mask")).alias("found")))
     return _cut(rows.join(spans, "key", "left"))
