@@ -5,9 +5,10 @@ from __future__ import annotations
 import datetime as dt
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from ticklake.functions.linear import solve_normal_equations, steps_ahead
+from ticklake.functions.linear import running_fits, solve_normal_equations, steps_ahead
 from ticklake.operators import forecast as fc
 from ticklake.operators.selection import spec_key_text
 
@@ -161,3 +162,25 @@ def test_collinear_and_absent_regressors_do_no_harm():
     coef, _, sse, rank = solve_normal_equations((v.T @ v)[np.triu_indices(5)][None])
     errors = y - x @ np.linalg.lstsq(x, y, rcond=None)[0]
     assert rank[0] == 2 and sse[0] == pytest.approx(errors @ errors) and x @ coef[0] == pytest.approx(y - errors)
+
+
+def test_running_fits_do_not_depend_on_batches():
+    rng = np.random.default_rng(4)
+    rows = []
+    for n, k in ((30, 2), (25, 3)):
+        x = np.column_stack([np.ones(n), rng.normal(size=(n, k))])
+        if k == 3:
+            x[:, 3] = x[:, 0] + x[:, 1]
+        rows += [{"t": i + 1, "target": float(v), "regressors": list(r), "used": i != 9, "wanted": i >= 12}
+                 for i, (r, v) in enumerate(zip(x, x.sum(axis=1) + rng.normal(size=n)))]
+    table = pa.Table.from_pylist(rows)
+    whole, parts = ([r for b in running_fits(iter(table.to_batches(size))) for r in b.to_pylist()] for size in (100, 7))
+    wanted = [(at, r) for at, r in enumerate(rows) if r["wanted"]]
+    assert len(whole) == len(parts) == len(wanted)
+    for (at, row), one, other in zip(wanted, whole, parts):
+        earlier = [r for r in rows[at - row["t"] + 1 : at] if r["used"]]
+        x, y = np.array([r["regressors"] for r in earlier]), np.array([r["target"] for r in earlier])
+        coef = np.linalg.lstsq(x, y, rcond=None)[0]
+        for found in (one, other):
+            assert found["expected"] == pytest.approx(np.array(row["regressors"]) @ coef, rel=1e-8)
+            assert (found["sse"], found["rank"], found["pairs"]) == (pytest.approx(((y - x @ coef) ** 2).sum()), 3, len(earlier))

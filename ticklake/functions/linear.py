@@ -6,13 +6,21 @@ system of a few equations, or a recursion over the steps ahead.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 #: Directions that hold less than this share of a scaled system are taken as collinear.
 _RANK_SHARE = 1e-10
+#: A scaled system whose inverse has a smaller trace than this holds no direction near that share.
+_SAFE_TRACE = 1e8
+#: Products of a series held at once while its running sums are taken.
+_PRODUCTS_AT_ONCE = 500_000
 
 
 def solve_normal_equations(products: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -49,6 +57,119 @@ def least_squares(products: Column | str) -> Column:
     return F.pandas_udf(_solved, "coef array<double>, unit_variance array<double>, sse double, rank int")(products)
 
 
+def padded(lists: pa.ListArray, width: int) -> np.ndarray:
+    """Lists of numbers as rows of a matrix, zero beyond their ends; missing numbers are NaN."""
+    sizes = pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False)
+    rows = np.zeros((len(lists), width))
+    rows[np.arange(width) < sizes[:, None]] = pc.list_flatten(lists).to_numpy(zero_copy_only=False)
+    return rows
+
+
+def solve_running(sums: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Coefficients, sums of squared errors and ranks of many small systems, given as full matrices of products.
+
+    Systems far from collinear are solved together by sweeping one regressor
+    after the other; the others go to ``solve_normal_equations``.
+    """
+    n, width = sums.shape[:2]
+    scale = np.sqrt(np.einsum("nii->in", sums))
+    scale[0] = 1.0
+    with np.errstate(all="ignore"):
+        swept = np.ascontiguousarray(sums.transpose(1, 2, 0)) / scale[:, None] / scale[None]
+        for k in range(1, width):
+            pivot, column = swept[k, k].copy(), swept[:, k].copy()
+            row = swept[k] / pivot
+            swept -= column[:, None] * row[None]
+            swept[k], swept[:, k], swept[k, k] = row, -column / pivot, 1 / pivot
+        trace = np.einsum("iin->n", swept[1:, 1:])
+        coef = (swept[1:, 0] / scale[1:]).T
+        sse = np.maximum(sums[:, 0, 0] - (coef * sums[:, 1:, 0]).sum(axis=1), 0.0)
+        rank = np.full(n, width - 1)
+        unsafe = np.flatnonzero(~((np.einsum("iin->in", swept[1:, 1:]) > 0).all(axis=0) & (trace < _SAFE_TRACE)))
+    if len(unsafe) and width > 1:
+        i, j = np.triu_indices(width)
+        coef[unsafe], _, sse[unsafe], rank[unsafe] = solve_normal_equations(sums[unsafe][:, i, j])
+    return coef, sse, rank
+
+
+class RunningFit:
+    """Least squares of a series on all rows before each row, fed part by part in order of time."""
+
+    def __init__(self, more_than: int, lags: int):
+        self.sums, self.pairs, self.more_than = np.zeros((1, 1)), 0, more_than
+        self.errors = np.full(lags, np.nan)
+
+    def feed(self, target: np.ndarray, x: np.ndarray, used: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+        """``expected`` value, ``sse``, ``rank`` and number of earlier ``pairs`` as columns, for each row.
+
+        Only rows that are ``wanted`` and have ``more_than`` so many earlier
+        pairs are solved for; only rows that are ``used`` count for later ones.
+        """
+        width = max(x.shape[1] + 1, len(self.sums))
+        x = np.pad(x, ((0, 0), (0, width - 1 - x.shape[1])))
+        self.sums = np.pad(self.sums, (0, width - len(self.sums)))
+        found = np.full((len(x), 4), np.nan)
+        at_once = max(1, _PRODUCTS_AT_ONCE // width**2)
+        for at in range(0, len(x), at_once):
+            part = slice(at, at + at_once)
+            v = np.nan_to_num(np.column_stack([target[part], x[part]])) * used[part, None]
+            running = np.cumsum(np.concatenate([self.sums[None], v[:, :, None] * v[:, None, :]]), axis=0)
+            pairs = self.pairs + np.concatenate([[0], np.cumsum(used[part])])
+            self.sums, self.pairs = running[-1], pairs[-1]
+            found[part, 3] = pairs[:-1]
+            rows = np.flatnonzero(wanted[part] & (pairs[:-1] > self.more_than))
+            if len(rows):
+                coef, sse, rank = solve_running(running[rows])
+                found[at + rows, :3] = np.column_stack([(coef * x[at + rows]).sum(axis=1), sse, rank])
+        return found
+
+    def past_errors(self, errors: np.ndarray) -> np.ndarray:
+        """For each row the errors of the rows before it, newest first, NaN where there is none."""
+        known, lags = np.concatenate([self.errors, errors]), len(self.errors)
+        self.errors = known[len(errors):]
+        return np.lib.stride_tricks.sliding_window_view(known, lags)[:-1, ::-1]
+
+
+def running_fits(batches: Iterator[pa.RecordBatch], more_than: int = 0, lags: int = 0) -> Iterator[pa.RecordBatch]:
+    """Fit a ``RunningFit`` at the rows of series that come one after the other, each in order of time.
+
+    Rows have their number ``t`` in the series, from 1, a ``target``, regressors
+    ``regressors``, and whether they are ``used`` and ``wanted``.  These four
+    give way to ``expected, sse, rank, pairs``, and rows that are not wanted go.
+    With ``lags`` all rows stay, and get ``error`` and the ``past_errors`` of so
+    many rows before instead.  Only the sums and last errors of the present
+    series are carried from batch to batch.
+    """
+    fit = RunningFit(more_than, lags)
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        t, target, used, wanted = (batch[name].to_numpy(zero_copy_only=False) for name in ("t", "target", "used", "wanted"))
+        sizes = pc.fill_null(pc.list_value_length(batch["regressors"]), 0).to_numpy(zero_copy_only=False)
+        x = padded(batch["regressors"], int(sizes.max()))
+        found, past = [], []
+        cuts = np.unique([0, *np.flatnonzero(t == 1), len(t)])
+        for start, end in zip(cuts[:-1], cuts[1:]):
+            if t[start] == 1:
+                fit = RunningFit(more_than, lags)
+            part = slice(start, end)
+            found.append(fit.feed(target[part], x[part, : sizes[part].max()], used[part], wanted[part]))
+            if lags:
+                past.append(fit.past_errors(target[part] - found[-1][:, 0]))
+        found = np.concatenate(found)
+        kept = [name for name in batch.schema.names if name not in ("target", "regressors", "used", "wanted")]
+        if lags:
+            past = np.concatenate(past)
+            known = ~np.isnan(past)
+            offsets = np.concatenate([[0], np.cumsum(known.sum(axis=1))]).astype(np.int32)
+            added = {"error": pa.array(target - found[:, 0], from_pandas=True),
+                     "past_errors": pa.ListArray.from_arrays(offsets, past[known])}
+        else:
+            added = {name: pa.array(c, from_pandas=True) for name, c in zip(("expected", "sse", "rank", "pairs"), found.T)}
+        whole = pa.RecordBatch.from_arrays([*[batch[name] for name in kept], *added.values()], names=[*kept, *added])
+        yield whole if lags else whole.filter(batch["wanted"])
+
+
 def steps_ahead(ar, ma, recent, errors, known, levels, d: int) -> tuple[np.ndarray, np.ndarray]:
     """Means and unit standard errors of the next steps of a model of ``d`` differences.
 

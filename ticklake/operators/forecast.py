@@ -23,9 +23,10 @@ import math
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from pyspark.sql.window import Window
 
-from ticklake.functions.linear import forecast_path, least_squares
+from ticklake.functions.linear import forecast_path, least_squares, running_fits
 from ticklake.operators.features import boxcox_lambda, boxcox_value, inverse_boxcox
 from ticklake.session import ship_package, store_for_session
 
@@ -133,17 +134,16 @@ def _newest_first(column: str, most: int) -> Column:
 
 
 def _with_errors(rows: DataFrame) -> DataFrame:
-    """Add ``past_errors``, newest first, to rows of specs that use them."""
-    explained = F.concat(F.array(F.col("w"), F.lit(1.0)), F.slice("past", 1, ERROR_LAGS))
+    """Add ``error`` and ``past_errors``, newest first, to rows of specs that use them.
+
+    The windows before have brought each series and spec together in one partition.
+    """
     whole = F.col("w").isNotNull() & (F.size("past") >= ERROR_LAGS)
-    width = ERROR_LAGS + 2
-    fitted = (rows.withColumn("v", F.when(whole, explained))
-              .withColumn("products", products(F.col("v"), width, _by_time().rowsBetween(Window.unboundedPreceding, -1)))
-              .withColumn("pairs", F.count("v").over(_by_time().rowsBetween(Window.unboundedPreceding, -1)))
-              .withColumn("long", least_squares("products")))
-    error = F.when(F.col("v").isNotNull() & (F.col("pairs") > width), F.col("w") - dot(F.slice("v", 2, width), F.col("long.coef")))
-    return fitted.withColumn("error", error).withColumn("past_errors", _newest_first("error", MOST_LAGS)).drop(
-        "v", "products", "pairs", "long")
+    given = rows.withColumns({"target": F.col("w"), "used": whole, "wanted": whole,
+                              "regressors": F.concat(F.array(F.lit(1.0)), F.slice("past", 1, ERROR_LAGS))})
+    schema = StructType([*rows.schema, *StructType.fromDDL("error double, past_errors array<double>")])
+    return given.sortWithinPartitions(*KEYS, "ts").mapInArrow(
+        lambda batches: running_fits(batches, more_than=ERROR_LAGS + 2, lags=MOST_LAGS), schema)
 
 
 class Panel:
@@ -232,14 +232,15 @@ class Panel:
 
     def walk_forward(self) -> DataFrame:
         """One-step predictions of the test rows, each by coefficients fitted on all rows before it."""
-        earlier = _by_time().rowsBetween(Window.unboundedPreceding, -1)
-        rows = (self.rows.where("role <> 'future'")
-                .withColumns({"products": products(F.col("v"), self.width, earlier), "pairs": F.count("v").over(earlier)})
-                .where("role = 'test'").withColumn("fit", least_squares("products")))
-        mean = F.col("base") + dot(F.concat("lags", "fixed"), F.slice("fit.coef", F.lit(1), F.size("lags") + F.size("fixed")))
-        freedom = F.col("pairs") - F.col("fit.rank")
+        test = F.col("role") == "test"
+        given = self.rows.select(*KEYS, "t", "ts", "role", "y", "base", F.col("w").alias("target"), F.concat("lags", "fixed").alias("regressors"),
+                                 (F.col("v").isNotNull() & (F.col("role") != "future")).alias("used"), test.alias("wanted"))
+        schema = StructType([*given.schema[:7], *StructType.fromDDL("expected double, sse double, rank double, pairs double")])
+        rows = given.repartition(*KEYS).sortWithinPartitions(*KEYS, "t").mapInArrow(running_fits, schema)
+        mean = F.col("base") + F.col("expected")
+        freedom = F.col("pairs") - F.col("rank")
         return self._predictions(self._joined(rows).withColumns({
-            "mean": F.when(freedom > 0, mean), "se": F.when(freedom > 0, F.sqrt(F.col("fit.sse") / freedom)), "step": F.lit(1)}))
+            "mean": F.when(freedom > 0, mean), "se": F.when(freedom > 0, F.sqrt(F.col("sse") / freedom)), "step": F.lit(1)}))
 
     def ahead(self, role: str) -> DataFrame:
         """All ``test`` or ``future`` rows forecast at once from the end of the training rows.
