@@ -184,3 +184,12 @@ def test_running_fits_do_not_depend_on_batches():
         for found in (one, other):
             assert found["expected"] == pytest.approx(np.array(row["regressors"]) @ coef, rel=1e-8)
             assert (found["sse"], found["rank"], found["pairs"]) == (pytest.approx(((y - x @ coef) ** 2).sum()), 3, len(earlier))
+
+
+def test_tasks_hold_a_bounded_number_of_rows(spark, monkeypatch):
+    monkeypatch.setattr(fc, "ROWS_A_TASK", 200)
+    rows = fc.attach_specs(_rows(spark, {f"s{k}": 50 + _ar(100, [0.5], seed=k) for k in range(12)}), [_key(1, 0, 0, "c"), _key(0, 1, 1)])
+    panel = fc.Panel(rows)
+    assert panel.tasks == 13
+    assert len(panel.rows.inputFiles()) > 8
+    assert {r.status for r in panel.models.collect()} == {"ok"}

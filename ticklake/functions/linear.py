@@ -65,6 +65,26 @@ def padded(lists: pa.ListArray, width: int) -> np.ndarray:
     return rows
 
 
+def _starts(keys: list[pa.Array]) -> np.ndarray:
+    """Where stretches of rows with equal keys begin."""
+    changes = [pc.fill_null(pc.not_equal(key[1:], key[:-1]), True).to_numpy(zero_copy_only=False) for key in keys]
+    return np.concatenate([[0], 1 + np.flatnonzero(np.any(changes, axis=0))])
+
+
+def sums_of_products(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+    """Sums of products of the lists in the last column, one row per stretch of equal values in the others."""
+    i, j = np.triu_indices(width)
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        starts = _starts(batch.columns[:-1])
+        values = np.nan_to_num(padded(batch.columns[-1], width))
+        sums = np.stack([(part.T @ part)[i, j] for part in np.split(values, starts[1:])])
+        offsets = np.arange(len(starts) + 1, dtype=np.int32) * len(i)
+        keys = [key.take(pa.array(starts)) for key in batch.columns[:-1]]
+        yield pa.RecordBatch.from_arrays([*keys, pa.ListArray.from_arrays(offsets, sums.ravel())], names=batch.schema.names)
+
+
 def solve_running(sums: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Coefficients, sums of squared errors and ranks of many small systems, given as full matrices of products.
 

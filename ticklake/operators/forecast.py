@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from pyspark.sql.window import Window
 
-from ticklake.functions.linear import forecast_path, least_squares, running_fits
+from ticklake.functions.linear import forecast_path, least_squares, running_fits, sums_of_products
 from ticklake.operators.features import boxcox_lambda, boxcox_value, inverse_boxcox
 from ticklake.session import ship_package, store_for_session
 
@@ -35,6 +35,8 @@ KEYS = ["series_id", "spec_key"]
 Z95 = 1.959963984540054
 #: Highest order of own lags; lags of the long autoregression that gives the errors.
 MOST_LAGS, ERROR_LAGS = 10, 6
+#: Rows that a task sorts at once, series being kept whole: they are many times larger in memory than when shuffled.
+ROWS_A_TASK = 50_000
 
 
 def _by_time():
@@ -157,12 +159,14 @@ class Panel:
         ship_package(rows.sparkSession)
         x = F.col("x") if "x" in rows.columns else _no_numbers()
         rows = store_for_session(rows.select(*KEYS, "ts", F.col("y").cast("double").alias("y"), "role", x.alias("x")), "panel")
+        self.tasks = 1 + rows.count() // ROWS_A_TASK
         boxed = rows.where(SPEC.boxcox & (F.col("role") == "train"))
         positive = boxed.groupBy(*KEYS).agg(F.min("y").alias("least")).where("least > 0").select(*KEYS)
-        rows = rows.join(boxcox_lambda(boxed.join(positive, KEYS, "left_semi"), KEYS, "y"), KEYS, "left")
+        rows = rows.join(boxcox_lambda(boxed.join(positive, KEYS, "left_semi"), KEYS, "y"), KEYS, "left").repartition(self.tasks, *KEYS)
         z = (F.when(SPEC.boxcox, F.when(F.col("y") > 0, boxcox_value(F.col("y"), F.col("lambda"))))
              .when(SPEC.log, F.when(F.col("y") > 0, F.log("y"))).otherwise(F.col("y")))
-        rows = rows.withColumns({"z": z, "t": F.row_number().over(_by_time())})
+        last = (F.col("role") == "train") & (F.coalesce(F.lead("role").over(_by_time()), F.lit("")) != "train")
+        rows = rows.withColumns({"z": z, "t": F.row_number().over(_by_time()), "last": last})
         before = lambda k: F.lag("z", k).over(_by_time())
         moved = F.when(SPEC.d == 0, F.col("x")).otherwise(F.zip_with("x", F.lag("x", 1).over(_by_time()), lambda a, b: a - b))
         twice = F.zip_with("moved", F.lag("moved", 1).over(_by_time()), lambda a, b: a - b)
@@ -187,14 +191,22 @@ class Panel:
     @cached_property
     def models(self) -> DataFrame:
         """One row per series and spec, fitted on its training rows."""
-        train = F.col("role") == "train"
-        sums = self.rows.where(train).groupBy(*KEYS).agg(
-            products(F.col("v"), self.width).alias("products"), F.count("v").cast("int").alias("n_obs"),
-            F.max("outside").alias("outside"), F.max("lambda").alias("boxcox_lambda"), F.avg("y").alias("train_mean"),
-            F.count("*").alias("n"), F.count("z").alias("valid"),
+        train, width = self.rows.where("role = 'train'"), self.width
+        counts = train.groupBy(*KEYS).agg(
+            F.count("v").cast("int").alias("n_obs"), F.max("outside").alias("outside"), F.max("lambda").alias("boxcox_lambda"),
+            F.avg("y").alias("train_mean"), F.count("*").alias("n"), F.count("z").alias("valid"))
+        # Only the last rows carry arrays into an aggregate, which would otherwise sort all rows.
+        state = train.where("last").groupBy(*KEYS).agg(
             F.max_by(F.struct(F.concat(F.array("w"), "past").alias("recent"), F.array("z", "step_back").alias("levels"),
                               F.concat(F.array(F.coalesce("error", F.lit(0.0))), "past_errors").alias("errors")), "ts").alias("state"))
-        fit = sums.withColumn("fit", least_squares("products"))
+        given = train.where("v IS NOT NULL").select(*KEYS, F.col("v").alias("products"))
+        parts = given.mapInArrow(lambda batches: sums_of_products(batches, width), given.schema)
+        sums = parts.groupBy(*KEYS).agg(F.array(*[F.sum(F.get("products", F.lit(i))) for i in range(width * (width + 1) // 2)]).alias("products"))
+        # One row per series and spec in each part, brought together without losing one that is missing in another.
+        found = counts.unionByName(state, allowMissingColumns=True).unionByName(sums, allowMissingColumns=True)
+        found = found.groupBy(*KEYS).agg(*[F.first(c, ignorenulls=True).alias(c) for c in found.columns if c not in KEYS])
+        none = F.array_repeat(F.lit(0.0), width * (width + 1) // 2)
+        fit = found.withColumn("fit", least_squares(F.coalesce("products", none)))
         n, k = F.col("n_obs"), F.col("fit.rank")
         reason = (F.when((SPEC.p > MOST_LAGS) | (SPEC.q > MOST_LAGS) | (SPEC.d > 2), "order above the supported one")
                   .when(F.col("valid") < F.col("n"), "a log or Box-Cox transform needs positive values")
@@ -236,7 +248,7 @@ class Panel:
         given = self.rows.select(*KEYS, "t", "ts", "role", "y", "base", F.col("w").alias("target"), F.concat("lags", "fixed").alias("regressors"),
                                  (F.col("v").isNotNull() & (F.col("role") != "future")).alias("used"), test.alias("wanted"))
         schema = StructType([*given.schema[:7], *StructType.fromDDL("expected double, sse double, rank double, pairs double")])
-        rows = given.repartition(*KEYS).sortWithinPartitions(*KEYS, "t").mapInArrow(running_fits, schema)
+        rows = given.repartition(self.tasks, *KEYS).sortWithinPartitions(*KEYS, "t").mapInArrow(running_fits, schema)
         mean = F.col("base") + F.col("expected")
         freedom = F.col("pairs") - F.col("rank")
         return self._predictions(self._joined(rows).withColumns({
