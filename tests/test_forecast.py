@@ -10,6 +10,7 @@ import pytest
 
 from ticklake.functions.linear import running_fits, solve_normal_equations, steps_ahead
 from ticklake.operators import forecast as fc
+from ticklake.operators.features import boxcox_lambda
 from ticklake.operators.selection import spec_key_text
 
 
@@ -186,6 +187,22 @@ def test_running_fits_do_not_depend_on_batches():
             assert (found["sse"], found["rank"], found["pairs"]) == (pytest.approx(((y - x @ coef) ** 2).sum()), 3, len(earlier))
 
 
+def test_boxcox_lambda_is_the_likeliest_without_a_row_for_each_lambda(spark):
+    rng = np.random.default_rng(2)
+    series = {"skewed": np.exp(rng.normal(12, 1.5, 300)), "even": rng.uniform(50, 60, 300), "constant": np.full(20, 7.3)}
+    rows = spark.createDataFrame([(k, float(v)) for k, values in series.items() for v in values], "k string, y double")
+    found = boxcox_lambda(rows, ["k"], "y")
+    grid = np.arange(-200, 201) / 100
+
+    def likelihood(y, lam):
+        z = np.log(y) if lam == 0 else (y**lam - 1) / lam
+        return -len(y) / 2 * np.log(z.var()) + (lam - 1) * np.log(y).sum()
+
+    wanted = {k: grid[np.argmax([likelihood(y, lam) for lam in grid])] for k, y in series.items() if k != "constant"}
+    assert {r.k: r["lambda"] for r in found.collect()} == wanted | {"constant": -2.0}
+    assert "sequence(" not in found._jdf.queryExecution().toString()
+
+
 def test_tasks_hold_a_bounded_number_of_rows(spark, monkeypatch):
     monkeypatch.setattr(fc, "ROWS_A_TASK", 200)
     rows = fc.attach_specs(_rows(spark, {f"s{k}": 50 + _ar(100, [0.5], seed=k) for k in range(12)}), [_key(1, 0, 0, "c"), _key(0, 1, 1)])

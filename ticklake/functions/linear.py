@@ -71,6 +71,29 @@ def _starts(keys: list[pa.Array]) -> np.ndarray:
     return np.concatenate([[0], 1 + np.flatnonzero(np.any(changes, axis=0))])
 
 
+def boxcox_sums(batches: Iterator[pa.RecordBatch], lambdas: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Sums and sums of squares of (exp(lambda u) - 1) / lambda for every lambda, u being the last column.
+
+    One row per stretch of equal values in the other columns; at lambda = 0 the term is u itself.
+    """
+    divisors = np.where(lambdas == 0, 1.0, lambdas)[:, None]
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        starts, u = _starts(batch.columns[:-1]), batch.columns[-1].to_numpy(zero_copy_only=False)
+        sums = np.zeros((2, len(starts), len(lambdas)))
+        for k, part in enumerate(np.split(u, starts[1:])):
+            for at in range(0, len(part), 1000):
+                some = part[at : at + 1000]
+                with np.errstate(over="ignore"):
+                    terms = np.where(lambdas[:, None] == 0, some, np.expm1(lambdas[:, None] * some) / divisors)
+                    sums[:, k] += terms.sum(axis=1), (terms * terms).sum(axis=1)
+        offsets = np.arange(len(starts) + 1, dtype=np.int32) * len(lambdas)
+        yield pa.RecordBatch.from_arrays(
+            [*[key.take(pa.array(starts)) for key in batch.columns[:-1]], *[pa.ListArray.from_arrays(offsets, s.ravel()) for s in sums]],
+            names=[*batch.schema.names[:-1], "_sums", "_squares"])
+
+
 def sums_of_products(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     """Sums of products of the lists in the last column, one row per stretch of equal values in the others."""
     i, j = np.triu_indices(width)

@@ -4,10 +4,14 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from pyspark.sql.window import Window
 
+from ticklake.functions.linear import boxcox_sums
+
 
 def date_features(df: DataFrame, date_col: str) -> DataFrame:
     """Seven weekday indicators (``dow_0`` is Monday) and the day of the month."""
@@ -39,17 +43,23 @@ def boxcox_lambda(df: DataFrame, keys: list[str], value: str, lo: int = -200, hi
 
     The grid is lambda = i/scale for i in [lo, hi]; the log-likelihood is
     ``-n/2 * ln(var_pop(y_lambda)) + (lambda - 1) * sum(ln y)``; ties go to the
-    smaller lambda.  Each row is expanded over the grid inside its map task
-    and reduced with partial aggregation, so only one row per series and
-    lambda crosses the shuffle.  Values must be positive.
+    smaller lambda.  Values must be positive.
+
+    With u = ln(y / least y), the variance at lambda is least^(2 lambda) times
+    that of (exp(lambda u) - 1) / lambda, whose sums over all lambdas are taken
+    inside each map task, batch by batch; only those sums are shuffled.
     """
-    grid = (df.select(*keys, F.col(value).cast("double").alias("_y"))
-            .withColumn("_i", F.explode(F.sequence(F.lit(lo), F.lit(hi))))
-            .withColumn("_lam", F.col("_i") / F.lit(scale)))
-    ll = (grid.groupBy(*keys, "_i", "_lam")
-          .agg(F.count(F.lit(1)).alias("_n"), F.var_pop(boxcox_value(F.col("_y"), F.col("_lam"))).alias("_v"),
-               F.sum(F.log("_y")).alias("_sl"))
-          .withColumn("_ll", -F.col("_n") / 2.0 * F.log("_v") + (F.col("_lam") - 1.0) * F.col("_sl")))
+    log = F.log(F.col(value).cast("double"))
+    totals = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), F.count(log).alias("_valid"), F.sum(log).alias("_sl"), F.min(log).alias("_least"))
+    lambdas = np.arange(lo, hi + 1) / scale
+    above = df.select(*keys, log.alias("_log")).join(F.broadcast(totals.select(*keys, "_least")), keys).select(*keys, (F.col("_log") - F.col("_least")).alias("_u"))
+    schema = StructType([*above.schema[: len(keys)], *StructType.fromDDL("_sums array<double>, _squares array<double>")])
+    sums = above.where("_u IS NOT NULL").mapInArrow(lambda batches: boxcox_sums(batches, lambdas), schema)
+    each = sums.select(*keys, F.posexplode(F.arrays_zip("_sums", "_squares")).alias("_at", "_s")).groupBy(*keys, "_at").agg(
+        F.sum("_s._sums").alias("_s1"), F.sum("_s._squares").alias("_s2"))
+    variance = F.col("_s2") / F.col("_valid") - F.pow(F.col("_s1") / F.col("_valid"), F.lit(2.0))
+    ll = (each.join(totals, keys).withColumns({"_i": F.col("_at") + F.lit(lo), "_lam": (F.col("_at") + F.lit(lo)) / F.lit(scale)})
+          .withColumn("_ll", -F.col("_n") / 2.0 * (F.log(variance) + 2.0 * F.col("_lam") * F.col("_least")) + (F.col("_lam") - 1.0) * F.col("_sl")))
     w = Window.partitionBy(*keys).orderBy(F.col("_ll").desc_nulls_last(), F.col("_i").asc())
     return ll.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").select(*keys, F.col("_lam").alias("lambda"))
 

@@ -162,7 +162,9 @@ class Panel:
         self.tasks = 1 + rows.count() // ROWS_A_TASK
         boxed = rows.where(SPEC.boxcox & (F.col("role") == "train"))
         positive = boxed.groupBy(*KEYS).agg(F.min("y").alias("least")).where("least > 0").select(*KEYS)
-        rows = rows.join(boxcox_lambda(boxed.join(positive, KEYS, "left_semi"), KEYS, "y"), KEYS, "left").repartition(self.tasks, *KEYS)
+        # One number per series and spec is small beside their rows, which then move once.
+        lambdas = store_for_session(boxcox_lambda(boxed.join(positive, KEYS, "left_semi"), KEYS, "y"), "boxcox-lambdas")
+        rows = rows.join(F.broadcast(lambdas), KEYS, "left").repartition(self.tasks, *KEYS)
         z = (F.when(SPEC.boxcox, F.when(F.col("y") > 0, boxcox_value(F.col("y"), F.col("lambda"))))
              .when(SPEC.log, F.when(F.col("y") > 0, F.log("y"))).otherwise(F.col("y")))
         last = (F.col("role") == "train") & (F.coalesce(F.lead("role").over(_by_time()), F.lit("")) != "train")
