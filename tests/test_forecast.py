@@ -210,3 +210,19 @@ def test_tasks_hold_a_bounded_number_of_rows(spark, monkeypatch):
     assert panel.tasks == 13
     assert len(panel.rows.inputFiles()) > 8
     assert {r.status for r in panel.models.collect()} == {"ok"}
+
+
+def test_specs_of_one_form_share_their_rows(spark):
+    grid = [_key(p, d, q, trend) for p, q in ((0, 0), (1, 0), (0, 1)) for d in (0, 1) for trend in ("n", "c", "ct")]
+    roles = {"a": ["train"] * 60 + ["test"] * 20}
+    panel = fc.Panel(fc.attach_specs(_rows(spark, {"a": 50 + _ar(80, [0.5])}, roles), grid))
+    assert panel.rows.count() == 2 * 80
+    assert panel.walk_forward().where("yhat IS NOT NULL").count() == len(grid) * 20
+
+
+def test_specs_can_differ_between_series(spark):
+    rows = _rows(spark, {name: 50 + _ar(80, [0.5], seed=k) for k, name in enumerate("abc")})
+    pairs = [("a", _key(1, 0, 0, "c")), ("a", _key(0, 1, 0, "c", fourier=[(5, 1)])), ("b", _key(0, 1, 1, date=True))]
+    models = fc.Panel(rows, spark.createDataFrame(pairs, "series_id string, spec_key string")).models.collect()
+    assert sorted((m.series_id, m.spec_key) for m in models) == sorted(pairs)
+    assert all(m.status == "ok" and len(m.coef) == len(m.terms) for m in models)

@@ -41,15 +41,20 @@ def solve_normal_equations(products: np.ndarray) -> tuple[np.ndarray, np.ndarray
     kept = values > _RANK_SHARE * np.maximum(values[:, -1:], _RANK_SHARE)
     inverse = (vectors * (kept / np.where(kept, values, 1.0))[:, None, :]) @ vectors.transpose(0, 2, 1)
     coefficients = np.einsum("nij,nj->ni", inverse, right / scale) / scale
-    errors = np.maximum(full[:, 0, 0] - (coefficients * right).sum(axis=1), 0.0)
+    explained = 2 * right - np.einsum("nij,nj->ni", system, coefficients)
+    errors = np.maximum(full[:, 0, 0] - (coefficients * explained).sum(axis=1), 0.0)
     return coefficients, np.einsum("nii->ni", inverse) / scale**2, errors, kept.sum(axis=1)
 
 
 def _solved(products: pd.Series) -> pd.DataFrame:
     if not len(products):
         return pd.DataFrame({"coef": [], "unit_variance": [], "sse": [], "rank": []})
-    coef, variance, sse, rank = solve_normal_equations(np.stack(products.to_numpy()).astype(float))
-    return pd.DataFrame({"coef": list(coef), "unit_variance": list(variance), "sse": sse, "rank": rank.astype("int32")})
+    # Systems of one size are solved together.
+    solved = []
+    for _, same in products.groupby(products.map(len)):
+        coef, variance, sse, rank = solve_normal_equations(np.stack(same.to_numpy()).astype(float))
+        solved.append(pd.DataFrame({"coef": list(coef), "unit_variance": list(variance), "sse": sse, "rank": rank.astype("int32")}, index=same.index))
+    return pd.concat(solved).loc[products.index]
 
 
 def least_squares(products: Column | str) -> Column:
@@ -94,20 +99,6 @@ def boxcox_sums(batches: Iterator[pa.RecordBatch], lambdas: np.ndarray) -> Itera
             names=[*batch.schema.names[:-1], "_sums", "_squares"])
 
 
-def sums_of_products(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
-    """Sums of products of the lists in the last column, one row per stretch of equal values in the others."""
-    i, j = np.triu_indices(width)
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        starts = _starts(batch.columns[:-1])
-        values = np.nan_to_num(padded(batch.columns[-1], width))
-        sums = np.stack([(part.T @ part)[i, j] for part in np.split(values, starts[1:])])
-        offsets = np.arange(len(starts) + 1, dtype=np.int32) * len(i)
-        keys = [key.take(pa.array(starts)) for key in batch.columns[:-1]]
-        yield pa.RecordBatch.from_arrays([*keys, pa.ListArray.from_arrays(offsets, sums.ravel())], names=batch.schema.names)
-
-
 def solve_running(sums: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Coefficients, sums of squared errors and ranks of many small systems, given as full matrices of products.
 
@@ -152,8 +143,14 @@ class RunningFit:
         x = np.pad(x, ((0, 0), (0, width - 1 - x.shape[1])))
         self.sums = np.pad(self.sums, (0, width - len(self.sums)))
         found = np.full((len(x), 4), np.nan)
+        # Rows before the first wanted one only add to the sums.
+        first = int(wanted.argmax()) if wanted.any() else len(x)
+        v = np.nan_to_num(np.column_stack([target[:first], x[:first]])[used[:first]])
+        self.sums = self.sums + v.T @ v
+        found[:first, 3] = self.pairs + np.cumsum(used[:first]) - used[:first]
+        self.pairs += len(v)
         at_once = max(1, _PRODUCTS_AT_ONCE // width**2)
-        for at in range(0, len(x), at_once):
+        for at in range(first, len(x), at_once):
             part = slice(at, at + at_once)
             v = np.nan_to_num(np.column_stack([target[part], x[part]])) * used[part, None]
             running = np.cumsum(np.concatenate([self.sums[None], v[:, :, None] * v[:, None, :]]), axis=0)
@@ -213,6 +210,87 @@ def running_fits(batches: Iterator[pa.RecordBatch], more_than: int = 0, lags: in
         yield whole if lags else whole.filter(batch["wanted"])
 
 
+class _Spec:
+    """A spec's choice among the regressors laid out for its series, and its sums so far."""
+
+    def __init__(self, spec: dict, lags: int):
+        self.key, self.p, self.q = spec["spec_key"], spec["p"], spec["q"]
+        self.columns = np.array([*range(self.p), *range(lags, lags + self.q), *(2 * lags + k for k in spec["places"])], dtype=int)
+        self.possible = max(self.p, self.q) <= lags
+        self.fit, self.sums, self.pairs = RunningFit(0, 0), np.zeros((1, 1)), 0
+
+
+def _stretches(batches: Iterator[pa.RecordBatch], lags: int) -> Iterator[tuple]:
+    """Series that come one after the other, in order of time, cut where batches end.
+
+    Each comes as its batch, its place there, its specs, its ``target``, regressors
+    (``lags`` past values, as many past errors, ``fixed``, ``moved``), the column
+    where ``moved`` begins, and the numbers of past values and errors known.
+    """
+    specs: list[_Spec] = []
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        t, target = (batch[name].to_numpy(zero_copy_only=False) for name in ("t", "target"))
+        sizes = [pc.fill_null(pc.list_value_length(batch[c]), 0).to_numpy(zero_copy_only=False) for c in ("past", "past_errors", "fixed", "moved")]
+        widths = [lags, lags, int(sizes[2].max()), int(sizes[3].max())]
+        x = np.column_stack([padded(batch[c], width) for c, width in zip(("past", "past_errors", "fixed", "moved"), widths)])
+        cuts = np.unique([0, *np.flatnonzero(t == 1), len(t)])
+        for start, end in zip(cuts[:-1], cuts[1:]):
+            if t[start] == 1:
+                specs = [_Spec(spec, lags) for spec in batch["specs"][int(start)].as_py()]
+            part = slice(int(start), int(end))
+            yield batch, part, specs, target[part], x[part], sum(widths[:3]), sizes[0][part], sizes[1][part], sizes[3][part].max()
+
+
+def _designs(stretch: tuple) -> Iterator[tuple[_Spec, np.ndarray, np.ndarray]]:
+    """Each spec of a stretch with its regressors and the rows that have all of them."""
+    batch, part, specs, _, x, outside, past, errors, moved = stretch
+    ready = batch["ready"].to_numpy(zero_copy_only=False)[part]
+    for spec in specs:
+        if spec.possible:
+            yield spec, x[:, np.r_[spec.columns, outside : outside + moved]], ready & (past >= spec.p) & (errors >= spec.q)
+
+
+def sums_of_specs(batches: Iterator[pa.RecordBatch], lags: int) -> Iterator[pa.RecordBatch]:
+    """Sums of products of target and regressors of every spec, and how many rows they cover, when its series is over."""
+    def told(series: pa.Scalar, specs: list[_Spec]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([
+            pa.array([series.as_py()] * len(specs), pa.string()), pa.array([s.key for s in specs], pa.string()),
+            pa.array([s.sums[np.triu_indices(len(s.sums))] for s in specs], pa.list_(pa.float64())),
+            pa.array([s.pairs for s in specs], pa.int32())], names=["series_id", "spec_key", "products", "n_obs"])
+
+    series, before = None, []
+    for stretch in _stretches(batches, lags):
+        batch, part, specs, target = stretch[:4]
+        if specs is not before and before:
+            yield told(series, before)
+        series, before = batch["series_id"][part.start], specs
+        for spec, x, whole in _designs(stretch):
+            v = np.nan_to_num(np.column_stack([target, x])[whole])
+            more = max(v.shape[1] - len(spec.sums), 0)
+            spec.sums = np.pad(spec.sums, (0, more))
+            spec.sums[: v.shape[1], : v.shape[1]] += v.T @ v
+            spec.pairs += len(v)
+    if before:
+        yield told(series, before)
+
+
+def fits_of_specs(batches: Iterator[pa.RecordBatch], lags: int) -> Iterator[pa.RecordBatch]:
+    """A ``RunningFit`` of every spec: its ``expected, sse, rank, pairs`` at each row that is ``wanted``."""
+    kept = ["series_id", "ts", "role", "y", "base"]
+    for stretch in _stretches(batches, lags):
+        batch, part, _, target = stretch[:4]
+        wanted = batch["wanted"].to_numpy(zero_copy_only=False)[part]
+        rows = batch.select(kept).slice(part.start, part.stop - part.start).filter(pa.array(wanted))
+        for spec, x, whole in _designs(stretch):
+            found = spec.fit.feed(target, x, whole, wanted)[wanted]
+            if len(found):
+                yield pa.RecordBatch.from_arrays(
+                    [*rows.columns, pa.array([spec.key] * len(found), pa.string()), *[pa.array(c, from_pandas=True) for c in found.T]],
+                    names=[*kept, "spec_key", "expected", "sse", "rank", "pairs"])
+
+
 def steps_ahead(ar, ma, recent, errors, known, levels, d: int) -> tuple[np.ndarray, np.ndarray]:
     """Means and unit standard errors of the next steps of a model of ``d`` differences.
 

@@ -8,10 +8,13 @@ autoregression, itself refitted at every row on what came before (Hannan and
 Rissanen, "Recursive estimation of mixed autoregressive-moving average order",
 1982), so that no row is explained by later ones.
 
-Rows have ``series_id, spec_key, ts, y, role`` and optionally ``x``, an array
-of regressors; ``role`` is ``train``, ``test`` or ``future``.  Values must not
-be missing except in future rows.  Outside regressors are differenced like the
+Rows have ``series_id, ts, y, role`` and optionally ``x``, an array of
+regressors; ``role`` is ``train``, ``test`` or ``future``.  Values must not be
+missing except in future rows.  Outside regressors are differenced like the
 series; calendar terms are not.
+
+Specs that transform and difference a series alike share its *form*: lags and
+errors are laid out once per form, and each spec picks its regressors there.
 """
 
 from __future__ import annotations
@@ -26,11 +29,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from pyspark.sql.window import Window
 
-from ticklake.functions.linear import forecast_path, least_squares, running_fits, sums_of_products
+from ticklake.functions.linear import fits_of_specs, forecast_path, least_squares, running_fits, sums_of_specs
 from ticklake.operators.features import boxcox_lambda, boxcox_value, inverse_boxcox
 from ticklake.session import ship_package, store_for_session
 
 KEYS = ["series_id", "spec_key"]
+#: A series under one transform and order of differences.
+FORM = ["series_id", "d", "boxcox", "log"]
 #: Two-sided 95% normal quantile.
 Z95 = 1.959963984540054
 #: Highest order of own lags; lags of the long autoregression that gives the errors.
@@ -40,7 +45,7 @@ ROWS_A_TASK = 50_000
 
 
 def _by_time():
-    return Window.partitionBy(*KEYS).orderBy("ts")
+    return Window.partitionBy(*FORM).orderBy("ts")
 
 
 def _no_numbers() -> Column:
@@ -58,8 +63,8 @@ def with_roles(series: DataFrame, keys: list[str], ts: str, train_fraction: floa
 
 
 def attach_specs(rows: DataFrame, spec_keys: list[str]) -> DataFrame:
-    """Every row once per spec of a fixed, parameter-sized list."""
-    return rows.withColumn("spec_key", F.explode(F.array(*[F.lit(k) for k in spec_keys])))
+    """Rows with the specs that a ``Panel`` fits to their series, a fixed, parameter-sized list."""
+    return rows.withColumn("spec_keys", F.array(*[F.lit(k) for k in spec_keys]))
 
 
 @dataclass(frozen=True)
@@ -89,16 +94,10 @@ class SpecColumns:
         return F.flatten(F.transform(periods, lambda term: F.flatten(F.transform(
             F.sequence(F.lit(1), F.split(term, ":")[1].cast("int")), lambda j: each(F.split(term, ":")[0], j)))))
 
-    def fixed(self, t: Column, ts: Column) -> Column:
-        """Values of constant, drift and calendar terms."""
-        def pair(period: Column, j: Column) -> Column:
-            turn = 2 * math.pi * j * t / period.cast("double")
-            return F.array(F.sin(turn), F.cos(turn))
-
-        dates = F.array(*[(F.weekday(ts) == k).cast("double") for k in range(7)], F.dayofmonth(ts).cast("double"))
-        return F.concat(*[F.when(on, values).otherwise(_no_numbers()) for on, values in (
-            (self.constant, F.array(F.lit(1.0))), (self.drift, F.array(t.cast("double"))), (self.dates, dates))],
-            self._waves(pair))
+    @property
+    def waves(self) -> Column:
+        """Period and harmonic of every sine and cosine."""
+        return self._waves(lambda period, j: F.array(F.struct(period.cast("double").alias("period"), j.alias("harmonic"))))
 
     def terms(self, outside: Column) -> Column:
         """Names of the regressors, ``outside`` of which come from the caller."""
@@ -136,79 +135,116 @@ def _newest_first(column: str, most: int) -> Column:
 
 
 def _with_errors(rows: DataFrame) -> DataFrame:
-    """Add ``error`` and ``past_errors``, newest first, to rows of specs that use them.
+    """Add ``error`` and ``past_errors``, newest first.
 
-    The windows before have brought each series and spec together in one partition.
+    The windows before have brought each form of a series together in one partition.
     """
     whole = F.col("w").isNotNull() & (F.size("past") >= ERROR_LAGS)
     given = rows.withColumns({"target": F.col("w"), "used": whole, "wanted": whole,
                               "regressors": F.concat(F.array(F.lit(1.0)), F.slice("past", 1, ERROR_LAGS))})
     schema = StructType([*rows.schema, *StructType.fromDDL("error double, past_errors array<double>")])
-    return given.sortWithinPartitions(*KEYS, "ts").mapInArrow(
+    return given.sortWithinPartitions(*FORM, "ts").mapInArrow(
         lambda batches: running_fits(batches, more_than=ERROR_LAGS + 2, lags=MOST_LAGS), schema)
 
 
+def _laid_out(rows: DataFrame, lags: int) -> DataFrame:
+    """Transformed and differenced values of each form of a series, with up to ``lags`` earlier ones."""
+    z = (F.when(F.col("boxcox"), F.when(F.col("y") > 0, boxcox_value(F.col("y"), F.col("lambda"))))
+         .when(F.col("log"), F.when(F.col("y") > 0, F.log("y"))).otherwise(F.col("y")))
+    last = (F.col("role") == "train") & (F.coalesce(F.lead("role").over(_by_time()), F.lit("")) != "train")
+    rows = rows.withColumns({"z": z, "t": F.row_number().over(_by_time()), "last": last, "outside": F.size("x")})
+    d, before = F.col("d"), lambda k: F.lag("z", k).over(_by_time())
+    moved = F.when(d == 0, F.col("x")).otherwise(F.zip_with("x", F.lag("x", 1).over(_by_time()), lambda a, b: a - b))
+    twice = F.zip_with("moved", F.lag("moved", 1).over(_by_time()), lambda a, b: a - b)
+    return (rows.withColumns({"w": _differenced(F.col("z"), d, before), "moved": moved,
+                              "base": F.when(d == 0, F.lit(0.0)).when(d == 1, before(1)).otherwise(2 * before(1) - before(2)),
+                              "step_back": F.col("z") - before(1)})
+            .withColumn("moved", F.coalesce(F.when(d == 2, twice).otherwise(F.col("moved")), _no_numbers()))
+            .withColumn("past", _newest_first("w", lags)).drop("x", "lambda"))
+
+
+def _fixed() -> Column:
+    """Constant, drift, calendar terms and waves that any spec of a row's form uses."""
+    def pair(wave: Column) -> Column:
+        turn = 2 * math.pi * wave["harmonic"] * F.col("t") / wave["period"]
+        return F.array(F.sin(turn), F.cos(turn))
+
+    dates = F.array(*[(F.weekday("ts") == k).cast("double") for k in range(7)], F.dayofmonth("ts").cast("double"))
+    return F.concat(F.array(F.lit(1.0), F.col("t").cast("double")), F.when(F.col("dated"), dates).otherwise(_no_numbers()),
+                    F.flatten(F.transform("all_waves", pair)))
+
+
+def _places() -> Column:
+    """Where a spec's own terms are in ``_fixed``, from 0."""
+    first = F.when(F.col("dated"), F.lit(10)).otherwise(F.lit(2))
+    at = lambda wave: first + 2 * (F.array_position("all_waves", wave).cast("int") - 1)
+    none = F.array().cast("array<int>")
+    return F.concat(*[F.when(on, F.array(*[F.lit(k) for k in places])).otherwise(none) for on, places in (
+        (SPEC.constant, [0]), (SPEC.drift, [1]), (SPEC.dates, range(2, 10)))],
+        F.flatten(F.transform("waves", lambda wave: F.array(at(wave), at(wave) + 1))))
+
+
+def _own_terms() -> Column:
+    return F.transform("places", lambda place: F.get("fixed", place))
+
+
 class Panel:
     """Series and specs laid out for regression; every result starts from rows stored once.
 
-    A pair of series and spec that cannot be fitted keeps one row in each
-    result, with status ``failed`` and the reason.
+    The specs are those attached to the rows, or the pairs ``series_id, spec_key``
+    of ``specs``.  A pair of series and spec that cannot be fitted keeps one row
+    in each result, with status ``failed`` and the reason.
     """
 
-    def __init__(self, rows: DataFrame):
+    def __init__(self, rows: DataFrame, specs: DataFrame | None = None):
         ship_package(rows.sparkSession)
         x = F.col("x") if "x" in rows.columns else _no_numbers()
-        rows = store_for_session(rows.select(*KEYS, "ts", F.col("y").cast("double").alias("y"), "role", x.alias("x")), "panel")
-        self.tasks = 1 + rows.count() // ROWS_A_TASK
-        boxed = rows.where(SPEC.boxcox & (F.col("role") == "train"))
-        positive = boxed.groupBy(*KEYS).agg(F.min("y").alias("least")).where("least > 0").select(*KEYS)
-        # One number per series and spec is small beside their rows, which then move once.
-        lambdas = store_for_session(boxcox_lambda(boxed.join(positive, KEYS, "left_semi"), KEYS, "y"), "boxcox-lambdas")
-        rows = rows.join(F.broadcast(lambdas), KEYS, "left").repartition(self.tasks, *KEYS)
-        z = (F.when(SPEC.boxcox, F.when(F.col("y") > 0, boxcox_value(F.col("y"), F.col("lambda"))))
-             .when(SPEC.log, F.when(F.col("y") > 0, F.log("y"))).otherwise(F.col("y")))
-        last = (F.col("role") == "train") & (F.coalesce(F.lead("role").over(_by_time()), F.lit("")) != "train")
-        rows = rows.withColumns({"z": z, "t": F.row_number().over(_by_time()), "last": last})
-        before = lambda k: F.lag("z", k).over(_by_time())
-        moved = F.when(SPEC.d == 0, F.col("x")).otherwise(F.zip_with("x", F.lag("x", 1).over(_by_time()), lambda a, b: a - b))
-        twice = F.zip_with("moved", F.lag("moved", 1).over(_by_time()), lambda a, b: a - b)
-        rows = (rows.withColumns({"w": _differenced(F.col("z"), SPEC.d, before), "moved": moved,
-                                  "base": F.when(SPEC.d == 0, F.lit(0.0)).when(SPEC.d == 1, before(1)).otherwise(2 * before(1) - before(2)),
-                                  "step_back": F.col("z") - before(1)})
-                .withColumn("moved", F.when(SPEC.d == 2, twice).otherwise(F.col("moved")))
-                .withColumn("past", _newest_first("w", MOST_LAGS)))
-        plain = rows.where(SPEC.q == 0).withColumns({"error": F.lit(None).cast("double"), "past_errors": _no_numbers()})
-        rows = plain.unionByName(_with_errors(rows.where(SPEC.q > 0)))
-        lags = F.concat(F.slice("past", F.lit(1), SPEC.p), F.slice("past_errors", F.lit(1), SPEC.q))
-        fixed = F.concat(SPEC.fixed(F.col("t"), F.col("ts")), F.coalesce("moved", _no_numbers()))
-        rows = rows.withColumns({"lags": lags, "fixed": fixed, "outside": F.size("x")})
-        whole = (F.size("lags") == SPEC.p + SPEC.q) & F.col("w").isNotNull() & (F.size(F.coalesce("moved", _no_numbers())) == F.col("outside"))
-        self.rows = store_for_session(rows.withColumn("v", F.when(whole, F.concat(F.array("w"), "lags", "fixed")))
-                                      .drop("x", "moved"), "panel-design")
-
-    @cached_property
-    def width(self) -> int:
-        return max(2, self.rows.agg(F.max(F.size("v"))).first()[0] or 0)
+        attached = ["spec_keys"] if specs is None else []
+        rows = store_for_session(rows.select("series_id", "ts", F.col("y").cast("double").alias("y"), "role", x.alias("x"), *attached), "panel")
+        counts = rows.groupBy("series_id", *attached).agg(F.count("*").alias("n"))
+        pairs = counts.withColumn("spec_key", F.explode("spec_keys")) if specs is None else counts.join(specs, "series_id")
+        pairs = pairs.select(*KEYS, "n", *[getattr(SPEC, c).alias(c) for c in ("p", "d", "q", "boxcox", "log", "dates", "waves")])
+        pairs = store_for_session(pairs, "panel-pairs")
+        # Tables with a few rows per series are small beside the series, which then move once.
+        boxed = rows.where("role = 'train'").join(F.broadcast(pairs.where("boxcox").select("series_id").distinct()), "series_id", "left_semi")
+        positive = boxed.groupBy("series_id").agg(F.min("y").alias("least")).where("least > 0").select("series_id")
+        lambdas = boxcox_lambda(boxed.join(F.broadcast(positive), "series_id", "left_semi"), ["series_id"], "y")
+        forms = pairs.groupBy(*FORM).agg(
+            F.max("n").alias("n"), F.max("p").alias("lags"), (F.max("q") > 0).alias("erring"), F.max("dates").alias("dated"),
+            F.array_sort(F.array_distinct(F.flatten(F.collect_list("waves")))).alias("all_waves"))
+        forms = store_for_session(forms.join(lambdas.withColumn("boxcox", F.lit(True)), ["series_id", "boxcox"], "left"), "panel-forms")
+        total, lags = forms.agg(F.sum("n"), F.max("lags")).first()
+        self.tasks, lags = 1 + (total or 0) // ROWS_A_TASK, min(max(lags or 0, 1), MOST_LAGS)
+        self.specs = store_for_session(pairs.drop("n").join(forms, FORM).select(
+            *KEYS, "p", "q", "d", "boxcox", "log", _places().alias("places"), F.col("lambda").alias("boxcox_lambda")), "panel-specs")
+        rows = rows.drop(*attached).repartition(self.tasks, "series_id")
+        of = lambda erring: rows.join(F.broadcast(forms.where(F.col("erring") == erring).drop("n", "lags", "erring")), "series_id")
+        plain = _laid_out(of(False), lags).withColumns({"error": F.lit(None).cast("double"), "past_errors": _no_numbers()})
+        self.rows = store_for_session(plain.unionByName(_with_errors(_laid_out(of(True), max(lags, ERROR_LAGS)))), "panel-design")
+
+    def _in_order(self, rows: DataFrame, *columns: Column | str) -> DataFrame:
+        """Rows of each form in order of time, the first of which tells the specs."""
+        listed = self.specs.groupBy(*FORM).agg(F.collect_list(F.struct("spec_key", "p", "q", "places")).alias("specs"))
+        ready = F.col("w").isNotNull() & (F.size("moved") == F.col("outside"))
+        return (rows.join(F.broadcast(listed), FORM).withColumn("specs", F.when(F.col("t") == 1, F.col("specs")))
+                .repartition(self.tasks, *FORM).sortWithinPartitions(*FORM, "t")
+                .select("series_id", "t", "specs", F.col("w").alias("target"), "past", "past_errors", _fixed().alias("fixed"), "moved",
+                        ready.alias("ready"), *columns))
 
     @cached_property
     def models(self) -> DataFrame:
         """One row per series and spec, fitted on its training rows."""
-        train, width = self.rows.where("role = 'train'"), self.width
-        counts = train.groupBy(*KEYS).agg(
-            F.count("v").cast("int").alias("n_obs"), F.max("outside").alias("outside"), F.max("lambda").alias("boxcox_lambda"),
-            F.avg("y").alias("train_mean"), F.count("*").alias("n"), F.count("z").alias("valid"))
+        train = self.rows.where("role = 'train'")
+        counts = train.groupBy(*FORM).agg(F.max("outside").alias("outside"), F.avg("y").alias("train_mean"),
+                                          F.count("*").alias("n"), F.count("z").alias("valid"))
         # Only the last rows carry arrays into an aggregate, which would otherwise sort all rows.
-        state = train.where("last").groupBy(*KEYS).agg(
+        state = train.where("last").groupBy(*FORM).agg(
             F.max_by(F.struct(F.concat(F.array("w"), "past").alias("recent"), F.array("z", "step_back").alias("levels"),
                               F.concat(F.array(F.coalesce("error", F.lit(0.0))), "past_errors").alias("errors")), "ts").alias("state"))
-        given = train.where("v IS NOT NULL").select(*KEYS, F.col("v").alias("products"))
-        parts = given.mapInArrow(lambda batches: sums_of_products(batches, width), given.schema)
-        sums = parts.groupBy(*KEYS).agg(F.array(*[F.sum(F.get("products", F.lit(i))) for i in range(width * (width + 1) // 2)]).alias("products"))
-        # One row per series and spec in each part, brought together without losing one that is missing in another.
-        found = counts.unionByName(state, allowMissingColumns=True).unionByName(sums, allowMissingColumns=True)
-        found = found.groupBy(*KEYS).agg(*[F.first(c, ignorenulls=True).alias(c) for c in found.columns if c not in KEYS])
-        none = F.array_repeat(F.lit(0.0), width * (width + 1) // 2)
-        fit = found.withColumn("fit", least_squares(F.coalesce("products", none)))
+        sums = self._in_order(train).mapInArrow(
+            lambda batches: sums_of_specs(batches, MOST_LAGS), "series_id string, spec_key string, products array<double>, n_obs int")
+        found = self.specs.join(counts, FORM).join(state, FORM).join(sums, KEYS)
+        fit = found.withColumn("fit", least_squares("products"))
         n, k = F.col("n_obs"), F.col("fit.rank")
         reason = (F.when((SPEC.p > MOST_LAGS) | (SPEC.q > MOST_LAGS) | (SPEC.d > 2), "order above the supported one")
                   .when(F.col("valid") < F.col("n"), "a log or Box-Cox transform needs positive values")
@@ -227,33 +263,36 @@ class Panel:
 
     def _predictions(self, rows: DataFrame) -> DataFrame:
         """Bring ``mean`` and ``se`` of transformed values back to the series' scale, and add what failed."""
-        scale = lambda z: (F.when(SPEC.boxcox, inverse_boxcox(z, F.col("boxcox_lambda"))).when(SPEC.log, F.exp(z)).otherwise(z))
+        scale = lambda z: (F.when(F.col("boxcox"), inverse_boxcox(z, F.col("boxcox_lambda"))).when(F.col("log"), F.exp(z)).otherwise(z))
         known = rows.select(*KEYS, "ts", "role", F.col("step").cast("int").alias("step"), "y", scale(F.col("mean")).alias("yhat"), "se",
                             scale(F.col("mean") - Z95 * F.col("se")).alias("lower"), scale(F.col("mean") + Z95 * F.col("se")).alias("upper"),
                             "train_mean", "aic", "status", "error")
         failed = self.models.where("status <> 'ok'").select(*KEYS, "status", "error")
         return known.unionByName(failed, allowMissingColumns=True)
 
-    def _joined(self, rows: DataFrame, *columns: str) -> DataFrame:
-        fitted = self.models.where("status = 'ok'").select(*KEYS, "boxcox_lambda", "train_mean", "aic", "status", "error", *columns)
-        return rows.drop("error").join(fitted, KEYS)
+    def _fitted(self, *columns: str) -> DataFrame:
+        return F.broadcast(self.models.where("status = 'ok'").select(
+            *KEYS, "boxcox", "log", "boxcox_lambda", "train_mean", "aic", "status", "error", *columns))
 
     def in_sample(self) -> DataFrame:
         """One-step fitted values of all known rows under the training coefficients; null where lags are missing."""
-        rows = self._joined(self.rows.where("role <> 'future'"), "coef", "sigma2")
-        mean = F.col("base") + dot(F.slice("v", F.lit(2), F.size("coef")), F.col("coef"))
+        rows = self.rows.where("role <> 'future'").drop("error").withColumn("fixed", _fixed())
+        rows = rows.join(self._fitted("d", "p", "q", "places", "coef", "sigma2"), FORM)
+        whole = ((F.size("past") >= F.col("p")) & (F.size("past_errors") >= F.col("q")) & F.col("w").isNotNull()
+                 & (F.size("moved") == F.col("outside")))
+        regressors = F.concat(F.slice("past", F.lit(1), F.col("p")), F.slice("past_errors", F.lit(1), F.col("q")), _own_terms(), "moved")
+        mean = F.when(whole, F.col("base") + dot(regressors, F.col("coef")))
         return self._predictions(rows.withColumns({"mean": mean, "se": F.sqrt("sigma2"), "step": F.lit(0)}))
 
     def walk_forward(self) -> DataFrame:
         """One-step predictions of the test rows, each by coefficients fitted on all rows before it."""
-        test = F.col("role") == "test"
-        given = self.rows.select(*KEYS, "t", "ts", "role", "y", "base", F.col("w").alias("target"), F.concat("lags", "fixed").alias("regressors"),
-                                 (F.col("v").isNotNull() & (F.col("role") != "future")).alias("used"), test.alias("wanted"))
-        schema = StructType([*given.schema[:7], *StructType.fromDDL("expected double, sse double, rank double, pairs double")])
-        rows = given.repartition(self.tasks, *KEYS).sortWithinPartitions(*KEYS, "t").mapInArrow(running_fits, schema)
+        given = self._in_order(self.rows.where("role <> 'future'"), "ts", "role", "y", "base", (F.col("role") == "test").alias("wanted"))
+        schema = ("series_id string, ts date, role string, y double, base double, spec_key string, "
+                  "expected double, sse double, rank double, pairs double")
+        rows = given.mapInArrow(lambda batches: fits_of_specs(batches, MOST_LAGS), schema).join(self._fitted(), KEYS)
         mean = F.col("base") + F.col("expected")
         freedom = F.col("pairs") - F.col("rank")
-        return self._predictions(self._joined(rows).withColumns({
+        return self._predictions(rows.withColumns({
             "mean": F.when(freedom > 0, mean), "se": F.when(freedom > 0, F.sqrt(F.col("sse") / freedom)), "step": F.lit(1)}))
 
     def ahead(self, role: str) -> DataFrame:
@@ -262,18 +301,17 @@ class Panel:
         Feeding a model its own predictions gives the same path, also if it is
         refitted on them: they lie on the fitted plane and do not move it.
         """
-        rows = self._joined(self.rows.where(F.col("role") == role), "coef", "sigma2", "state")
-        lagged = SPEC.p + SPEC.q
-        known = dot(F.col("fixed"), F.slice("coef", lagged + 1, F.size("fixed")))
-        step = F.struct("ts", "role", "y", known.alias("known"))
-        paths = rows.groupBy(*KEYS).agg(
-            F.array_sort(F.collect_list(step)).alias("steps"),
-            *[F.first(c).alias(c) for c in ("coef", "sigma2", "state", "boxcox_lambda", "train_mean", "aic", "status", "error")])
-        path = forecast_path(F.slice("coef", F.lit(1), SPEC.p), F.slice("coef", SPEC.p + 1, SPEC.q), F.col("state.recent"),
-                             F.col("state.errors"), F.transform("steps", lambda s: s["known"]), F.col("state.levels"), SPEC.d)
+        rows = self.rows.where(F.col("role") == role).select(*FORM, "ts", "role", "y", "moved", _fixed().alias("fixed"))
+        rows = rows.join(F.broadcast(self.models.where("status = 'ok'").select(*KEYS, *FORM[1:], "p", "q", "places", "coef")), FORM)
+        own = F.concat(_own_terms(), "moved")
+        known = dot(own, F.slice("coef", F.col("p") + F.col("q") + 1, F.size(own)))
+        paths = rows.select(*KEYS, F.struct("ts", "role", "y", known.alias("known")).alias("step")).repartition(self.tasks, *KEYS).groupBy(
+            *KEYS).agg(F.array_sort(F.collect_list("step")).alias("steps")).join(self._fitted("d", "p", "q", "coef", "sigma2", "state"), KEYS)
+        path = forecast_path(F.slice("coef", F.lit(1), F.col("p")), F.slice("coef", F.col("p") + 1, F.col("q")), F.col("state.recent"),
+                             F.col("state.errors"), F.transform("steps", lambda s: s["known"]), F.col("state.levels"), F.col("d"))
         each = paths.withColumn("path", path).select("*", F.posexplode(F.arrays_zip("steps", "path.mean", "path.unit_se")).alias("at", "one"))
         return self._predictions(each.select(
-            *KEYS, "boxcox_lambda", "train_mean", "aic", "status", "error", "one.steps.*", (F.col("at") + 1).alias("step"),
+            *KEYS, "boxcox", "log", "boxcox_lambda", "train_mean", "aic", "status", "error", "one.steps.*", (F.col("at") + 1).alias("step"),
             F.col("one.mean").alias("mean"), (F.col("one.unit_se") * F.sqrt("sigma2")).alias("se")))
 
 

@@ -159,7 +159,7 @@ def _pending(lines: DataFrame, grid: dict) -> DataFrame:
 
 def _walk_forward_scores(spark: SparkSession, data_dir: str, pending: DataFrame) -> DataFrame:
     series = fc.with_roles(ledger_series(spark, data_dir).drop("series_key"), ["series_id"], "ts", TRAIN_FRACTION)
-    return fc.scores(fc.Panel(series.join(pending, "series_id")).walk_forward())
+    return fc.scores(fc.Panel(series, pending).walk_forward())
 
 
 def walk_forward_pending_scores(spark: SparkSession, data_dir: str) -> DataFrame:
