@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from ticklake.functions.linear import running_fits, solve_normal_equations, steps_ahead
+from ticklake.functions.linear import boxcox_sums, fixed_terms, running_fits, solve_normal_equations, steps_ahead
 from ticklake.operators import forecast as fc
 from ticklake.operators.features import boxcox_lambda
 from ticklake.operators.selection import spec_key_text
@@ -226,3 +226,31 @@ def test_specs_can_differ_between_series(spark):
     models = fc.Panel(rows, spark.createDataFrame(pairs, "series_id string, spec_key string")).models.collect()
     assert sorted((m.series_id, m.spec_key) for m in models) == sorted(pairs)
     assert all(m.status == "ok" and len(m.coef) == len(m.terms) for m in models)
+
+
+def test_rows_to_fit_leave_out_the_terms_that_dates_give(spark):
+    specs = [_key(1, 1, 0, "ct", date=True, fourier=[(21, 2)]), _key(0, 1, 1, "c", fourier=[(5, 1)])]
+    panel = fc.Panel(fc.attach_specs(_rows(spark, {"a": 50 + _ar(80, [0.5])}), specs))
+    given = panel._in_order(panel.rows)
+    assert "fixed" not in given.columns
+    # Null arrays would make the hand-over to Python quadratic in the length of a batch.
+    arrays = [f.name for f in given.schema if f.dataType.typeName() in ("array", "struct")]
+    assert given.where(" OR ".join(f"{name} IS NULL" for name in arrays)).isEmpty()
+    rows = panel.rows.select("t", "ts", "dated", "all_waves", fc._fixed().alias("fixed")).orderBy("t").collect()
+    days = np.array([r.ts for r in rows], dtype="datetime64[D]")
+    terms = fixed_terms(np.array([r.t for r in rows]), days, rows[0].dated, [w.asDict() for w in rows[0].all_waves])
+    assert terms.shape == (80, 16)
+    assert terms == pytest.approx(np.array([r.fixed for r in rows]), abs=1e-12)
+
+
+def test_boxcox_sums_take_few_exponentials_of_each_value(monkeypatch):
+    u, taken, plain = np.random.default_rng(6).exponential(1.0, 50), [], np.expm1
+    monkeypatch.setattr(np, "expm1", lambda x: taken.append(np.size(x)) or plain(x))
+    batch = pa.RecordBatch.from_arrays([pa.array(["a"] * 50), pa.array(u)], names=["k", "u"])
+    for lo, hi in ((-200, 200), (5, 9), (-3, 0)):
+        taken.clear()
+        [row] = next(boxcox_sums(iter([batch]), lo, hi, 100.0)).to_pylist()
+        assert sum(taken) <= 62 * len(u)
+        terms = np.array([u if i == 0 else plain(i / 100 * u) / (i / 100) for i in range(lo, hi + 1)])
+        assert row["_sums"] == pytest.approx(terms.sum(axis=1), rel=1e-12)
+        assert row["_squares"] == pytest.approx((terms**2).sum(axis=1), rel=1e-12)

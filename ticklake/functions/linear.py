@@ -6,6 +6,8 @@ system of a few equations, or a recursion over the steps ahead.
 
 from __future__ import annotations
 
+import json
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -76,24 +78,40 @@ def _starts(keys: list[pa.Array]) -> np.ndarray:
     return np.concatenate([[0], 1 + np.flatnonzero(np.any(changes, axis=0))])
 
 
-def boxcox_sums(batches: Iterator[pa.RecordBatch], lambdas: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Sums and sums of squares of (exp(lambda u) - 1) / lambda for every lambda, u being the last column.
+def _exponential_sums(u: np.ndarray, most: int, scale: float) -> np.ndarray:
+    """Sums of exp(i u / scale) - 1 and of its square, for i from 0 to ``most``.
 
-    One row per stretch of equal values in the other columns; at lambda = 0 the term is u itself.
+    With i = m j + k the term is (1 + a) b + a, a and b being the terms of m j
+    and k.  So two times m exponentials of each value serve all i, and matrix
+    products add them up; a and b have one sign, so that nothing cancels.
     """
-    divisors = np.where(lambdas == 0, 1.0, lambdas)[:, None]
+    m = math.isqrt(most) + 1
+    a, b = (np.expm1(np.arange(m)[:, None] * (u * (step / scale))) for step in (m, 1))
+    sums = (1 + a) @ b.T + a.sum(axis=1)[:, None]
+    squares = (1 + a) ** 2 @ (b * b).T + 2 * ((1 + a) * a) @ b.T + (a * a).sum(axis=1)[:, None]
+    return np.stack([sums.ravel(), squares.ravel()])[:, : most + 1]
+
+
+def boxcox_sums(batches: Iterator[pa.RecordBatch], lo: int, hi: int, scale: float) -> Iterator[pa.RecordBatch]:
+    """Sums and sums of squares of (exp(lambda u) - 1) / lambda for lambda = i / scale, i from lo to hi.
+
+    u is the last column.  One row per stretch of equal values in the other columns; at lambda = 0 the term is u itself.
+    """
+    steps = np.arange(lo, hi + 1)
+    lambdas = np.where(steps == 0, 1.0, steps / scale)
     for batch in batches:
         if not batch.num_rows:
             continue
         starts, u = _starts(batch.columns[:-1]), batch.columns[-1].to_numpy(zero_copy_only=False)
-        sums = np.zeros((2, len(starts), len(lambdas)))
+        sums = np.zeros((2, len(starts), len(steps)))
         for k, part in enumerate(np.split(u, starts[1:])):
-            for at in range(0, len(part), 1000):
-                some = part[at : at + 1000]
-                with np.errstate(over="ignore"):
-                    terms = np.where(lambdas[:, None] == 0, some, np.expm1(lambdas[:, None] * some) / divisors)
-                    sums[:, k] += terms.sum(axis=1), (terms * terms).sum(axis=1)
-        offsets = np.arange(len(starts) + 1, dtype=np.int32) * len(lambdas)
+            with np.errstate(over="ignore", invalid="ignore"):
+                up, down = _exponential_sums(part, max(hi, 0), scale), _exponential_sums(part, max(-lo, 0), -scale)
+            each = np.where(steps > 0, up[:, np.maximum(steps, 0)], down[:, np.maximum(-steps, 0)])
+            each[:, steps == 0] = [[part.sum()], [part @ part]]
+            # Infinity times zero: the sum is beyond the largest number.
+            sums[:, k] = np.where(np.isnan(each), np.inf, each) / [lambdas, lambdas**2]
+        offsets = np.arange(len(starts) + 1, dtype=np.int32) * len(steps)
         yield pa.RecordBatch.from_arrays(
             [*[key.take(pa.array(starts)) for key in batch.columns[:-1]], *[pa.ListArray.from_arrays(offsets, s.ravel()) for s in sums]],
             names=[*batch.schema.names[:-1], "_sums", "_squares"])
@@ -220,27 +238,43 @@ class _Spec:
         self.fit, self.sums, self.pairs = RunningFit(0, 0), np.zeros((1, 1)), 0
 
 
+def fixed_terms(t: np.ndarray, days: np.ndarray, dated: bool, waves: list[dict]) -> np.ndarray:
+    """Constant, drift, calendar terms (if ``dated``) and waves of a series' rows, by their numbers and dates."""
+    terms = [np.ones(len(t)), t]
+    if dated:
+        days = days.astype("datetime64[D]")
+        weekday = (days.astype(int) + 3) % 7
+        terms += [*(weekday == k for k in range(7)), (days - days.astype("datetime64[M]")).astype(int) + 1]
+    for wave in waves:
+        turn = 2 * math.pi * wave["harmonic"] * t / wave["period"]
+        terms += [np.sin(turn), np.cos(turn)]
+    return np.column_stack(terms).astype(float)
+
+
 def _stretches(batches: Iterator[pa.RecordBatch], lags: int) -> Iterator[tuple]:
     """Series that come one after the other, in order of time, cut where batches end.
 
     Each comes as its batch, its place there, its specs, its ``target``, regressors
-    (``lags`` past values, as many past errors, ``fixed``, ``moved``), the column
+    (``lags`` past values, as many past errors, ``fixed_terms``, ``moved``), the column
     where ``moved`` begins, and the numbers of past values and errors known.
     """
+    form: dict = {}
     specs: list[_Spec] = []
     for batch in batches:
         if not batch.num_rows:
             continue
-        t, target = (batch[name].to_numpy(zero_copy_only=False) for name in ("t", "target"))
-        sizes = [pc.fill_null(pc.list_value_length(batch[c]), 0).to_numpy(zero_copy_only=False) for c in ("past", "past_errors", "fixed", "moved")]
-        widths = [lags, lags, int(sizes[2].max()), int(sizes[3].max())]
-        x = np.column_stack([padded(batch[c], width) for c, width in zip(("past", "past_errors", "fixed", "moved"), widths)])
+        t, target, days = (batch[name].to_numpy(zero_copy_only=False) for name in ("t", "target", "ts"))
+        sizes = [pc.fill_null(pc.list_value_length(batch[c]), 0).to_numpy(zero_copy_only=False) for c in ("past", "past_errors", "moved")]
+        past, errors, moved = (padded(batch[c], width) for c, width in (("past", lags), ("past_errors", lags), ("moved", int(sizes[2].max()))))
         cuts = np.unique([0, *np.flatnonzero(t == 1), len(t)])
         for start, end in zip(cuts[:-1], cuts[1:]):
             if t[start] == 1:
-                specs = [_Spec(spec, lags) for spec in batch["specs"][int(start)].as_py()]
+                form = json.loads(batch["form"][int(start)].as_py())
+                specs = [_Spec(spec, lags) for spec in form["specs"]]
             part = slice(int(start), int(end))
-            yield batch, part, specs, target[part], x[part], sum(widths[:3]), sizes[0][part], sizes[1][part], sizes[3][part].max()
+            fixed = fixed_terms(t[part], days[part], form["dated"], form["all_waves"])
+            x = np.column_stack([past[part], errors[part], fixed, moved[part]])
+            yield batch, part, specs, target[part], x, 2 * lags + fixed.shape[1], sizes[0][part], sizes[1][part], sizes[2][part].max()
 
 
 def _designs(stretch: tuple) -> Iterator[tuple[_Spec, np.ndarray, np.ndarray]]:

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import math
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -51,10 +50,9 @@ def boxcox_lambda(df: DataFrame, keys: list[str], value: str, lo: int = -200, hi
     """
     log = F.log(F.col(value).cast("double"))
     totals = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), F.count(log).alias("_valid"), F.sum(log).alias("_sl"), F.min(log).alias("_least"))
-    lambdas = np.arange(lo, hi + 1) / scale
     above = df.select(*keys, log.alias("_log")).join(F.broadcast(totals.select(*keys, "_least")), keys).select(*keys, (F.col("_log") - F.col("_least")).alias("_u"))
     schema = StructType([*above.schema[: len(keys)], *StructType.fromDDL("_sums array<double>, _squares array<double>")])
-    sums = above.where("_u IS NOT NULL").mapInArrow(lambda batches: boxcox_sums(batches, lambdas), schema)
+    sums = above.where("_u IS NOT NULL").mapInArrow(lambda batches: boxcox_sums(batches, lo, hi, scale), schema)
     each = sums.select(*keys, F.posexplode(F.arrays_zip("_sums", "_squares")).alias("_at", "_s")).groupBy(*keys, "_at").agg(
         F.sum("_s._sums").alias("_s1"), F.sum("_s._squares").alias("_s2"))
     variance = F.col("_s2") / F.col("_valid") - F.pow(F.col("_s1") / F.col("_valid"), F.lit(2.0))

@@ -152,19 +152,25 @@ def _laid_out(rows: DataFrame, lags: int) -> DataFrame:
     z = (F.when(F.col("boxcox"), F.when(F.col("y") > 0, boxcox_value(F.col("y"), F.col("lambda"))))
          .when(F.col("log"), F.when(F.col("y") > 0, F.log("y"))).otherwise(F.col("y")))
     last = (F.col("role") == "train") & (F.coalesce(F.lead("role").over(_by_time()), F.lit("")) != "train")
-    rows = rows.withColumns({"z": z, "t": F.row_number().over(_by_time()), "last": last, "outside": F.size("x")})
+    rows = rows.withColumns({"z": z, "t": F.row_number().over(_by_time()), "last": last})
     d, before = F.col("d"), lambda k: F.lag("z", k).over(_by_time())
-    moved = F.when(d == 0, F.col("x")).otherwise(F.zip_with("x", F.lag("x", 1).over(_by_time()), lambda a, b: a - b))
-    twice = F.zip_with("moved", F.lag("moved", 1).over(_by_time()), lambda a, b: a - b)
-    return (rows.withColumns({"w": _differenced(F.col("z"), d, before), "moved": moved,
-                              "base": F.when(d == 0, F.lit(0.0)).when(d == 1, before(1)).otherwise(2 * before(1) - before(2)),
-                              "step_back": F.col("z") - before(1)})
-            .withColumn("moved", F.coalesce(F.when(d == 2, twice).otherwise(F.col("moved")), _no_numbers()))
-            .withColumn("past", _newest_first("w", lags)).drop("x", "lambda"))
+    rows = rows.withColumns({"w": _differenced(F.col("z"), d, before),
+                             "base": F.when(d == 0, F.lit(0.0)).when(d == 1, before(1)).otherwise(2 * before(1) - before(2)),
+                             "step_back": F.col("z") - before(1)})
+    return _with_moved(rows).withColumn("past", _newest_first("w", lags)).drop("lambda")
+
+
+def _with_moved(rows: DataFrame) -> DataFrame:
+    """Outside regressors ``x`` differenced like the series as ``moved``, and their number ``outside``."""
+    if "x" not in rows.columns:
+        return rows.withColumns({"outside": F.lit(0), "moved": _no_numbers()})
+    d, less = F.col("d"), lambda x: F.zip_with(x, F.lag(x, 1).over(_by_time()), lambda a, b: a - b)
+    rows = rows.withColumns({"outside": F.size("x"), "moved": F.when(d == 0, F.col("x")).otherwise(less("x"))})
+    return rows.withColumn("moved", F.coalesce(F.when(d == 2, less("moved")).otherwise(F.col("moved")), _no_numbers())).drop("x")
 
 
 def _fixed() -> Column:
-    """Constant, drift, calendar terms and waves that any spec of a row's form uses."""
+    """Constant, drift, calendar terms and waves that any spec of a row's form uses, in the order of ``fixed_terms``."""
     def pair(wave: Column) -> Column:
         turn = 2 * math.pi * wave["harmonic"] * F.col("t") / wave["period"]
         return F.array(F.sin(turn), F.cos(turn))
@@ -198,9 +204,9 @@ class Panel:
 
     def __init__(self, rows: DataFrame, specs: DataFrame | None = None):
         ship_package(rows.sparkSession)
-        x = F.col("x") if "x" in rows.columns else _no_numbers()
         attached = ["spec_keys"] if specs is None else []
-        rows = store_for_session(rows.select("series_id", "ts", F.col("y").cast("double").alias("y"), "role", x.alias("x"), *attached), "panel")
+        outside = ["x"] if "x" in rows.columns else []
+        rows = store_for_session(rows.select("series_id", "ts", F.col("y").cast("double").alias("y"), "role", *outside, *attached), "panel")
         counts = rows.groupBy("series_id", *attached).agg(F.count("*").alias("n"))
         pairs = counts.withColumn("spec_key", F.explode("spec_keys")) if specs is None else counts.join(specs, "series_id")
         pairs = pairs.select(*KEYS, "n", *[getattr(SPEC, c).alias(c) for c in ("p", "d", "q", "boxcox", "log", "dates", "waves")])
@@ -223,12 +229,14 @@ class Panel:
         self.rows = store_for_session(plain.unionByName(_with_errors(_laid_out(of(True), max(lags, ERROR_LAGS)))), "panel-design")
 
     def _in_order(self, rows: DataFrame, *columns: Column | str) -> DataFrame:
-        """Rows of each form in order of time, the first of which tells the specs."""
+        """Rows of each form in order of time, the first of which tells the form's specs and fixed terms."""
         listed = self.specs.groupBy(*FORM).agg(F.collect_list(F.struct("spec_key", "p", "q", "places")).alias("specs"))
         ready = F.col("w").isNotNull() & (F.size("moved") == F.col("outside"))
-        return (rows.join(F.broadcast(listed), FORM).withColumn("specs", F.when(F.col("t") == 1, F.col("specs")))
+        # As text: rows with a null array take ever longer to hand over, the more of them follow each other in a batch.
+        form = F.when(F.col("t") == 1, F.to_json(F.struct("specs", "dated", "all_waves"))).otherwise("")
+        return (rows.join(F.broadcast(listed), FORM).withColumn("form", form)
                 .repartition(self.tasks, *FORM).sortWithinPartitions(*FORM, "t")
-                .select("series_id", "t", "specs", F.col("w").alias("target"), "past", "past_errors", _fixed().alias("fixed"), "moved",
+                .select("series_id", "ts", "t", "form", F.col("w").alias("target"), "past", "past_errors", "moved",
                         ready.alias("ready"), *columns))
 
     @cached_property
@@ -286,7 +294,7 @@ class Panel:
 
     def walk_forward(self) -> DataFrame:
         """One-step predictions of the test rows, each by coefficients fitted on all rows before it."""
-        given = self._in_order(self.rows.where("role <> 'future'"), "ts", "role", "y", "base", (F.col("role") == "test").alias("wanted"))
+        given = self._in_order(self.rows.where("role <> 'future'"), "role", "y", "base", (F.col("role") == "test").alias("wanted"))
         schema = ("series_id string, ts date, role string, y double, base double, spec_key string, "
                   "expected double, sse double, rank double, pairs double")
         rows = given.mapInArrow(lambda batches: fits_of_specs(batches, MOST_LAGS), schema).join(self._fitted(), KEYS)
